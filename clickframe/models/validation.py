@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from clickframe.functions.sql import literal
 from clickframe.models.base import Learner, Model
 from clickframe.operators.reshape import aggregate, stack, with_columns
-from clickframe.runtime import in_parallel, materialize
+from clickframe.runtime import in_parallel, materialize, stored
 
 
 def holding_out(examples: DataFrame, condition: str) -> DataFrame:
@@ -47,7 +47,7 @@ def fit_and_predict(
 ) -> DataFrame:
     """Fit the learners side by side, and predict the held-out and the test rows with each."""
     models = in_parallel(examples.sparkSession, lambda learner: learner(examples), learners.values())
-    return materialize(long_predictions(dict(zip(learners, models)), unseen_rows(examples, test), fold))
+    return stored(long_predictions(dict(zip(learners, models)), unseen_rows(examples, test), fold))
 
 
 def cross_validate(

@@ -3,6 +3,9 @@
 A window would hand each group, or the whole table, to one task. Here the order is cut into
 range-partitioned slices. Each slice is scanned on its own and then corrected by what the slices
 before it hold, which takes one summary row per slice.
+
+Range bounds come from a sample, so slices are always checkpointed: every later reader, and every
+retried task, must see the same ones.
 """
 
 from __future__ import annotations
@@ -27,15 +30,6 @@ class Numbered(NamedTuple):
     total: int
 
 
-def sliced(table: DataFrame, order: Order) -> DataFrame:
-    """Add `_slice`, which rises along `order` and holds about equally many rows per value.
-
-    Range bounds come from a sample, so the result is checkpointed: every later reader, and every
-    retried task, must see the same slices.
-    """
-    return materialize(table.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
-
 def numbered(table: DataFrame, order: Order, name: str, first: int = 1) -> Numbered:
     """Number the rows from `first` without gaps, along an `order` that has no ties."""
     in_order = table.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -66,7 +60,7 @@ def _across_slices(
     whole group (`_whole_c`). Only a slice's first and last group can continue in another slice,
     so at most two summary rows per slice are broadcast, however many groups there are.
     """
-    rows = sliced(table, [*group, *order])
+    rows = materialize(table.repartitionByRange(*group, *order).selectExpr("*", f"spark_partition_id() AS {SLICE}"))
     summaries = aggregate(rows, [SLICE, *group], **{c: f"{function}({quoted(c)})" for c in columns})
 
     def over(column: str, window) -> Column:
@@ -118,20 +112,3 @@ def running_maximum(table: DataFrame, group: Sequence[str], order: Order, column
     return _across_slices(table, group, order, "max", [column]).selectExpr(
         *map(quoted, table.columns), f"greatest(_here_{column}, _earlier_{column}) AS {name}"
     )
-
-
-def with_sorted_position(table: DataFrame, searches: Mapping[str, tuple[str, str]], longest: int) -> DataFrame:
-    """For each `name: (array, value)`, add how many entries of the sorted array are at most the value.
-
-    The binary search is unrolled for arrays of up to `longest` entries, one projection per step,
-    which keeps it in generated code. A null array or value gives 0.
-    """
-    table = with_columns(table, dict.fromkeys(searches, "0"))
-    for bit in reversed(range(longest.bit_length())):
-        step = 1 << bit
-        moves = {
-            name: f"{quoted(name)} + IF(get({array}, {quoted(name)} + {step - 1}) <= {value}, {step}, 0)"
-            for name, (array, value) in searches.items()
-        }
-        table = with_columns(table, moves)
-    return table

@@ -5,17 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickframe.functions.numbers import finite
 from clickframe.functions.sql import array_of
-from clickframe.operators.ordering import SLICE, running_totals, sliced
+from clickframe.operators.drift import drift_figures
+from clickframe.operators.ordering import running_totals
 from clickframe.operators.quantiles import exact_quantiles, sketched
-from clickframe.operators.reshape import aggregate, melt_numbers, number_readings, per_feature
-from clickframe.runtime import together
+from clickframe.operators.reshape import aggregate, local_table, melt_numbers, per_feature
+from clickframe.runtime import materialize, together
 
 DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-DRIFT_CHUNKS = 20
 MIN_CORRELATION_PAIRS = 100
 
 # What each hint about a column's nature asks of its measures.
@@ -33,7 +32,7 @@ _TARGET = f"{finite('try_cast(clicked AS DOUBLE)')} AS y"
 
 def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact counts, range, moments and deciles of each column."""
-    n_rows, values = table.count(), melt_numbers(table, columns)
+    spark, values = table.sparkSession, melt_numbers(table, columns)
     distinct = aggregate(values.distinct(), ["feature_no"], n_distinct="count(*)")
     moments = aggregate(
         values,
@@ -44,9 +43,15 @@ def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         mean_value="avg(value)",
         std_value="stddev_samp(value)",
     )
-    deciles = exact_quantiles(table, columns, list(DECILES.values()))
+    n_rows, figures, found = together(
+        spark,
+        table.count,
+        lambda: materialize(distinct.join(moments, "feature_no")),
+        lambda: exact_quantiles(table, columns, list(DECILES.values())),
+    )
+    deciles = local_table(spark, list(enumerate(map(found.get, columns))), "feature_no int, quantiles array<double>")
     return (
-        per_feature(columns, distinct, moments, deciles)
+        per_feature(columns, figures, deciles)
         .fillna(0, ["n_values", "n_distinct"])
         .selectExpr(
             "feature",
@@ -78,76 +83,6 @@ def approx_column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame
     return profile.selectExpr("* EXCEPT (quantiles)", *_DECILE_COLUMNS)
 
 
-def _values_in_id_order(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value with its column's `previous` value, its `place` from 0 and the column's `n_values`.
-
-    Whole rows are shuffled, once for all columns, and only then melted.
-    """
-    names = [f"v{i}" for i in range(len(columns))]
-    readings = [f"{sql} AS {name}" for sql, name in zip(number_readings(table, columns), names)]
-    rows = sliced(table.selectExpr("id", *readings), ["id"])
-
-    slice_ends = aggregate(
-        melt_numbers(rows, names, [SLICE, "id"]), [SLICE, "feature_no"], n="count(*)", final="max_by(value, id)"
-    )
-    along_slices = f"(PARTITION BY feature_no ORDER BY {SLICE})"
-    # One row per slice and column.
-    carried = slice_ends.selectExpr(
-        SLICE,
-        "feature_no",
-        f"lag(final) OVER {along_slices} AS carried_value",
-        f"sum(n) OVER {along_slices} - n AS carried_count",
-        "sum(n) OVER (PARTITION BY feature_no) AS n_values",
-    )
-
-    earlier = f"(PARTITION BY {SLICE} ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    scanned = rows.selectExpr(
-        SLICE,
-        f"{array_of(names, 'DOUBLE')} AS cells",
-        f"{array_of((f'last({name}, TRUE) OVER {earlier}' for name in names), 'DOUBLE')} AS before",
-        f"{array_of((f'count({name}) OVER {earlier}' for name in names), 'BIGINT')} AS counts",
-    )
-    return (
-        scanned.selectExpr(SLICE, "before", "counts", "posexplode_outer(cells) AS (feature_no, value)")
-        .where("value IS NOT NULL")
-        .join(F.broadcast(carried), [SLICE, "feature_no"])
-        .selectExpr(
-            "feature_no",
-            "value",
-            "coalesce(before[feature_no], carried_value) AS previous",
-            "counts[feature_no] + carried_count AS place",
-            "n_values",
-        )
-    )
-
-
-def _order_figures(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    chunk = f"least(place DIV nullif(n_values DIV {DRIFT_CHUNKS}, 0), {DRIFT_CHUNKS})"
-    chunks = aggregate(
-        _values_in_id_order(table, columns).selectExpr("*", f"{chunk} AS chunk"),
-        ["feature_no", "chunk"],
-        n="count(*)",
-        rises="count_if(value >= previous)",
-        falls="count_if(value <= previous)",
-        mean="avg(value)",
-    )
-    return aggregate(
-        chunks,
-        ["feature_no"],
-        n_values="sum(n)",
-        inc_ratio="IF(sum(n) < 3, 0, sum(rises) / (sum(n) - 1))",
-        dec_ratio="IF(sum(n) < 3, 0, sum(falls) / (sum(n) - 1))",
-        chunk_size=f"sum(n) DIV {DRIFT_CHUNKS}",
-        chunk_mean_std=f"stddev_pop(IF(chunk < {DRIFT_CHUNKS}, mean, NULL))",
-    )
-
-
-def order_stats(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How steadily each column rises or falls along the ids, and how far its level drifts."""
-    stats = per_feature(columns, _order_figures(table, columns))
-    return stats.fillna(0, ["n_values", "inc_ratio", "dec_ratio", "chunk_size"])
-
-
 def _ranked_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct value: its `n` rows, the `tied` ones with a label, and those `below`."""
     values = aggregate(
@@ -204,7 +139,7 @@ def diagnose_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         table.sparkSession,
         table.count,
         lambda: _ranked_values(table, columns),
-        lambda: _order_figures(table, columns),
+        lambda: drift_figures(table, columns),
     )
     by_value = aggregate(
         ranked.selectExpr("*", "pmod(int(value % 10), 10) AS digit"),

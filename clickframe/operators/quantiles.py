@@ -1,22 +1,32 @@
-"""Quantiles of many columns at once, exact or sketched."""
+"""Quantiles of the finite values of many columns at once, exact or approximate."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickframe.functions.sql import number_array
-from clickframe.operators.ordering import with_sorted_position
-from clickframe.operators.reshape import aggregate, melt_numbers
-from clickframe.runtime import materialize
+from clickframe.functions.sql import array_of, number_array
+from clickframe.operators.number_batches import Batches, cell_counts, cells_of, doubles, finite_doubles, number_table
+from clickframe.operators.reshape import aggregate
 
-SKETCH_ACCURACY = 1000
+# For each column, its quantiles in the order asked for. A column without values is absent.
+Quantiles = dict[str, list[float]]
 
-_MAX_CELLS = 16_384
-_SAMPLED_ROWS_PER_CELL = 16
+_SKETCH_SIZE = 3200
+
+_MAX_CELLS = 4096
+_SAMPLED_ROWS_PER_CELL = 8
+
+_SUMMARY_POINTS = 1024
+_BATCHES_PER_SUMMARY = 32
+_TASKS_PER_MERGE = 256
+_SUMMARY_SCHEMA = "feature_no long, n long, points array<double>"
 
 
 def even_steps(intervals: int) -> list[float]:
@@ -24,73 +34,148 @@ def even_steps(intervals: int) -> list[float]:
     return [i / intervals for i in range(intervals + 1)]
 
 
-def sketched(probabilities: Sequence[float], accuracy: int = SKETCH_ACCURACY) -> str:
-    """The aggregate that estimates quantiles of `value`, each within 1/accuracy in rank."""
-    return f"percentile_approx(value, {number_array(probabilities)}, {accuracy})"
+def sketched(probabilities: Sequence[float]) -> str:
+    """The aggregate that estimates quantiles of `value` to about 0.001 in rank, by a randomised sketch."""
+    return f"kll_sketch_get_quantile_double(kll_sketch_agg_double(value, {_SKETCH_SIZE}), {number_array(probabilities)})"
 
 
-def _in_cells(table: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """The melted values, each with the `cell` (a range of its column's values) that it lies in.
+def exact_quantiles(table: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
+    """Quantiles by linear interpolation at position q * (n - 1) of the sorted values.
 
-    A sample places the cell borders. It decides how evenly the work is spread, never the result.
+    Spark's `percentile` gathers all distinct values of a column in one task. Here each column's
+    range is cut into cells. One scan counts the values per cell, which shows the cell of each
+    wanted rank. A second keeps only those cells, and each of them is sorted on its own.
     """
-    n_rows = table.count()
-    n_cells = min(_MAX_CELLS, math.isqrt(n_rows) + 1)
-    sample = table.sample(min(1.0, n_cells * _SAMPLED_ROWS_PER_CELL / max(1, n_rows)), seed=0)
-    borders = aggregate(
-        melt_numbers(sample, columns),
-        ["feature_no"],
-        borders=f"array_distinct({sketched(even_steps(n_cells), 2 * n_cells)})",
-    )
-    values = melt_numbers(table, columns, keep).join(F.broadcast(materialize(borders)), "feature_no", "left")
-    return with_sorted_position(values, {"cell": ("borders", "value")}, n_cells + 1).drop("borders")
+    return _select(table, columns, probabilities, folds=0)[0]
 
 
-def exact_quantiles(
-    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], folds: int | None = None
-) -> DataFrame:
-    """Linearly interpolated `quantiles` of the finite values, per `feature_no` and `held_out`.
+def out_of_fold_quantiles(
+    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], folds: int
+) -> list[Quantiles]:
+    """For each value of the table's `fold`, `exact_quantiles` of the other rows, from the same two scans."""
+    return _select(table, columns, probabilities, folds)
 
-    With `folds`, the table has a `fold` column and `held_out` names the fold whose rows are left
-    out; otherwise it is 0 and all rows count. A column without values has no row.
 
-    Spark's `percentile` gathers all distinct values of a column in one task. Here one scan counts
-    the values per cell, which shows the cell of each wanted rank. A second scan keeps only those
-    cells, and each is sorted by a task of its own.
-    """
-    values = _in_cells(table, columns, ["fold"] if folds else [])
-
-    def counted(rows: DataFrame, *keys: str) -> DataFrame:
-        if not folds:
-            return aggregate(rows, keys, n="count(*)").selectExpr("*", "0 AS held_out")
-        per_fold = aggregate(rows, [*keys, "fold"], n="count(*)")
-        others = per_fold.selectExpr("*", f"explode(sequence(0, {folds - 1})) AS held_out")
-        return aggregate(others.where("held_out != fold"), [*keys, "held_out"], n="sum(n)")
-
-    column = "PARTITION BY held_out, feature_no"
-    # At most two rows per fold, column and probability: the ranks on either side of the position.
-    wanted = (
-        counted(values, "feature_no", "cell")
-        .selectExpr("*", f"sum(n) OVER ({column} ORDER BY cell) - n AS below", f"sum(n) OVER ({column}) AS total")
-        .selectExpr("*", f"posexplode({number_array(probabilities)}) AS (q_no, q)")
-        .selectExpr("*", "q * (total - 1) AS position")
-        .where("position > below - 1 AND position < below + n")
-        .selectExpr("*", "explode(array(floor(position) - below, ceil(position) - below)) AS rank")
-        .where("rank >= 0 AND rank < n")
-        .selectExpr("held_out", "feature_no", "cell", "rank", "q_no", "position - floor(position) AS weight")
+def _cell_starts(table: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
+    """Borders from a sample of bounded size. It decides how evenly work is spread, never the result."""
+    n_rows = table.count()
+    size = min(_MAX_CELLS, 2 * math.isqrt(n_rows)) * _SAMPLED_ROWS_PER_CELL
+    sample = number_table(table, columns).sample(min(1.0, size / max(1, n_rows)), seed=0).toArrow()
+    sorted_samples = (np.sort(finite_doubles(column)) for column in sample.columns)
+    return [np.unique(np.append(values[::_SAMPLED_ROWS_PER_CELL], -np.inf)) for values in sorted_samples]
+
+
+def _select(table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], folds: int) -> list[Quantiles]:
+    fold, views = ("fold", folds) if folds else ("0", 1)
+    results: list[Quantiles] = [{} for _ in range(views)]
+    if not columns:
+        return results
+    starts = _cell_starts(table, columns)
+    feature_nos, cells, parts, ns = cell_counts(table, columns, starts, fold, views).where("cell > 0").toArrow().columns
+    counts = np.zeros((views, len(columns), max(map(len, starts)) + 1), np.int64)
+    counts[parts.to_numpy(), feature_nos.to_numpy(), cells.to_numpy()] = ns.to_numpy()
+    so_far = (counts.sum(axis=0) - counts if folds else counts).cumsum(axis=2)
+
+    # For every view and column with values: the ranks on either side of each position, and their cells.
+    view, feature_no = so_far[:, :, -1].nonzero()
+    if not len(view):
+        return results
+    so_far = so_far[view, feature_no]
+    positions = np.outer(so_far[:, -1] - 1, probabilities)
+    ranks = np.hstack([np.floor(positions), np.ceil(positions)]).astype(np.int64)
+    cell = np.array([totals.searchsorted(wanted, side="right") for totals, wanted in zip(so_far, ranks)])
+    targets = {
+        "target_no": np.arange(ranks.size),
+        "view": view.repeat(ranks.shape[1]),
+        "feature_no": feature_no.repeat(ranks.shape[1]),
+        "cell": cell.ravel(),
+        "rank": (ranks - np.take_along_axis(so_far, cell - 1, axis=1)).ravel(),
+    }
+    numbers = number_table(table, columns, f"bigint({fold}) AS fold")
+    low, high = np.hsplit(_values_at(numbers, starts, targets, folds).reshape(ranks.shape), 2)
+    weights = positions % 1
+    for v, f, quantiles in zip(view, feature_no, np.clip(low * (1 - weights) + high * weights, low, high)):
+        results[v][columns[f]] = quantiles.tolist()
+    return results
+
+
+def _values_at(
+    numbers: DataFrame, starts: Sequence[np.ndarray], targets: dict[str, np.ndarray], folds: int
+) -> np.ndarray:
+    """The value at each target's `rank` within its `cell`, among the rows of its `view`."""
+    is_wanted = np.zeros((len(starts), max(map(len, starts)) + 1), bool)
+    is_wanted[targets["feature_no"], targets["cell"]] = True
+
+    def keep_wanted_cells(batches: Batches) -> Batches:
+        for batch in batches:
+            values = np.array([doubles(column) for column in batch.columns[:-1]])
+            cells = np.array([cells_of(column, borders) for column, borders in zip(values, starts)])
+            kept = feature_nos, rows = np.take_along_axis(is_wanted, cells, axis=1).nonzero()
+            yield pa.record_batch(
+                {"feature_no": feature_nos, "cell": cells[kept], "value": values[kept], "fold": batch["fold"].take(rows)}
+            )
+
+    candidates = numbers.mapInArrow(keep_wanted_cells, "feature_no long, cell long, value double, fold long")
+    in_view = [f"fold != {view}" for view in range(folds)] or ["TRUE"]
+    counted = aggregate(
+        candidates, ["feature_no", "cell", "value"], **{f"n{v}": f"count_if({rows})" for v, rows in enumerate(in_view)}
     )
-    candidates = values.join(F.broadcast(wanted), ["feature_no", "cell"], "left_semi")
-    picked = (
-        counted(candidates, "feature_no", "cell", "value")
-        .selectExpr("*", f"sum(n) OVER ({column}, cell ORDER BY value) AS so_far")
-        .join(F.broadcast(wanted), ["held_out", "feature_no", "cell"])
-        .where("rank >= so_far - n AND rank < so_far")
-        .repartition("held_out", "feature_no")
+    so_far = "sum(n{}) OVER (PARTITION BY feature_no, cell ORDER BY value)"
+    running = counted.selectExpr(
+        "feature_no",
+        "cell",
+        "value",
+        f"{array_of(f'n{v}' for v in range(len(in_view)))} AS n",
+        f"{array_of(so_far.format(v) for v in range(len(in_view)))} AS so_far",
     )
-    pairs = aggregate(picked, ["held_out", "feature_no", "q_no", "weight"], low="min(value)", high="max(value)")
-    quantile = "least(greatest(low * (1 - weight) + high * weight, low), high)"
-    return aggregate(
-        pairs,
-        ["held_out", "feature_no"],
-        quantiles=f"sort_array(collect_list(struct(q_no, {quantile} AS quantile))).quantile",
+    found = (
+        running.join(F.broadcast(numbers.sparkSession.createDataFrame(pa.table(targets))), ["feature_no", "cell"])
+        .where("rank < so_far[view] AND rank >= so_far[view] - n[view]")
+        .select("target_no", "value")
     )
+    return found.toArrow().sort_by("target_no")["value"].to_numpy()
+
+
+def repeatable_quantiles(table: DataFrame, columns: Sequence[str], intervals: int, min_values: int = 1) -> Quantiles:
+    """Approximate quantiles at `even_steps`, within 0.004 in rank and with exact ends, from one scan.
+
+    Unlike Spark's randomised sketch it gives the same figures for the same files, as fitted state
+    should. Each batch is reduced to evenly spaced order statistics, and these are merged in a tree.
+    """
+
+    def summarise(batches: Batches) -> Batches:
+        of_batches = ([_summary(finite_doubles(column)) for column in batch.columns] for batch in batches)
+        for some in batched(of_batches, _BATCHES_PER_SUMMARY):
+            ns, points = zip(*[_merged(*zip(*of_column)) for of_column in zip(*some)])
+            yield pa.record_batch({"feature_no": range(len(ns)), "n": ns, "points": points})
+
+    def merge(summaries: pa.Table) -> pa.Table:
+        n, points = _merged(summaries["n"].to_pylist(), summaries["points"].to_numpy())
+        return pa.table({"feature_no": summaries["feature_no"][:1], "n": [n], "points": [points]})
+
+    if not columns:
+        return {}
+    summaries = number_table(table, columns).mapInArrow(summarise, _SUMMARY_SCHEMA)
+    branches = summaries.selectExpr("*", f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS branch")
+    merged = branches.groupBy("feature_no", "branch").applyInArrow(merge, _SUMMARY_SCHEMA)
+    final = merged.groupBy("feature_no").applyInArrow(merge, _SUMMARY_SCHEMA).where(f"n >= {min_values}").toArrow()
+    return {
+        columns[feature_no]: np.quantile(points, even_steps(intervals), method="nearest").tolist()
+        for feature_no, points in zip(final["feature_no"].to_pylist(), final["points"].to_numpy())
+    }
+
+
+def _summary(values: np.ndarray) -> tuple[int, np.ndarray]:
+    places = np.linspace(0, len(values) - 1, min(len(values), _SUMMARY_POINTS))
+    return len(values), np.sort(values)[np.rint(places).astype(int)]
+
+
+def _merged(ns: Sequence[int], points: Sequence[np.ndarray]) -> tuple[int, np.ndarray]:
+    """One summary out of several, each point standing for an equal share of its summary's values."""
+    values, sizes = np.concatenate(points), [len(some) for some in points]
+    if sum(ns) == len(values):
+        return _summary(values)
+    weights = np.repeat(np.divide(ns, np.maximum(sizes, 1)), sizes)
+    order = np.lexsort((weights, values))
+    so_far = weights[order].cumsum()
+    return sum(ns), values[order][so_far.searchsorted(np.linspace(0, so_far[-1], _SUMMARY_POINTS))]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickframe.functions.numbers import as_number
+from clickframe.functions.numbers import as_number, decimal_number
 from clickframe.functions.sql import array_of, literal, quoted
 
 
@@ -48,6 +48,12 @@ def number_readings(table: DataFrame, columns: Sequence[str]) -> list[str]:
     return [as_number(quoted(name), types[name]) for name in columns]
 
 
+def raw_numbers(table: DataFrame, columns: Sequence[str]) -> list[str]:
+    """For each column, the expression of its number: text is parsed, anything else is left as it is."""
+    types = dict(table.dtypes)
+    return [decimal_number(quoted(name)) if types[name] == "string" else quoted(name) for name in columns]
+
+
 def _melt(table: DataFrame, keep: Sequence[str], cells: Sequence[str], generator: str, cell_type: str) -> DataFrame:
     """Compute `keep` once per row, then run the `generator` template over the array of cells.
 
@@ -59,15 +65,14 @@ def _melt(table: DataFrame, keep: Sequence[str], cells: Sequence[str], generator
     return rows.selectExpr(*map(quoted, rows.columns[: len(keep)]), generator.format(array_of(names, cell_type)))
 
 
-def melt_numbers(
-    table: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), with_missing: bool = False
-) -> DataFrame:
+def melt_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per finite cell: `feature_no` (the place in `columns`), `value` and the `keep` items.
 
     In this form one small plan profiles any number of columns in a single scan.
     """
-    melted = _melt(table, keep, number_readings(table, columns), "posexplode({}) AS (feature_no, value)", "DOUBLE")
-    return melted if with_missing else melted.where("value IS NOT NULL")
+    cells = [f"double({number})" for number in raw_numbers(table, columns)]
+    melted = _melt(table, keep, cells, "posexplode({}) AS (feature_no, value)", "DOUBLE")
+    return melted.where("abs(value) < double('inf')")
 
 
 def category_text(column: str, missing: str | None = None) -> str:

@@ -65,8 +65,8 @@ VALUE_STATS = {
 }
 ASINH_INPUTS = {"seq_values": pa.list_(_FLOAT), "seq_len": _INT, "seq_mean": _FLOAT, "seq_std": _FLOAT}
 
-# Histories are worked on in chunks whose arrays stay in the processor's cache.
-_CHUNK_ROWS = 512
+# A history has hundreds of tokens, so a batch is worked off in chunks to keep its arrays small.
+_CHUNK_ROWS = 2048
 
 
 def _with_features(

@@ -97,7 +97,8 @@ def position_stats(table: DataFrame, positions: int = 20) -> DataFrame:
     placed = table.selectExpr(f"posexplode_outer(slice({tokens('seq')}, 1, {positions})) AS (place, token)")
     counts = aggregate(placed.selectExpr("place + 1 AS pos", "token"), ["pos", "token"], n="count(*)")
     counts = materialize(counts).where("pos IS NOT NULL")
-    means = aggregate(counts, ["pos"], token_mean="sum(double(token) * n) / sum(n)")
+    exact_sum = "sum(CAST(token AS DECIMAL(19)) * CAST(n AS DECIMAL(18)))"
+    means = aggregate(counts, ["pos"], token_mean=f"double({exact_sum}) / sum(n)")
     figures = aggregate(
         counts.join(F.broadcast(means), "pos"),
         ["pos"],

@@ -121,11 +121,8 @@ def _measure(train: DataFrame, waiting: Mapping[str, Measurement]) -> dict[str,
 
     def by_quantiles() -> dict[str, Edit]:
         columns = [column for column, m in waiting.items() if not isinstance(m.wanted, str)]
-        if not columns:
-            return {}
         shares = sorted({q for column in columns for q in waiting[column].wanted})
-        figures = exact_quantiles(train, columns, shares)
-        found = {columns[row.feature_no]: dict(zip(shares, row.quantiles)) for row in figures.collect()}
+        found = {c: dict(zip(shares, values)) for c, values in exact_quantiles(train, columns, shares).items()}
         return {c: waiting[c].edit(*[at[q] for q in waiting[c].wanted]) for c, at in found.items()}
 
     aggregated, ranked = together(train.sparkSession, by_aggregate, by_quantiles)

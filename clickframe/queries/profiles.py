@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickframe.columns import numeric_columns
 from clickframe.jobs import profiling
-from clickframe.operators import profile, value_counts
+from clickframe.operators import drift, profile, value_counts
 from clickframe.queries.project import TRAIN, Project
 
 
@@ -27,7 +27,7 @@ def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_order_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How steadily each numeric column rises, falls or drifts along the ids."""
-    return profile.order_stats(*_numbers(spark, folder))
+    return drift.order_stats(*_numbers(spark, folder))
 
 
 def target_correlation(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickframe.operators.reshape import stack
 from clickframe.runtime import in_parallel, scratch_folder
+from clickframe.session import suit_wide_tables
 from clickframe.sources.outputs import OutputFolder
 from clickframe.sources.tables import read_table
 
@@ -29,6 +30,9 @@ class Project:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        suit_wide_tables(self.spark)
+
     def path(self, table: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 

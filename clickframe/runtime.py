@@ -47,6 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """`materialize` as a Parquet table: slower to make, but readers get column pruning and true sizes."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def collect_bounded(rows: DataFrame, what: str, limit: int = COLLECT_LIMIT) -> list[Row]:
     """Collect a table that is small by nature, such as a plan, and refuse one that isn't."""
     collected = rows.limit(limit + 1).collect()

@@ -16,6 +16,17 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The JVM never compiles a method of more bytes than this, and projections over dozens of columns
+# reach it. Told so, Spark generates several small methods instead of one interpreted one.
+_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
+
+def suit_wide_tables(spark: SparkSession) -> SparkSession:
+    """Keep generated code compilable, unless the session has made its own choice."""
+    if spark.conf.get(_METHOD_LIMIT[0], None) is None:
+        spark.conf.set(*_METHOD_LIMIT)
+    return spark
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -24,4 +35,4 @@ def build_session(
     builder = SparkSession.builder.appName("clickframe")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return suit_wide_tables(builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate())
