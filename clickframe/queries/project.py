@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickframe.operators.reshape import stack
-from clickframe.runtime import in_parallel, scratch_folder
+from clickframe.runtime import in_parallel, over_all_cores, scratch_folder
 from clickframe.session import suit_wide_tables
 from clickframe.sources.outputs import OutputFolder
 from clickframe.sources.tables import read_table
@@ -47,6 +47,11 @@ class Project:
         train, test = self.tables(TRAIN, TEST)
         return train, stack(train, test)
 
+    def histories(self) -> DataFrame:
+        """`dataset`, `id` and `seq` of both tables."""
+        train, test = (table.select("id", "seq") for table in self.tables(TRAIN, TEST))
+        return stack(over_all_cores(train), test)
+
     def new_output(self) -> OutputFolder:
         return OutputFolder(self.spark, scratch_folder(self.spark))
 

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from clickframe.jobs import profiling
 from clickframe.operators import sequence_features, sequence_stats
 from clickframe.queries.project import TRAIN, Project
+from clickframe.runtime import over_all_cores
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
-    return Project(spark, folder).table(TRAIN).select("id", "seq")
+    return over_all_cores(Project(spark, folder).table(TRAIN).select("id", "seq"))
 
 
 def _both(spark: SparkSession, folder: str) -> DataFrame:
-    return Project(spark, folder).train_and_stack()[1].select("dataset", "id", "seq")
+    return Project(spark, folder).histories()
 
 
 def sequence_stats_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,8 +79,7 @@ def apply_batch_function(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_row_feature_function(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each history by the default row function, one column per feature that it names."""
-    _, both = Project(spark, folder).train_and_stack()
     described = user_functions.with_row_features(
-        both.select("dataset", "id", "seq"), user_functions.revisit_features, user_functions.REVISIT_FEATURES
+        Project(spark, folder).histories(), user_functions.revisit_features, user_functions.REVISIT_FEATURES
     )
     return described.drop("seq")

@@ -54,6 +54,15 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows over all cores if its files give too few splits, ahead of costly work per row.
+
+    Any table of real size has more splits than there are cores, and is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, "id") if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def collect_bounded(rows: DataFrame, what: str, limit: int = COLLECT_LIMIT) -> list[Row]:
     """Collect a table that is small by nature, such as a plan, and refuse one that isn't."""
     collected = rows.limit(limit + 1).collect()

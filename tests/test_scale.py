@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import numbered, running_maximum, running_totals
 from clickframe.operators.reshape import local_table
+from clickframe.operators.sequence_features import with_padded_tokens, with_token_features, with_value_stats
 from clickframe.queries.catalog import QUERIES
-from clickframe.runtime import collect_bounded, materialize, shared_folder
+from clickframe.runtime import collect_bounded, materialize, over_all_cores, shared_folder
 from tests.helpers import settings
 
 
@@ -82,9 +83,16 @@ def test_a_table_that_should_be_small_is_refused_when_it_is_not(spark):
         collect_bounded(spark.range(4), "steps", limit=3)
 
 
-@pytest.mark.parametrize(
-    "name", ["seq_token_features", "seq_padded_tokens", "safe_numeric_matrix", "kfold_splits", "balanced_sample_capped"]
-)
+@pytest.mark.parametrize("operator", [with_token_features, with_value_stats, with_padded_tokens])
+def test_histories_are_shuffled_only_where_files_leave_cores_idle(spark, operator):
+    def plan(splits):
+        return plan_of(operator(over_all_cores(spark.range(99, numPartitions=splits).selectExpr("id", "string(id) AS seq"))))
+
+    assert "Exchange" not in plan(spark.sparkContext.defaultParallelism)
+    assert ("Exchange" in plan(1)) == (spark.sparkContext.defaultParallelism > 1)
+
+
+@pytest.mark.parametrize("name", ["hash_encode_categories", "safe_numeric_matrix", "kfold_splits", "balanced_sample_capped"])
 def test_row_wise_queries_and_draws_shuffle_no_rows(spark, tiny, name):
     assert "Exchange" not in plan_of(QUERIES[name](spark, str(tiny)))
 
