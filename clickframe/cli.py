@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -78,6 +79,7 @@ _OPTION_STYLES = {
     "float": {"type": float},
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
+    "TreeSettings": {"type": json.loads, "metavar": "JSON"},
 }
 
 

@@ -76,6 +76,8 @@ def parse_decimal(text: str | None) -> float | None:
 
 def parse_integer(text: str) -> int | None:
     """The 64-bit integer that a Python string spells, else None."""
+    if len(text) < 19 and text.isascii() and text.isdigit():
+        return int(text)
     match = _INTEGER.fullmatch(text)
     if not match:
         return None

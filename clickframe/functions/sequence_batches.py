@@ -50,12 +50,21 @@ class Histories:
     def where(self, keep: np.ndarray) -> Histories:
         return Histories(self.values[keep], self.count(keep))
 
-    def last(self, k: int) -> Histories:
-        """The last `k` values of each row."""
+    def first(self, k: int) -> Histories:
         lengths = np.minimum(self.lengths, k)
-        shift = np.repeat(self.ends - np.cumsum(lengths), lengths)
+        return self._stretches(self.starts + lengths, lengths)
+
+    def last(self, k: int) -> Histories:
+        return self._stretches(self.ends, np.minimum(self.lengths, k))
+
+    def _stretches(self, ends: np.ndarray, lengths: np.ndarray) -> Histories:
+        shift = np.repeat(ends - np.cumsum(lengths), lengths)
         return Histories(self.values[np.arange(len(shift)) + shift], lengths)
 
+    def looked_up(self, table: np.ndarray) -> Histories:
+        """Each value replaced by the table's entry at that index."""
+        return Histories(table[self.values], self.lengths)
+
     def final(self) -> np.ndarray:
         """The last value of each row; 0 for an empty row."""
         tail = self.last(1)
@@ -90,9 +99,8 @@ def parse_tokens(texts: pa.Array) -> tuple[Histories, np.ndarray]:
     """The integer pieces, as indexes into the batch's sorted distinct tokens, and those tokens."""
     pieces, numbers, readable = _pieces(texts, parse_integer, np.int64)
     distinct, index = np.unique(numbers, return_inverse=True)
-    kept = pieces.where(readable[pieces.values])
-    codes = index.astype(np.min_scalar_type(len(distinct)))[kept.values]
-    return Histories(codes, kept.lengths), distinct
+    codes = index.astype(np.min_scalar_type(len(distinct)))
+    return pieces.where(readable[pieces.values]).looked_up(codes), distinct
 
 
 def parse_values(texts: pa.Array) -> Histories:
@@ -160,7 +168,7 @@ def slot_shares(history: Histories, slots: np.ndarray, width: int) -> pa.Array:
 
 def row_metrics(history: Histories, tokens: np.ndarray) -> Features:
     """Level, spread and direction of each row's tokens; null where a row without any has none."""
-    numbers = Histories(tokens[history.values], history.lengths)
+    numbers = history.looked_up(tokens)
     filled, n = history.lengths > 0, np.maximum(history.lengths, 1)
     # The halves of 64-bit tokens are summed apart, which is exact and cannot overflow.
     high, low = numbers.values >> 32, numbers.values & 0xFFFFFFFF

@@ -1,32 +1,23 @@
-"""Action histories as arrays of tokens, with built-in array functions."""
+"""The pieces of an action history, with built-in functions."""
 
 from __future__ import annotations
 
-from clickframe.functions.numbers import trimmed
-from clickframe.functions.sql import literal
+from clickframe.functions.numbers import INTEGER_PATTERN, matches, trimmed
 
-# A cast strips control characters as if they were white space; here they spoil their piece.
-_CONTROL_CHARACTERS = r"[\x00-\x08\x0e-\x1f\x7f]"
 
-
-def _guarded(text: str) -> str:
-    return f"regexp_replace({text}, {literal(_CONTROL_CHARACTERS)}, '?')"
+def pieces(history: str) -> str:
+    return f"split({history}, ',')"
 
 
 def token(piece: str) -> str:
-    """The 64-bit integer that one piece of a history spells, else null."""
-    return f"try_cast({_guarded(piece)} AS BIGINT)"
-
+    """The 64-bit integer that a piece spells, else null.
 
-def tokens(history: str) -> str:
-    """The integers among a history's comma-separated pieces. Null has no tokens."""
-    pieces = f"split(coalesce({_guarded(history)}, ''), ',')"
-    return f"array_compact(try_cast({pieces} AS ARRAY<BIGINT>))"
+    A cast alone would also accept control characters. Plainly spelled pieces skip the pattern.
+    """
+    number = f"try_cast({piece} AS BIGINT)"
+    return f"IF(string({number}) = {piece} OR {matches(piece, INTEGER_PATTERN)}, {number}, NULL)"
 
 
 def text_state(history: str) -> str:
     """'null', 'blank' (nothing but white space) or 'text'."""
-    return (
-        f"CASE WHEN {history} IS NULL THEN 'null' "
-        f"WHEN {trimmed(history)} = '' THEN 'blank' ELSE 'text' END"
-    )
+    return f"CASE WHEN {history} IS NULL THEN 'null' WHEN {trimmed(history)} = '' THEN 'blank' ELSE 'text' END"

@@ -11,8 +11,7 @@ from clickframe.functions.sql import number_array
 from clickframe.jobs.common import write_train_test
 from clickframe.operators import profile, sequence_stats, value_counts
 from clickframe.operators.schema import infer_categorical, restore_integers
-from clickframe.operators.sequence_features import with_row_metrics
-from clickframe.runtime import materialize, together
+from clickframe.runtime import materialize, over_all_cores, together
 from clickframe.sources.outputs import OutputFolder
 from clickframe.sources.tables import read_impressions, read_table, read_train_test
 
@@ -21,37 +20,47 @@ def report_sequences(spark: SparkSession, source: str, output: str) -> DataFrame
     """Write all statistics of a table's action histories, and return their summary row."""
     table = read_impressions(spark, source)
     require_columns(table, ["seq"], source)
-    histories = table.selectExpr("id", "string(seq) AS seq")
+    histories = over_all_cores(table.selectExpr("id", "string(seq) AS seq"))
     folder = OutputFolder.claim(spark, output)
+    of_rows, of_tokens = together(
+        spark, lambda: _report_rows(folder, histories), lambda: _report_tokens(folder, histories)
+    )
+    summary = of_rows.selectExpr("*", *of_tokens)
+    folder.report("summary", summary.first().asDict())
+    return summary
+
+
+def _report_rows(folder: OutputFolder, histories: DataFrame) -> DataFrame:
+    """Write the three reports that share one parse of each history, and return the summary of lengths."""
+    outlines = materialize(sequence_stats.outlines(histories, full=True, head=sequence_stats.REPORTED_POSITIONS))
 
     def report_lengths() -> DataFrame:
-        lengths = materialize(sequence_stats.length_counts(histories))
-        folder.write_csv("length_histogram", sequence_stats.length_histogram(lengths, table.count()).orderBy("seq_len"))
+        lengths = materialize(sequence_stats.length_counts(outlines))
+        histogram = sequence_stats.length_histogram(lengths, outlines.count())
+        folder.write_csv("length_histogram", histogram.orderBy("seq_len"))
         return sequence_stats.length_summary(lengths)
 
-    def report_tokens() -> list[str]:
-        counts = materialize(sequence_stats.token_counts(histories))
-        top, digits = sequence_stats.top_tokens(counts), sequence_stats.last_digits(counts)
-        n_reported, digit_rows, *_ = together(
-            spark,
-            top.count,
-            digits.collect,
-            lambda: folder.write_csv("top_tokens", top),
-            lambda: folder.write_csv("last_digits", digits),
-        )
-        digit_counts = number_array((row.n for row in sorted(digit_rows)), "BIGINT")
-        return [f"{n_reported} AS tokens_reported", f"{digit_counts} AS last_digit_counts"]
-
-    of_lengths, of_tokens, *_ = together(
-        spark,
+    return together(
+        folder.spark,
         report_lengths,
-        report_tokens,
-        lambda: folder.write_csv("position_stats", sequence_stats.position_stats(histories)),
-        lambda: folder.write_table("row_metrics", with_row_metrics(histories).drop("seq")),
+        lambda: folder.write_csv("position_stats", sequence_stats.position_stats(outlines)),
+        lambda: folder.write_table("row_metrics", outlines.drop("state", "head")),
+    )[0]
+
+
+def _report_tokens(folder: OutputFolder, histories: DataFrame) -> list[str]:
+    """Write the reports of the token counts, and return their columns of the summary."""
+    counts = materialize(sequence_stats.token_counts(histories))
+    top, digits = sequence_stats.top_tokens(counts), sequence_stats.last_digits(counts)
+    n_reported, digit_rows, *_ = together(
+        folder.spark,
+        top.count,
+        digits.collect,
+        lambda: folder.write_csv("top_tokens", top),
+        lambda: folder.write_csv("last_digits", digits),
     )
-    summary = of_lengths.selectExpr("*", *of_tokens)
-    folder.report("summary", summary.first().asDict())
-    return summary
+    digit_counts = number_array((row.n for row in sorted(digit_rows)), "BIGINT")
+    return [f"{n_reported} AS tokens_reported", f"{digit_counts} AS last_digit_counts"]
 
 
 def diagnose_columns(spark: SparkSession, source: str, columns: Sequence[str] = ()) -> DataFrame:

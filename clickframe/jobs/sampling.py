@@ -10,7 +10,7 @@ from clickframe.sources.outputs import OutputFolder
 from clickframe.sources.tables import read_impressions
 
 METHODS = {
-    "downsample": sampling.downsample_negatives,
+    "downsample": lambda train, seed: sampling.shuffled(sampling.downsample_negatives(train, seed=seed), seed=seed),
     "balanced": sampling.balanced_sample,
     "thin": sampling.thin_negatives,
     "uniform": sampling.uniform_sample,

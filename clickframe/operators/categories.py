@@ -61,7 +61,7 @@ def fit_rare_ordinal(train: DataFrame, columns: Sequence[str], min_count: int =
 
 def to_codes(rows: DataFrame, codes: CategoryMap) -> DataFrame:
     """Replace each category column by its code, or by -1 for a value that has none."""
-    return codes.encode(rows, lambda code: f"coalesce({code}, {UNKNOWN_CODE})")
+    return codes.encode(rows, {"": lambda code: f"coalesce({code}, {UNKNOWN_CODE})"})
 
 
 def fit_frequencies(train: DataFrame, columns: Sequence[str]) -> CategoryMap:
@@ -70,7 +70,7 @@ def fit_frequencies(train: DataFrame, columns: Sequence[str]) -> CategoryMap:
 
 def with_frequencies(rows: DataFrame, frequencies: CategoryMap) -> DataFrame:
     """Add `<column>_freq`: how many train rows have the row's value. Null is a value of its own."""
-    return frequencies.encode(rows, lambda n: f"float(coalesce({n}, 0))", "_freq")
+    return frequencies.encode(rows, {"_freq": lambda n: f"float(coalesce({n}, 0))"})
 
 
 def to_hashes(rows: DataFrame, columns: Sequence[str], buckets: int = 1_000_000) -> DataFrame:

@@ -33,7 +33,8 @@ class RandomOrder:
         self._stratum = f"CAST({stratum} AS INT)"
         self._draw = random_draw(seed, purpose)
         # Hashes are uniform, so their leading bits cut each stratum into equally filled buckets.
-        self._bucket = f"({self._stratum} * {1 << bits} + int(shiftright({self._draw}, {64 - bits})) + {1 << (bits - 1)})"
+        leading_bits = f"int(shiftright({self._draw}, {64 - bits})) + {1 << (bits - 1)}"
+        self._bucket = f"({self._stratum} * {1 << bits} + {leading_bits})"
         counts = np.zeros((strata, 1 << bits), np.int64)
         for bucket, n in rows.selectExpr(f"{self._bucket} AS bucket").groupBy("bucket").count().collect():
             counts.flat[bucket] = n

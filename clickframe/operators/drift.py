@@ -74,7 +74,8 @@ def drift_figures(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         falls="sum(falls) + count_if(opening <= previous)",
         mean=f"try_divide(sum(chunk_sum), sum(n) DIV {CHUNKS})",
     )
-    return aggregate(chunks, ["feature_no", "n_values", "rises", "falls"], chunk_mean_std="stddev_pop(mean)").selectExpr(
+    figures = aggregate(chunks, ["feature_no", "n_values", "rises", "falls"], chunk_mean_std="stddev_pop(mean)")
+    return figures.selectExpr(
         "feature_no",
         "n_values",
         "IF(n_values < 3, 0, rises / (n_values - 1)) AS inc_ratio",

@@ -86,10 +86,10 @@ class CategoryMap:
         lookups = {c: Lookup(entries.where(f"feature = {literal(c)}"), sizes.get(c, 0)) for c in columns}
         return cls(table, lookups, missing)
 
-    def encode(self, rows: DataFrame, result: Callable[[str], str], suffix: str = "") -> DataFrame:
-        """Set `<column><suffix>` to `result(value)` for every column; unlisted values are null."""
+    def encode(self, rows: DataFrame, results: Mapping[str, Callable[[str], str]]) -> DataFrame:
+        """For each `suffix: result`, set `<column><suffix>` to `result(value)`. Unlisted categories have null."""
         joined, found = rows, {column: f"_found_{i}" for i, column in enumerate(self.lookups)}
         for column, lookup in self.lookups.items():
             joined = lookup.attach(joined, category_text(column, self.missing), found[column], keys_from=rows)
-        results = {column + suffix: result(value) for column, value in found.items()}
-        return with_columns(joined, results).drop(*found.values())
+        columns = {c + suffix: result(value) for suffix, result in results.items() for c, value in found.items()}
+        return with_columns(joined, columns).drop(*found.values())

@@ -92,7 +92,7 @@ class FeatureEncoder:
         require_columns(rows, self.fills, "the table to encode")
         coded = {column: f"{column}_code" for column in self.codes.lookups}
         vector = float_vector({coded.get(column, column): fill for column, fill in self.fills.items()})
-        return with_columns(self.codes.encode(rows, str, "_code"), {"features": vector}).drop(*coded.values())
+        return with_columns(self.codes.encode(rows, {"_code": str}), {"features": vector}).drop(*coded.values())
 
 
 def with_safe_vector(rows: DataFrame, columns: Sequence[str], limit: float = USABLE_LIMIT) -> DataFrame:
@@ -103,9 +103,14 @@ def with_safe_vector(rows: DataFrame, columns: Sequence[str], limit: float = USA
     names = [f"_reading_{i}" for i in range(len(columns))]
     read = with_columns(rows, dict(zip(names, number_readings(rows, columns))))
     bound = literal(limit)
+
+    def count_where(condition: str) -> str:
+        flags = array_of((f"({condition.format(name)}) IS TRUE" for name in names), "BOOLEAN")
+        return f"size(array_remove({flags}, FALSE))"
+
     results = {
         "features": array_of((f"float(least(greatest(coalesce({x}, 0), -{bound}), {bound}))" for x in names), "FLOAT"),
-        "n_replaced": f"size(array_remove({array_of((f'{x} IS NULL' for x in names), 'BOOLEAN')}, FALSE))",
-        "n_clipped": f"size(array_remove({array_of((f'(abs({x}) > {bound}) IS TRUE' for x in names), 'BOOLEAN')}, FALSE))",
+        "n_replaced": count_where("{} IS NULL"),
+        "n_clipped": count_where("abs({}) > " + bound),
     }
     return with_columns(read, results).drop(*names)

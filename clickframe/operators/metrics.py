@@ -93,7 +93,9 @@ def fold_metrics(rows: DataFrame) -> DataFrame:
         "*", "max(IF(fold IS NULL, composite, NULL)) OVER (PARTITION BY model_name) AS overall_composite"
     )
     given = "nanvl(p, NULL)"
-    ranges = aggregate(rows, keys, n_unscored=f"count_if({given} IS NULL)", min_p=f"min({given})", max_p=f"max({given})")
+    ranges = aggregate(
+        rows, keys, n_unscored=f"count_if({given} IS NULL)", min_p=f"min({given})", max_p=f"max({given})"
+    )
     return measured.join(ranges, keys).selectExpr(
         *keys,
         "n",

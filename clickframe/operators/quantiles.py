@@ -36,7 +36,8 @@ def even_steps(intervals: int) -> list[float]:
 
 def sketched(probabilities: Sequence[float]) -> str:
     """The aggregate that estimates quantiles of `value` to about 0.001 in rank, by a randomised sketch."""
-    return f"kll_sketch_get_quantile_double(kll_sketch_agg_double(value, {_SKETCH_SIZE}), {number_array(probabilities)})"
+    sketch = f"kll_sketch_agg_double(value, {_SKETCH_SIZE})"
+    return f"kll_sketch_get_quantile_double({sketch}, {number_array(probabilities)})"
 
 
 def exact_quantiles(table: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
@@ -111,9 +112,8 @@ def _values_at(
             values = np.array([doubles(column) for column in batch.columns[:-1]])
             cells = np.array([cells_of(column, borders) for column, borders in zip(values, starts)])
             kept = feature_nos, rows = np.take_along_axis(is_wanted, cells, axis=1).nonzero()
-            yield pa.record_batch(
-                {"feature_no": feature_nos, "cell": cells[kept], "value": values[kept], "fold": batch["fold"].take(rows)}
-            )
+            found = [feature_nos, cells[kept], values[kept], batch["fold"].take(rows)]
+            yield pa.record_batch(found, ["feature_no", "cell", "value", "fold"])
 
     candidates = numbers.mapInArrow(keep_wanted_cells, "feature_no long, cell long, value double, fold long")
     in_view = [f"fold != {view}" for view in range(folds)] or ["TRUE"]

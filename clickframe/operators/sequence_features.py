@@ -22,7 +22,6 @@ from clickframe.functions.sequence_batches import (
     token_features,
     value_stats,
 )
-from clickframe.functions.sequences import tokens
 from clickframe.functions.sql import quoted
 from clickframe.operators.reshape import with_columns
 
@@ -112,9 +111,21 @@ def with_token_features(
     return _with_features(rows, columns, compute)
 
 
-def with_row_metrics(rows: DataFrame) -> DataFrame:
-    """Add `ROW_METRICS`: the tokens' level and spread, and whether they only rise or only fall."""
-    return _with_features(rows, ROW_METRICS, lambda texts: row_metrics(*parse_tokens(texts)))
+def with_row_metrics(rows: DataFrame, *, full: bool = True, head: int = 0) -> DataFrame:
+    """Add `ROW_METRICS`: the tokens' level and spread, and whether they only rise or only fall.
+
+    Unless `full`, add only `seq_len`. With `head`, also add that many tokens from the start as `head`.
+    """
+    columns = dict(ROW_METRICS) if full else {"seq_len": _INT}
+    if head:
+        columns["head"] = pa.list_(_LONG)
+
+    def compute(texts: pa.Array) -> Features:
+        history, distinct = parse_tokens(texts)
+        metrics = row_metrics(history, distinct) if full else {"seq_len": history.lengths}
+        return {**metrics, "head": history.first(head).looked_up(distinct).to_arrow()}
+
+    return _with_features(rows, columns, compute)
 
 
 def with_value_stats(rows: DataFrame) -> DataFrame:
@@ -129,11 +140,14 @@ def with_asinh_inputs(rows: DataFrame, length: int = 256, limit: float = 30.0) -
 
 def with_padded_tokens(rows: DataFrame, length: int = 1152) -> DataFrame:
     """Add `tokens`, the most recent ones as exactly `length` embedding indexes, and `true_len`."""
-    parsed = with_columns(rows, {"_all": tokens("seq")})
-    recent = f"slice(_all, greatest(size(_all) - {length - 1}, 1), {length})"
-    index = f"t -> int(IF(t >= 0 AND t < {KNOWN_TOKENS}, t, {OTHER_TOKEN}))"
-    indexed = with_columns(parsed, {"_kept": f"transform({recent}, {index})"})
-    padded = f"""IF(array_min(_kept) < 0 OR array_max(_kept) >= {PADDING_TOKEN},
+
+    def compute(texts: pa.Array) -> Features:
+        history, distinct = parse_tokens(texts)
+        indexes = np.where((distinct >= 0) & (distinct < KNOWN_TOKENS), distinct, OTHER_TOKEN)
+        return {"tokens": history.last(length).looked_up(indexes.astype(np.int32)).to_arrow()}
+
+    padded = f"""IF(array_min(tokens) < 0 OR array_max(tokens) >= {PADDING_TOKEN},
                     raise_error('token index outside the embedding table'),
-                    concat(_kept, array_repeat({PADDING_TOKEN}, {length} - size(_kept))))"""
-    return with_columns(indexed, {"tokens": padded, "true_len": "greatest(size(_kept), 1)"}).drop("_all", "_kept")
+                    concat(tokens, array_repeat({PADDING_TOKEN}, {length} - size(tokens))))"""
+    indexed = _with_features(rows, {"tokens": pa.list_(_INT)}, compute)
+    return with_columns(indexed, {"tokens": padded, "true_len": "greatest(size(tokens), 1)"})

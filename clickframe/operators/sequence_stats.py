@@ -9,19 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickframe.functions.sequences import text_state, token, tokens
+from clickframe.functions.sequences import pieces, text_state, token
 from clickframe.functions.sql import array_of
 from clickframe.operators.ordering import top_rows
 from clickframe.operators.reshape import aggregate, complete
+from clickframe.operators.sequence_features import with_row_metrics
 from clickframe.runtime import materialize
 
 VOCABULARY_SIZE = 50
 REPORTED_TOKENS = 100
+REPORTED_POSITIONS = 20
+
+
+def all_pieces(table: DataFrame) -> DataFrame:
+    return table.selectExpr(f"explode({pieces('seq')}) AS piece")
 
 
 def token_counts(table: DataFrame) -> DataFrame:
     """Occurrences `n` of each `token`. Each distinct spelling is parsed once, after counting."""
-    spellings = aggregate(table.selectExpr("explode(split(seq, ',')) AS piece"), ["piece"], n="count(*)")
+    spellings = aggregate(all_pieces(table), ["piece"], n="count(*)")
     parsed = spellings.selectExpr(f"{token('piece')} AS token", "n")
     # Testing the sum, not the token, keeps the optimiser from moving the parse before the count.
     return aggregate(parsed, ["token"], n="sum(IF(token IS NULL, 0, n))").where("n > 0")
@@ -47,10 +53,14 @@ def last_digits(counts: DataFrame) -> DataFrame:
     )
 
 
-def length_counts(table: DataFrame) -> DataFrame:
-    """Rows `n` per number of tokens `seq_len` and `state` of the text: 'null', 'blank' or 'text'."""
-    lengths = table.selectExpr(f"size({tokens('seq')}) AS seq_len", f"{text_state('seq')} AS state")
-    return aggregate(lengths, ["seq_len", "state"], n="count(*)")
+def outlines(table: DataFrame, *, full: bool = False, head: int = 0) -> DataFrame:
+    """Each history reduced to `with_row_metrics` and the `state` of its text."""
+    return with_row_metrics(table.selectExpr("*", f"{text_state('seq')} AS state"), full=full, head=head).drop("seq")
+
+
+def length_counts(outlined: DataFrame) -> DataFrame:
+    """The number `n` of `outlines` per `seq_len` and `state`."""
+    return aggregate(outlined, ["seq_len", "state"], n="count(*)")
 
 
 def length_histogram(lengths: DataFrame, n_rows: int) -> DataFrame:
@@ -85,16 +95,17 @@ def length_summary(lengths: DataFrame) -> DataFrame:
 def empty_histories(table: DataFrame) -> dict[str, int]:
     """How many histories are null, blank, or text without any token."""
     # Most histories start with a token, which settles the question without parsing the rest.
-    has_token = f"""{token("substring_index(seq, ',', 1)")} IS NOT NULL OR size({tokens("seq")}) > 0"""
+    first = token("substring_index(seq, ',', 1)")
+    has_token = f"{first} IS NOT NULL OR exists({pieces('seq')}, piece -> {token('piece')} IS NOT NULL)"
     states = table.selectExpr(f"IF({has_token}, 'tokens', {text_state('seq')}) AS state")
     reasons = {"null_rows": "null", "blank_rows": "blank", "unparsable_rows": "text"}
     counts = {name: f"count_if(state = '{state}')" for name, state in reasons.items()}
     return aggregate(states, [], **counts).first().asDict()
 
 
-def position_stats(table: DataFrame, positions: int = 20) -> DataFrame:
-    """Count, mean, spread, mode and variety of the tokens at each of the first positions."""
-    placed = table.selectExpr(f"posexplode_outer(slice({tokens('seq')}, 1, {positions})) AS (place, token)")
+def position_stats(outlined: DataFrame, positions: int = REPORTED_POSITIONS) -> DataFrame:
+    """Count, mean, spread, mode and variety of the tokens at each position of the `outlines`' heads."""
+    placed = outlined.selectExpr("posexplode_outer(head) AS (place, token)")
     counts = aggregate(placed.selectExpr("place + 1 AS pos", "token"), ["pos", "token"], n="count(*)")
     counts = materialize(counts).where("pos IS NOT NULL")
     exact_sum = "sum(CAST(token AS DECIMAL(19)) * CAST(n AS DECIMAL(18)))"
@@ -108,4 +119,4 @@ def position_stats(table: DataFrame, positions: int = 20) -> DataFrame:
         token_mode="min(struct(-n, token)).token",
         n_distinct="count(*)",
     )
-    return complete(table.sparkSession, "pos", range(1, positions + 1), figures).fillna(0, ["n"])
+    return complete(outlined.sparkSession, "pos", range(1, positions + 1), figures).fillna(0, ["n"])

@@ -101,26 +101,26 @@ class TargetEncoder:
 
     @cached_property
     def rates(self) -> CategoryMap:
-        """Per category, its rate without each fold in turn, and last its rate over all folds."""
+        """Per category, its level's rows `n` and `rates`: without each fold in turn, and last with all."""
         weight = self.settings.smoothing
         rates = array_of(
             f"""float((sum(IF(fold = {k}, 0, n_clicks)) + {literal(weight * self.prior)})
                       / nullif(sum(IF(fold = {k}, 0, n)) + {literal(weight)}, 0))"""
             for k in range(self.settings.folds + 1)
         )
-        levels = aggregate(self.totals, ["feature", "category"], value=rates)
+        levels = aggregate(self.totals, ["feature", "category"], value=f"struct(sum(n) AS n, {rates} AS rates)")
         if self.settings.min_count > 1:
             levels = with_rare_members(levels, self.rare_values)
         return CategoryMap.of(levels, self.columns, self.settings.missing)
 
     def save_full_map(self, folder: OutputFolder) -> None:
         """Save the rate that a row outside train gets for each category, with prior and smoothing."""
-        rates = self.rates.table.selectExpr("feature", "category", f"value[{self.settings.folds}] AS rate")
+        rates = self.rates.table.selectExpr("feature", "category", f"value.rates[{self.settings.folds}] AS rate")
         folder.write_table("click_rates", rates)
         folder.write_json("click_rates.json", self.describe())
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add `fold` and `<column>_te`.
+    def transform(self, rows: DataFrame, *, frequencies: bool = False) -> DataFrame:
+        """Add `fold` and `<column>_te`; with `frequencies`, the same joins also give `<column>_freq`.
 
         Rows whose `dataset` is 'train' are encoded out of fold. All others, and all rows of a table
         without that column, have no fold and are encoded from the whole of train.
@@ -128,7 +128,8 @@ class TargetEncoder:
         is_train = "dataset = 'train'" if "dataset" in rows.columns else "FALSE"
         rows = with_columns(rows, {"fold": f"IF({is_train}, {self.settings.fold}, NULL)"})
         slot, prior = f"coalesce(fold, {self.settings.folds})", f"float({literal(self.prior)})"
-        return self.rates.encode(rows, lambda rates: f"coalesce({rates}[{slot}], {prior})", "_te")
+        results = {"_freq": lambda level: f"float(coalesce({level}.n, 0))"} if frequencies else {}
+        return self.rates.encode(rows, results | {"_te": lambda level: f"coalesce({level}.rates[{slot}], {prior})"})
 
 
 def _with_level(counts: DataFrame, min_count: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
@@ -14,7 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 from clickframe.functions.numbers import parse_integer
 from clickframe.functions.sql import quoted
 
-REVISIT_FEATURES = "n_actions int, n_switches int, n_returns int, longest_gap int"
+HABIT_FEATURES = "n_actions int, n_kinds int, n_one_offs int, first_action bigint, concentration double"
 
 
 def _struct_type(schema: str | StructType) -> StructType:
@@ -70,20 +72,20 @@ def with_row_features(
     return described.selectExpr(*map(quoted, rows.columns), "_features.*")
 
 
-def revisit_features(history: str | None) -> dict[str, int]:
-    """The default row function: how often a visitor changes action and comes back to an earlier one."""
-    pieces = (history or "").split(",")
-    numbers = {piece: parse_integer(piece) for piece in set(pieces)}
-    actions = [numbers[piece] for piece in pieces if numbers[piece] is not None]
-    seen_at: dict[int, int] = {}
-    gaps = []
-    for place, action in enumerate(actions):
-        if (gap := place - seen_at.get(action, place) - 1) > 0:
-            gaps.append(gap)
-        seen_at[action] = place
+def habit_features(history: str | None) -> dict[str, float | None]:
+    """The default row function: how much a visitor sticks to the same few actions.
+
+    `concentration` is the chance that two actions, drawn with replacement, are of one kind.
+    """
+    times: dict[int, int] = {}
+    for piece, n in Counter((history or "").split(",")).items():
+        if (action := parse_integer(piece)) is not None:
+            times[action] = times.get(action, 0) + n
+    counts = list(times.values())
     return {
-        "n_actions": len(actions),
-        "n_switches": max(0, len(seen_at) + len(gaps) - 1),
-        "n_returns": len(gaps),
-        "longest_gap": max(gaps, default=0),
+        "n_actions": sum(counts),
+        "n_kinds": len(counts),
+        "n_one_offs": counts.count(1),
+        "first_action": next(iter(times), None),
+        "concentration": math.sumprod(counts, counts) / sum(counts) ** 2 if counts else None,
     }

@@ -37,7 +37,8 @@ def widened(value: str, columns: Sequence[str], suffix: str = "") -> str:
 
 def _cells(columns: Sequence[str], sql_type: str, value: str) -> str:
     casts = ", ".join(f"CAST({column} AS {sql_type})" for column in columns)
-    return f"(SELECT dataset, id, clicked, unnest({names(columns)}) AS feature, unnest([{casts}]) AS {value} FROM {BOTH})"
+    cell = f"unnest({names(columns)}) AS feature, unnest([{casts}]) AS {value}"
+    return f"(SELECT dataset, id, clicked, {cell} FROM {BOTH})"
 
 
 BOTH = """(SELECT 'train' AS dataset, * FROM train_impressions

@@ -55,7 +55,8 @@ SELECT dataset, id, {widened("CAST(n AS FLOAT)", CATEGORIES, "_freq")}
 FROM (SELECT *, {_TRAIN_ROWS} OVER (PARTITION BY feature, v) AS n FROM {CATEGORY_CELLS}) GROUP BY ALL"""
 
 HASH_ENCODE_CATEGORIES = f"""
-SELECT dataset, id, {widened(md5_mod("coalesce(v, 'UNK')", 1_000_000), CATEGORIES)} FROM {CATEGORY_CELLS} GROUP BY ALL"""
+SELECT dataset, id, {widened(md5_mod("coalesce(v, 'UNK')", 1_000_000), CATEGORIES)}
+FROM {CATEGORY_CELLS} GROUP BY ALL"""
 
 RARE_ORDINAL_ENCODE = f"""
 WITH levels AS (

@@ -19,7 +19,8 @@ _VALID = f"(SELECT DISTINCT *, {_limited('p')} AS score FROM valid_predictions)"
 _LOSS = "-ln(CASE WHEN y = 1 THEN score ELSE 1 - score END)"
 _WLL = f"coalesce((avg({_LOSS}) FILTER (y = 1) + avg({_LOSS}) FILTER (y != 1)) / 2, avg({_LOSS}))"
 _SHARED = f"""(SELECT id, a.y, a.p AS p_seq, b.p AS p_trees, a.score AS s_seq, b.score AS s_trees
-               FROM {_VALID} a JOIN {_VALID} b USING (id) WHERE a.model_name = 'seq_net' AND b.model_name = 'trees_a')"""
+               FROM {_VALID} a JOIN {_VALID} b USING (id)
+               WHERE a.model_name = 'seq_net' AND b.model_name = 'trees_a')"""
 _FOLD_MEANS = """(SELECT model_name, id, CAST(count(*) AS INTEGER) AS n_folds, avg(p) AS p_mean
                   FROM (SELECT DISTINCT * FROM test_predictions WHERE isfinite(p)) GROUP BY ALL)"""
 
@@ -29,7 +30,8 @@ def _measures(rows: str, keys: str) -> str:
     SELECT {keys}, count(*) AS n, count(*) FILTER (y = 1) AS positives,
         CASE WHEN positives IN (0, n) THEN 0 ELSE avg(precision_at) FILTER (y = 1) END AS ap, {_WLL} AS wll,
         0.5 * ap + 0.5 / (1 + wll) AS composite, avg({_LOSS}) AS log_loss,
-        (sum(place) FILTER (y = 1) - positives * (positives + 1) / 2) / nullif(positives * (n - positives), 0) AS roc_auc
+        (sum(place) FILTER (y = 1) - positives * (positives + 1) / 2)
+            / nullif(positives * (n - positives), 0) AS roc_auc
     FROM (SELECT *, avg(CAST(y = 1 AS INTEGER)) OVER (PARTITION BY {keys} ORDER BY score DESC) AS precision_at,
               rank() OVER (PARTITION BY {keys} ORDER BY score)
                   + (count(*) OVER (PARTITION BY {keys}, score) - 1) / 2 AS place
@@ -78,7 +80,8 @@ WITH grid AS (
           FROM (SELECT *, unnest(range(51)) AS step FROM {_VALID}))
     GROUP BY ALL
 )
-SELECT * EXCLUDE (lowest), grid_no = min(grid_no) FILTER (wll <= lowest + 1e-12) OVER (PARTITION BY model_name) AS is_best
+SELECT * EXCLUDE (lowest),
+    grid_no = min(grid_no) FILTER (wll <= lowest + 1e-12) OVER (PARTITION BY model_name) AS is_best
 FROM (SELECT *, min(wll) OVER (PARTITION BY model_name) AS lowest FROM grid)"""
 
 LINEAR_BLEND_SEARCH = f"""
@@ -101,7 +104,8 @@ WITH grid AS (
     SELECT CAST(step AS INTEGER) AS grid_no, step / 40 AS seq_weight, n, ap, wll, composite
     FROM ({_measures(_LOGIT_BLENDS, "step")})
 )
-SELECT *, {_first_best("-composite")} AS best_composite, {_first_best("-ap")} AS best_ap, {_first_best("wll")} AS best_wll
+SELECT *, {_first_best("-composite")} AS best_composite, {_first_best("-ap")} AS best_ap,
+    {_first_best("wll")} AS best_wll
 FROM grid"""
 
 ROBUST_BLEND_WEIGHT = f"""

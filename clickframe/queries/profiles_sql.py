@@ -5,7 +5,8 @@ from clickframe.queries.common_sql import FLAGS, TRAIN_CATEGORIES, TRAIN_NUMBERS
 COLUMN_PROFILE = f"""
 SELECT feature, count(*) AS n_rows, count(*) - count(x) AS n_missing, count(DISTINCT x) AS n_distinct,
     n_distinct / n_rows AS unique_ratio, min(x) AS min_value, max(x) AS max_value, avg(x) AS mean_value,
-    stddev_samp(x) AS std_value, quantile_cont(x, 0.1) AS p10, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.9) AS p90
+    stddev_samp(x) AS std_value,
+    quantile_cont(x, 0.1) AS p10, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.9) AS p90
 FROM {TRAIN_NUMBERS} GROUP BY feature"""
 
 COLUMN_ORDER_STATS = f"""

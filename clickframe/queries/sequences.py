@@ -74,9 +74,10 @@ def seq_last_digits(spark: SparkSession, folder: str) -> DataFrame:
 def seq_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The training histories by their number of tokens."""
     train = _train(spark, folder)
-    return sequence_stats.length_histogram(sequence_stats.length_counts(train), train.count())
+    return sequence_stats.length_histogram(sequence_stats.length_counts(sequence_stats.outlines(train)), train.count())
 
 
 def seq_position_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens at each of the first twenty positions of the training histories."""
-    return sequence_stats.position_stats(_train(spark, folder))
+    heads = sequence_stats.outlines(_train(spark, folder), head=sequence_stats.REPORTED_POSITIONS)
+    return sequence_stats.position_stats(heads)

@@ -3,7 +3,8 @@
 from clickframe.queries.common_sql import BOTH, PIECES, TOKEN_COUNTS, TOKENS, decimal, trim
 
 _ROWS = f"(SELECT dataset, id, seq FROM {BOTH})"
-_LENGTHS = f"(SELECT dataset, id, seq, count(token) AS n FROM {_ROWS} LEFT JOIN {TOKENS} USING (dataset, id) GROUP BY ALL)"
+_LENGTHS = f"""(SELECT dataset, id, seq, count(token) AS n
+                FROM {_ROWS} LEFT JOIN {TOKENS} USING (dataset, id) GROUP BY ALL)"""
 
 # Each history as a numeric series: `x` at `place`, with `age` values after it.
 _SERIES = f"""(
@@ -25,10 +26,12 @@ SELECT CAST(lengths.n AS INTEGER) AS seq_len, count(*) AS n, count(*) / sum(coun
 FROM {_LENGTHS} lengths WHERE dataset = 'train' GROUP BY lengths.n"""
 
 SEQUENCE_STATS_REPORT = f"""
-SELECT count(*) AS rows_total, count(*) FILTER (n > 0) AS rows_non_empty, 1 - rows_non_empty / rows_total AS empty_ratio,
+SELECT count(*) AS rows_total, count(*) FILTER (n > 0) AS rows_non_empty,
+    1 - rows_non_empty / rows_total AS empty_ratio,
     count(*) - count(seq) AS null_rows, count(*) FILTER ({trim("seq")} = '') AS blank_rows,
     rows_total - rows_non_empty - null_rows - blank_rows AS unparsable_rows,
-    CAST(min(n) AS INTEGER) AS len_min, CAST(max(n) AS INTEGER) AS len_max, avg(n) AS len_mean, stddev_pop(n) AS len_std,
+    CAST(min(n) AS INTEGER) AS len_min, CAST(max(n) AS INTEGER) AS len_max,
+    avg(n) AS len_mean, stddev_pop(n) AS len_std,
     (SELECT CAST(count(*) AS INTEGER) FROM ({SEQ_TOP_TOKENS})) AS tokens_reported,
     (SELECT list(digits.n ORDER BY digit) FROM ({SEQ_LAST_DIGITS}) digits) AS last_digit_counts
 FROM {_LENGTHS} WHERE dataset = 'train'"""
@@ -67,8 +70,8 @@ SEQ_VOCAB_RATIOS = f"""
 WITH histories AS (SELECT dataset, id, list(token) AS history FROM {TOKENS} GROUP BY ALL)
 SELECT dataset, id, list_transform(vocabulary,
     lambda v: CAST(coalesce(len(list_filter(history, lambda t: t = v)) / len(history), 0) AS FLOAT)) AS vocab_ratios
-FROM (SELECT *, (SELECT list(token ORDER BY rank_no) FROM {TOKEN_COUNTS} WHERE rank_no <= 50) AS vocabulary FROM {_ROWS})
-    LEFT JOIN histories USING (dataset, id)"""
+FROM (SELECT *, (SELECT list(token ORDER BY rank_no) FROM {TOKEN_COUNTS} WHERE rank_no <= 50) AS vocabulary
+      FROM {_ROWS}) LEFT JOIN histories USING (dataset, id)"""
 
 SEQ_ROW_METRICS = f"""
 SELECT id, CAST(count(token) AS INTEGER) AS seq_len, CAST(coalesce(sum(token), 0) AS DOUBLE) AS token_sum,
@@ -99,7 +102,8 @@ SELECT dataset, id, CAST(count(*) AS INTEGER) AS seq_len, avg(x) AS seq_mean, st
     CAST(count(*) FILTER (x != 0) AS INTEGER) AS seq_nonzero, coalesce(avg(step), 0) AS seq_diff_mean,
     coalesce(stddev_pop(step), 0) AS seq_diff_std, coalesce(arg_max(step, place), 0) AS seq_last_diff,
     covar_pop(place, x) * count(*) / (var_pop(place) * count(*) + 1e-9) AS seq_slope, {_RECENT_WINDOWS}
-FROM (SELECT *, x - lag(x) OVER (PARTITION BY dataset, id ORDER BY place) AS step FROM {_SERIES}) GROUP BY dataset, id"""
+FROM (SELECT *, x - lag(x) OVER (PARTITION BY dataset, id ORDER BY place) AS step FROM {_SERIES})
+GROUP BY dataset, id"""
 
 SEQ_ASINH_INPUTS = f"""
 SELECT dataset, id, list(CAST(z AS FLOAT) ORDER BY place) AS seq_values, CAST(count(*) AS INTEGER) AS seq_len,

@@ -80,6 +80,6 @@ def apply_batch_function(spark: SparkSession, folder: str) -> DataFrame:
 def apply_row_feature_function(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each history by the default row function, one column per feature that it names."""
     described = user_functions.with_row_features(
-        Project(spark, folder).histories(), user_functions.revisit_features, user_functions.REVISIT_FEATURES
+        Project(spark, folder).histories(), user_functions.habit_features, user_functions.HABIT_FEATURES
     )
     return described.drop("seq")

@@ -110,10 +110,8 @@ SELECT dataset, id, COLUMNS('^feat_[a-d]'),
 FROM {BOTH}"""
 
 APPLY_ROW_FEATURE_FUNCTION = f"""
-WITH visits AS (
-    SELECT *, pos - lag(pos) OVER (PARTITION BY dataset, id, token ORDER BY pos) - 1 AS gap FROM {TOKENS}
-)
-SELECT dataset, id, CAST(count(token) AS INTEGER) AS n_actions,
-    CAST(count(*) FILTER (token != previous) AS INTEGER) AS n_switches,
-    CAST(count(*) FILTER (gap > 0) AS INTEGER) AS n_returns, CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap
-FROM {BOTH} LEFT JOIN visits USING (dataset, id) GROUP BY ALL"""
+WITH kinds AS (SELECT dataset, id, token, count(*) AS n, min(pos) AS first_pos FROM {TOKENS} GROUP BY ALL)
+SELECT dataset, id, CAST(coalesce(sum(n), 0) AS INTEGER) AS n_actions, CAST(count(token) AS INTEGER) AS n_kinds,
+    CAST(count(*) FILTER (n = 1) AS INTEGER) AS n_one_offs, arg_min(token, first_pos) AS first_action,
+    sum(n * n) / (sum(n) * sum(n)) AS concentration
+FROM {BOTH} LEFT JOIN kinds USING (dataset, id) GROUP BY ALL"""

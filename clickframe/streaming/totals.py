@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clickframe.columns import matching
-from clickframe.functions.sequences import tokens
+from clickframe.functions.sequences import token
 from clickframe.functions.sql import one_of
 from clickframe.operators.enrichment import ENRICHED_CATEGORIES
 from clickframe.operators.reshape import aggregate, local_table
-from clickframe.operators.sequence_stats import vocabulary
+from clickframe.operators.sequence_stats import all_pieces, vocabulary
 from clickframe.operators.target_encoding import fold_counts
 from clickframe.sources.outputs import OutputFolder
 from clickframe.streaming.files import FILES_PER_BATCH, Sinks, arriving_files, wait_for
@@ -60,6 +60,6 @@ def count_arriving_tokens(
 ) -> DataFrame:
     """Keep running token counts, and tell which tokens make up the current vocabulary."""
     folder = OutputFolder.claim(spark, output)
-    occurrences = arriving_files(folder, source, files_per_batch).selectExpr(f"explode({tokens('seq')}) AS token")
-    counts = _keep_totals(folder, aggregate(occurrences, ["token"], n="count(*)"), every)
+    tokens = all_pieces(arriving_files(folder, source, files_per_batch)).selectExpr(f"{token('piece')} AS token")
+    counts = _keep_totals(folder, aggregate(tokens, ["token"], n="count(token)").where("n > 0"), every)
     return counts.selectExpr("*", f"{one_of('token', vocabulary(counts))} AS in_vocabulary")

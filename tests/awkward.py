@@ -25,7 +25,7 @@ HISTORIES = [
     "5,x,5,,5",
     "x,1,2",
     "1,2.5,-3e1,.5,4.,1e400,6",
-    "\x011,2\x1f, 3,٣,1_0,0x1f,12d,1L,1 2,-,+,8",
+    "\x011,2\x1f,\u00a03,٣,1_0,0x1f,12d,1L,1 2,-,+,8",
     "9223372036854775807,9223372036854775807,9223372036854775808,1",
     "-9223372036854775808,-9223372036854775809,000000000000000000000012",
     "99,100,101,-1,4294967301",

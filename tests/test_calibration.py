@@ -44,7 +44,7 @@ def scores_and_labels(rows):
 
 def finite_predictions(folder):
     groups = grouped(folder, "test_predictions", "model_name", "id")
-    finite = {key: [row for row in rows if row["p"] is not None and math.isfinite(row["p"])] for key, rows in groups.items()}
+    finite = {key: [r for r in rows if r["p"] is not None and math.isfinite(r["p"])] for key, rows in groups.items()}
     return {key: rows for key, rows in finite.items() if rows}
 
 
@@ -67,8 +67,12 @@ def test_platt_calibration_minimises_the_balanced_loss(spark, awkward, as_if_lar
             assert fits[model] == {"slope": 1, "intercept": 0}
         else:
             assert_optimal(logit(s), y, np.where(y, 0.5 / y.sum(), 0.5 / (1 - y).sum()), **fits[model])
+
+    def mapped(p, slope, intercept):
+        return sigmoid(slope * logit(p) + intercept)
+
     expected = [
-        {"model_name": m, "id": i, "p_mean": p, **fits[m], "p_calibrated": sigmoid(np.polyval([*fits[m].values()], logit(p)))}
+        {"model_name": m, "id": i, "p_mean": p, **fits[m], "p_calibrated": mapped(p, **fits[m])}
         for (m, i), p in mean_scores(awkward).items()
     ]
     assert_same_rows(rows, expected, 1e-9)
@@ -99,7 +103,7 @@ def test_fold_calibration_minimises_each_folds_loss_and_maps_test_by_fold(spark,
 
 
 def test_the_logistic_fit_converges_on_separable_rows(spark):
-    rows = spark.range(50_000).selectExpr("0 AS g", "id % 100 = 0 AS positive").selectExpr("*", "IF(positive, 1D, 0D) AS x")
+    rows = spark.range(50_000).selectExpr("0 AS g", "id % 100 = 0 AS positive", "double(id % 100 = 0) AS x")
     (fit,) = fit_logistic(rows, ["g"], "x", balanced=False).collect()
     assert_optimal(np.array([1.0, 0.0]), np.array([1.0, 0.0]), np.array([500, 49_500]), fit.slope, fit.intercept)
 
@@ -127,7 +131,8 @@ def test_searches_without_shared_rows_fall_back(spark):
     linear = blending.linear_blend_search(nothing).collect()
     assert len(linear) == 21 and [row for row in linear if row.is_best] == [(10, 0.5, 0, None, True)]
     grid = blending.logit_blend_search(nothing).collect()
-    assert len(grid) == 41 and [row for row in grid if any(row[6:])] == [(20, 0.5, 0, None, None, None, True, True, True)]
+    assert len(grid) == 41
+    assert [row for row in grid if any(row[6:])] == [(20, 0.5, 0, None, None, None, True, True, True)]
     blend = blending.cautious_blend(nothing)
     assert (blend.n, blend.weight, blend.fell_back, blend.rho, blend.blend["ap"]) == (0, 0.0, True, None, None)
     assert calibration.best_temperature(held_out_scores(local_table(spark, [], PREDICTIONS))) == 1.0

@@ -143,7 +143,8 @@ def test_advice_followed_by_log_rules(spark, awkward):
 
 def test_a_csv_plan_with_other_headers_drops_columns_and_reports_skipped_steps(spark, tiny, tmp_path, output):
     plan = tmp_path / "plan.csv"
-    plan.write_text("﻿ Column ,ACTION,value\nfeat_d_5,drop,\nfeat_d_6,fillna_const,4\nfeat_d_6,clip,5\ngender,clip,1\n")
+    steps = "feat_d_5,drop,\nfeat_d_6,fillna_const,4\nfeat_d_6,clip,5\ngender,clip,1\n"
+    plan.write_text(f" Column ,ACTION,value\n{steps}", encoding="utf-8-sig")
     jobs.clean_by_plan(spark, *paths(tiny, "train_impressions", "test_impressions"), output, str(plan))
     train, test = pq.read_table(f"{output}/train"), pq.read_table(f"{output}/test")
     assert "feat_d_5" not in train.column_names + test.column_names and "clicked" in train.column_names

@@ -9,9 +9,10 @@ from clickframe.jobs import experiments
 
 def test_a_jobs_parameters_become_typed_options():
     line = "tune-train-submit --train a --test b --template c --output d --trials 5 --time-limit 1.5 --by-time"
-    options = cli.build_parser().parse_args(line.split())
+    options = cli.build_parser().parse_args([*line.split(), "--tree-settings", '{"max_bins": 64}'])
     assert options.job is experiments.tune_train_submit
-    assert (options.trials, options.time_limit, options.by_time, options.seed, options.cache) == (5, 1.5, True, 42, None)
+    assert (options.trials, options.time_limit, options.by_time) == (5, 1.5, True)
+    assert (options.seed, options.cache, options.tree_settings) == (42, None, {"max_bins": 64})
     assert cli.build_parser().parse_args("diagnose-columns --source a --columns x y".split()).columns == ["x", "y"]
 
 

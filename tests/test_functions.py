@@ -19,7 +19,7 @@ from clickframe.functions.sql import literal, number_array, one_of, quoted
 from tests.helpers import md5_number
 
 DECIMALS = {"7": 7.0, "-3.5": -3.5, ".5": 0.5, "1e2": 100.0, "\t+07\r\n": 7.0, "4.": 4.0}
-NOT_DECIMALS = [None, "", " ", ".", "nan", "inf", "0x1f", "12d", "1,250", "1e400", "1 2", "\x011", " 1", "٣", "1_0"]
+NOT_DECIMALS = [None, "", " ", ".", "nan", "inf", "0x1f", "12d", "1,250", "1e400", "1 2", "\x011", "\xa01", "٣", "1_0"]
 
 PIECES = st.one_of(st.integers(-2, 4).map(str), st.sampled_from(["", " 3", "+02", "x", "1.5", "9" * 20]))
 HISTORIES = st.lists(st.none() | st.lists(PIECES, max_size=30).map(",".join), max_size=6)

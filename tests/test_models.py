@@ -86,7 +86,8 @@ def test_sequence_inputs_depend_on_order_but_not_on_the_distant_past(spark, exam
     recent = [str(i % 37) for i in range(window)]
     histories = [recent, recent[::-1], ["99"] * 5 + recent, ["x"]]
     rows = [(i, ",".join(history), "07", float("nan")) for i, history in enumerate(histories)] + [(4, None, None, None)]
-    found = [row.features for row in examples(local_table(spark, rows, "id long, seq string, hour string, x double")).collect()]
+    table = local_table(spark, rows, "id long, seq string, hour string, x double")
+    found = [row.features for row in examples(table).collect()]
     assert found[0] != found[1] and found[0] == found[2]
     assert np.isfinite(found).all()
 
@@ -111,7 +112,8 @@ def test_the_search_prunes_weak_trials_and_survives_failed_ones(spark, dealt):
     rows = tuning.trial_table(spark, trials, tuning.search(dealt, trials)).collect()
     assert len({row[1:7] for row in rows}) == 40
     assert all(low <= row[name] <= high for row in rows for name, (low, high, _) in tuning.SEARCH_SPACE.items())
-    assert {(row.state, len(row.fold_scores)) for row in rows} == {("failed", 0), ("pruned", 1), ("pruned", 2), ("complete", 3)}
+    outcomes = {(row.state, len(row.fold_scores)) for row in rows}
+    assert outcomes == {("failed", 0), ("pruned", 1), ("pruned", 2), ("complete", 3)}
     best = max((row for row in rows if row.max_depth < 12), key=lambda row: row.learning_rate)
     assert [row for row in rows if row.is_best] == [best] and best.state == "complete"
 
@@ -119,4 +121,4 @@ def test_the_search_prunes_weak_trials_and_survives_failed_ones(spark, dealt):
 def test_a_search_that_is_out_of_time_still_completes_one_trial(dealt):
     trials = [tuning.Trial(number, Candidate()) for number in (1, 2, 3)]
     assert tuning.search(dealt, trials, time_limit=0) is trials[0]
-    assert [(trial.state, len(trial.fold_scores)) for trial in trials] == [("complete", 3), ("pruned", 0), ("pruned", 0)]
+    assert [(t.state, len(t.fold_scores)) for t in trials] == [("complete", 3), ("pruned", 0), ("pruned", 0)]

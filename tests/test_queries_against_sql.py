@@ -15,7 +15,16 @@ from clickframe.queries import (
 from clickframe.queries.catalog import QUERIES
 from tests.helpers import assert_matches_sql
 
-MODULES = (tables_sql, profiles_sql, cleaning_sql, encodings_sql, sequences_sql, samples_sql, evaluation_sql, streams_sql)
+MODULES = (
+    tables_sql,
+    profiles_sql,
+    cleaning_sql,
+    encodings_sql,
+    sequences_sql,
+    samples_sql,
+    evaluation_sql,
+    streams_sql,
+)
 SQL = {name: getattr(module, name.upper()) for module in MODULES for name in QUERIES if hasattr(module, name.upper())}
 
 

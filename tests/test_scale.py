@@ -86,13 +86,16 @@ def test_a_table_that_should_be_small_is_refused_when_it_is_not(spark):
 @pytest.mark.parametrize("operator", [with_token_features, with_value_stats, with_padded_tokens])
 def test_histories_are_shuffled_only_where_files_leave_cores_idle(spark, operator):
     def plan(splits):
-        return plan_of(operator(over_all_cores(spark.range(99, numPartitions=splits).selectExpr("id", "string(id) AS seq"))))
+        histories = spark.range(99, numPartitions=splits).selectExpr("id", "string(id) AS seq")
+        return plan_of(operator(over_all_cores(histories)))
 
     assert "Exchange" not in plan(spark.sparkContext.defaultParallelism)
     assert ("Exchange" in plan(1)) == (spark.sparkContext.defaultParallelism > 1)
 
 
-@pytest.mark.parametrize("name", ["hash_encode_categories", "safe_numeric_matrix", "kfold_splits", "balanced_sample_capped"])
+@pytest.mark.parametrize(
+    "name", ["hash_encode_categories", "safe_numeric_matrix", "kfold_splits", "balanced_sample_capped"]
+)
 def test_row_wise_queries_and_draws_shuffle_no_rows(spark, tiny, name):
     assert "Exchange" not in plan_of(QUERIES[name](spark, str(tiny)))
 

@@ -19,7 +19,7 @@ HEADER = ",".join(EXPORT_FIELDS)
 
 def test_the_reader_follows_the_extension(spark, tmp_path):
     pq.write_table(pa.table({"x": [1]}), tmp_path / "a.pq")
-    (tmp_path / "a.txt").write_text('﻿x,y\n1,"a ""b"", c"\n')
+    (tmp_path / "a.txt").write_text('\ufeffx,y\n1,"a ""b"", c"\n')
     (tmp_path / "a.xlsx").write_text("x\n1\n")
     assert read_table(spark, str(tmp_path / "a.pq")).collect() == [(1,)]
     assert read_table(spark, str(tmp_path / "a.txt")).first().asDict() == {"x": 1, "y": 'a "b", c'}
@@ -52,7 +52,8 @@ def test_a_folder_with_other_files_is_never_written_to(spark, tmp_path):
     (tmp_path / "train").mkdir()
     with pytest.raises(FileExistsError):
         OutputFolder.claim(spark, str(tmp_path))
-    assert OutputFolder.claim(spark, str(tmp_path / "train")).root == OutputFolder.claim(spark, f"{tmp_path}/train/").root
+    OutputFolder.claim(spark, f"{tmp_path}/train").write_json("own.json", {})
+    assert OutputFolder.claim(spark, f"{tmp_path}/train/").has("own.json")
 
 
 def test_a_stage_is_rebuilt_only_if_it_is_incomplete_or_its_input_changed(spark, tmp_path, output):
@@ -140,7 +141,8 @@ def test_the_sequence_reports_agree_with_their_summary(spark, awkward, output):
 def test_value_counts_are_written_untrimmed(spark, tmp_path, output):
     pq.write_table(pa.table({"city": [" São, 1", " São, 1", 'a"b']}), tmp_path / "cities.parquet")
     profiling.count_values(spark, str(tmp_path / "cities.parquet"), output)
-    assert [(row["text_value"], row["n"]) for row in csv_rows(f"{output}/value_counts")] == [(" São, 1", "2"), ('a"b', "1")]
+    counts = [(row["text_value"], row["n"]) for row in csv_rows(f"{output}/value_counts")]
+    assert counts == [(" São, 1", "2"), ('a"b', "1")]
 
 
 def test_named_columns_of_a_csv_file_are_diagnosed(spark, tmp_path):

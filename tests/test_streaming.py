@@ -40,7 +40,8 @@ def test_running_counts_count_no_file_twice(spark, awkward, tmp_path, output, jo
     def count(inbox):
         return job(spark, inbox, output, files_per_batch=1)
 
-    assert_matches_sql(run_with_a_stop(count, awkward / "train_impressions.parquet", tmp_path / "in", output), sql, awkward)
+    counts = run_with_a_stop(count, awkward / "train_impressions.parquet", tmp_path / "in", output)
+    assert_matches_sql(counts, sql, awkward)
 
 
 def test_routing_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, output):
