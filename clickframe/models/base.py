@@ -20,6 +20,9 @@ ROW_COLUMNS = ("id", "label", "fold", "is_held_out")
 # Trees need a number for missing values. One below all others lets a single split isolate them.
 _BELOW_ALL = -1e30
 
+# A fit is hundreds of short jobs. Starting a task for fewer rows than this costs more than it saves.
+_MIN_ROWS_PER_TASK = 15_000
+
 # The array columns of an example, and the vector columns that Spark ML reads in their place.
 _VECTORS = {"features": "_numbers", "categories": "_categories"}
 
@@ -41,7 +44,9 @@ def as_examples(rows: DataFrame, **arrays: str) -> DataFrame:
 
 def example_table(rows: DataFrame) -> DataFrame:
     """Checkpoint examples in evenly sized partitions and a fixed order, ready for many passes."""
-    return materialize(rows.hint("rebalance", "id").sortWithinPartitions("id"))
+    examples = materialize(rows.hint("rebalance", "id").sortWithinPartitions("id"))
+    worthwhile_tasks = max(1, examples.count() // _MIN_ROWS_PER_TASK)
+    return examples.coalesce(worthwhile_tasks) if worthwhile_tasks < examples.rdd.getNumPartitions() else examples
 
 
 def with_vectors(examples: DataFrame) -> DataFrame:

@@ -3,30 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from clickframe.columns import kind_of
 from clickframe.functions.sql import array_of, quoted
+from clickframe.operators.number_batches import Batches
 from clickframe.operators.reshape import aggregate, feature_name
 
 UNCOUNTED = ("id", "event_time", "seq")
 
-# A sketch that tracks this many items per unit of 1 / error keeps counts within half that error.
-_TRACKED_PER_INVERSE_ERROR = 5.25
+_BATCHES_PER_STRETCH = 32
 
+# Counts the given cells, all of one SQL type, into `feature_no`, `value` and `n`.
+Counting = Callable[[list[str], str], DataFrame]
 
-def _top_values(table: DataFrame, k: int, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rank what `count` makes of the melted cells: `feature_no`, `value` and `n`."""
+
+def _top_values(table: DataFrame, k: int, count: Counting) -> DataFrame:
     kinds = {field.name: kind_of(field.dataType) for field in table.schema if field.name not in UNCOUNTED}
     numbers = [name for name, kind in kinds.items() if kind == "numeric"]
     texts = [name for name, kind in kinds.items() if kind != "numeric"]
 
     def counted(columns: list[str], cell: str, cell_type: str, name: str) -> DataFrame:
-        cells = array_of((cell.format(quoted(column)) for column in columns), cell_type)
-        counts = count(table.selectExpr(f"posexplode({cells}) AS (feature_no, value)"))
-        return counts.selectExpr(f"{feature_name(columns)} AS feature", f"value AS {name}", "n")
+        partial = count([cell.format(quoted(column)) for column in columns], cell_type)
+        totals = aggregate(partial, ["feature_no", "value"], n="sum(n)")
+        return totals.selectExpr(f"{feature_name(columns)} AS feature", f"value AS {name}", "n")
 
+    # Adding zero turns -0.0 into 0.0.
     counts = counted(texts, "string({})", "STRING", "text_value").unionByName(
         counted(numbers, "nanvl(double({}), NULL) + 0D", "DOUBLE", "num_value"), allowMissingColumns=True
     )
@@ -37,15 +43,30 @@ def _top_values(table: DataFrame, k: int, count: Callable[[DataFrame], DataFrame
 
 def top_values(table: DataFrame, k: int = 20) -> DataFrame:
     """Each column's `k` most frequent values with exact counts. Null is a value, and NaN is null."""
-    return _top_values(table, k, lambda cells: aggregate(cells, ["feature_no", "value"], n="count(*)"))
 
+    def count(cells: list[str], cell_type: str) -> DataFrame:
+        return table.selectExpr(f"posexplode({array_of(cells, cell_type)}) AS (feature_no, value)", "1 AS n")
 
-def approx_top_values(table: DataFrame, k: int = 20, error: float = 1 / 20_000) -> DataFrame:
-    """`top_values` in bounded memory, each count within `error` times the number of rows."""
-    tracked = max(k, round(_TRACKED_PER_INVERSE_ERROR / error))
+    return _top_values(table, k, count)
 
-    def count(cells: DataFrame) -> DataFrame:
-        sketches = aggregate(cells, ["feature_no"], top=f"approx_top_k(value, {k}, {tracked})")
-        return sketches.selectExpr("feature_no", "inline(top) AS (value, n)")
+
+def approx_top_values(table: DataFrame, k: int = 20, error: float = 1 / 20_000) -> DataFrame:
+    """`top_values` without shuffling rare values. A count falls short by at most `error` of all rows.
+
+    Each task counts its rows stretch by stretch, and passes on only the values that fill more than
+    the share `error` of a stretch.
+    """
+
+    def frequent_values(batches: Batches) -> Batches:
+        for stretch in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_STRETCH)):
+            for feature_no, column in enumerate(stretch.columns):
+                counts = column.value_counts()
+                values, n = counts.filter(pc.greater(counts.field("counts"), error * len(stretch))).flatten()
+                feature_nos = pa.repeat(pa.scalar(feature_no, pa.int32()), len(n))
+                yield pa.record_batch([feature_nos, values, n], ["feature_no", "value", "n"])
+
+    def count(cells: list[str], cell_type: str) -> DataFrame:
+        of_type = table.selectExpr(*[f"{cell} AS _{i}" for i, cell in enumerate(cells)])
+        return of_type.mapInArrow(frequent_values, f"feature_no int, value {cell_type}, n long")
 
     return _top_values(table, k, count)

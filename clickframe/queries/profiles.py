@@ -46,5 +46,5 @@ def value_counts_top20(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_value_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each column's most frequent values from a sketch of bounded size."""
+    """Each column's most frequent values within a small count error, leaving rare values unshuffled."""
     return value_counts.approx_top_values(Project(spark, folder).table(TRAIN))

@@ -11,12 +11,12 @@ from pyspark.sql import SparkSession
 
 from clickframe.session import build_session
 from tests.awkward import write_awkward_project
-from tests.helpers import settings
+from tests.helpers import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -38,17 +38,7 @@ def awkward(tiny: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many slices, many batches, nothing broadcast."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.clickframe.broadcastBytes": "2000",
-        },
-    ):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

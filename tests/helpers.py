@@ -18,6 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 Rows = list[dict]
 
+# These make small tables take the paths of large ones: many slices, many batches, few broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.clickframe.broadcastBytes": "2000",
+}
+
 
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
@@ -105,8 +114,8 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float | Mapping[st
             assert close(got[name], wanted[name], allowed), f"{name} at {where}: {got[name]} != {wanted[name]}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+def assert_matches_sql(actual: pa.Table, sql: str, folder: Path) -> None:
+    expected = run_sql(sql, folder)
     assert [(field.name, field.type.id) for field in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
     tolerances = {field.name: 1e-9 if field.type == pa.float64() else 1e-6 for field in actual.schema}
     assert_same_rows(actual.to_pylist(), expected.to_pylist(), tolerances)

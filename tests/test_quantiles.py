@@ -13,8 +13,9 @@ from clickframe.operators.gaussianize import Z_LIMIT, Gaussianizer
 from clickframe.operators.profile import approx_column_profile, target_correlation
 from clickframe.operators.quantiles import even_steps, exact_quantiles, out_of_fold_quantiles, repeatable_quantiles
 from clickframe.operators.reshape import local_table
-from clickframe.operators.value_counts import approx_top_values
-from tests.helpers import rows_of
+from clickframe.operators.value_counts import approx_top_values, top_values
+from clickframe.queries import profiles
+from tests.helpers import paths, rows_of
 
 N = 20_000
 _RANDOM = np.random.default_rng(5)
@@ -90,7 +91,7 @@ def test_approx_bin_edges_stay_within_their_bound(table):
         assert max(rank_error(values, edge, q) for edge, q in zip(edges, even_steps(32))) <= 0.01, name
 
 
-def test_approx_value_counts_stay_within_their_bound_when_values_overflow_the_sketch(spark):
+def test_approx_value_counts_stay_within_their_bound_for_a_long_tail(spark):
     values = [int(x) if x > 1 else None for x in np.random.default_rng(1).zipf(1.15, 60_000)]
     counts, error = Counter(values), len(values) / 200
     assert len(counts) > 10_000
@@ -101,6 +102,11 @@ def test_approx_value_counts_stay_within_their_bound_when_values_overflow_the_sk
     assert max(unlisted) <= min(counts[row.num_value] for row in listed) + 2 * error
 
 
+def test_approx_value_counts_are_exact_where_the_allowed_error_is_below_one_row(spark, awkward):
+    exact = top_values(spark.read.parquet(*paths(awkward, "train_impressions")))
+    assert set(profiles.approx_value_counts(spark, str(awkward)).collect()) == set(exact.collect())
+
+
 def test_gaussianized_values_follow_their_rank(spark, table):
     probes = {name: np.concatenate([values, values + 0.25]) for name, values in COLUMNS.items()}
     scores = Gaussianizer.fit(table, list(COLUMNS)).transform(spark.createDataFrame(pa.table(probes))).toArrow()

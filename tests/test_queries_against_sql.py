@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from clickframe.queries import (
@@ -13,7 +15,7 @@ from clickframe.queries import (
     tables_sql,
 )
 from clickframe.queries.catalog import QUERIES
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings
 
 MODULES = (
     tables_sql,
@@ -28,11 +30,21 @@ MODULES = (
 SQL = {name: getattr(module, name.upper()) for module in MODULES for name in QUERIES if hasattr(module, name.upper())}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_awkward_tables_on_the_paths_for_large_data(spark, awkward, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, str(awkward)), SQL[name], awkward)
+@pytest.fixture(scope="module", params=[("awkward", AS_IF_LARGE), ("small", {})], ids=["awkward", "sample"])
+def results(request, spark):
+    """A folder of tables, and the results of the selected queries on it, computed side by side."""
+    tables, changes = request.param
+    folder = request.getfixturevalue(tables)
+    selected = {item.callspec.params["name"]: None for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        return QUERIES[name](spark, str(folder)).toArrow()
+
+    with settings(spark, changes), ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_sample_tables(spark, small, name):
-    assert_matches_sql(QUERIES[name](spark, str(small)), SQL[name], small)
+def test_query_equals_its_sql(results, name):
+    folder, running = results
+    assert_matches_sql(running[name].result(), SQL[name], folder)

@@ -41,7 +41,7 @@ def test_running_counts_count_no_file_twice(spark, awkward, tmp_path, output, jo
         return job(spark, inbox, output, files_per_batch=1)
 
     counts = run_with_a_stop(count, awkward / "train_impressions.parquet", tmp_path / "in", output)
-    assert_matches_sql(counts, sql, awkward)
+    assert_matches_sql(counts.toArrow(), sql, awkward)
 
 
 def test_routing_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, output):
@@ -51,7 +51,7 @@ def test_routing_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, output
     routed = run_with_a_stop(route, awkward / "train_impressions.parquet", tmp_path / "in", output)
     assert routed.columns[1:] == spark.read.parquet(*paths(awkward, "train_impressions")).columns
     sides = routed.selectExpr("id", "side", f"{HASH_BUCKET} AS bucket_no", f"{LABEL} AS label")
-    assert_matches_sql(sides, streams_sql.STREAM_HASH_SPLIT, awkward)
+    assert_matches_sql(sides.toArrow(), streams_sql.STREAM_HASH_SPLIT, awkward)
 
 
 def test_cleaning_keeps_the_plan_and_codes_of_its_first_run(spark, awkward, tmp_path, output):
@@ -62,4 +62,4 @@ def test_cleaning_keeps_the_plan_and_codes_of_its_first_run(spark, awkward, tmp_
         return rows.clean_arrivals(spark, inbox, *next(arguments))
 
     cleaned = run_with_a_stop(clean, Path(test), tmp_path / "in", output)
-    assert_matches_sql(cleaned.drop("event_time", "seq"), streams_sql.STREAM_CLEAN_BY_TYPED_PLAN, awkward)
+    assert_matches_sql(cleaned.drop("event_time", "seq").toArrow(), streams_sql.STREAM_CLEAN_BY_TYPED_PLAN, awkward)
