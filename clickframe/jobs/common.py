@@ -67,8 +67,8 @@ def measures_by_fold(result: DataFrame, p: str = "p") -> dict:
 
 def write_submission(folder: OutputFolder, filled: DataFrame) -> DataFrame:
     """Write `id` and `clicked` of a filled template as CSV, in the template's order."""
-    filled = materialize(filled)
-    folder.write_csv("submission", filled.orderBy("line_no").select("id", "clicked"))
+    filled, header = materialize(filled), filled.schema["id"].metadata.get("header", "id")
+    folder.write_csv("submission", filled.orderBy("line_no").selectExpr(f"id AS {header}", "clicked"))
     return filled
 
 

@@ -56,7 +56,7 @@ def _report_tokens(folder: OutputFolder, histories: DataFrame) -> list[str]:
         folder.spark,
         top.count,
         digits.collect,
-        lambda: folder.write_csv("top_tokens", top),
+        lambda: folder.write_csv("top_tokens", top.orderBy("rank_no")),
         lambda: folder.write_csv("last_digits", digits),
     )
     digit_counts = number_array((row.n for row in sorted(digit_rows)), "BIGINT")

@@ -7,6 +7,7 @@ and only the pairs of values that straddle two slices are left to compare.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,29 @@ _WALK_SCHEMA = """slice_no long, feature_no long, n long, opening double, closin
     rises long, falls long, chunk_sums array<double>"""
 
 
+@dataclass
+class _Walk:
+    """What one column's values in one slice have shown so far."""
+
+    slice_no: int
+    feature_no: int
+    n: int = 0
+    opening: float = np.nan
+    closing: float = np.nan
+    rises: int = 0
+    falls: int = 0
+    chunk_sums: np.ndarray = field(default_factory=lambda: np.zeros(CHUNKS))
+
+    def extend(self, values: np.ndarray, values_before_slice: int, chunk_size: int) -> None:
+        chunks = (values_before_slice + self.n + np.arange(len(values))) // chunk_size
+        self.chunk_sums += np.bincount(chunks, values, CHUNKS)[:CHUNKS]
+        previous = np.append(self.closing, values[:-1])
+        self.rises += np.count_nonzero(values >= previous)
+        self.falls += np.count_nonzero(values <= previous)
+        self.opening, self.closing = self.opening if self.n else values[0], values[-1]
+        self.n += len(values)
+
+
 def _walk_slices(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per slice and column with values there."""
     by_id = number_table(table, columns, "id").repartitionByRange("id").sortWithinPartitions("id").drop("id")
@@ -35,30 +59,18 @@ def _walk_slices(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts[slice_nos, feature_nos] = ns
     before, chunk_sizes = counts.cumsum(axis=0) - counts, np.maximum(counts.sum(axis=0) // CHUNKS, 1)
 
-    def walk(batches: Batches) -> Batches:
-        walks: dict[int, dict] = {}
+    def walk_slice(batches: Batches) -> Batches:
+        walks: list[_Walk] = []
         for batch in batches:
             *numbers, slices = batch.columns
-            for feature_no, values in enumerate(map(finite_doubles, numbers)):
-                if not len(values):
-                    continue
-                state = walks.setdefault(feature_no, _new_walk(slices[0].as_py(), feature_no, values[0]))
-                places = before[state["slice_no"], feature_no] + state["n"] + np.arange(len(values))
-                previous = np.append(state["closing"], values[:-1])
-                state["n"] += len(values)
-                state["closing"] = values[-1]
-                state["rises"] += np.count_nonzero(values >= previous)
-                state["falls"] += np.count_nonzero(values <= previous)
-                state["chunk_sums"] += np.bincount(places // chunk_sizes[feature_no], values, CHUNKS)[:CHUNKS]
-        if walks:
-            yield pa.RecordBatch.from_pylist(list(walks.values()))
-
-    return rows.mapInArrow(walk, _WALK_SCHEMA)
-
-
-def _new_walk(slice_no: int, feature_no: int, opening: float) -> dict:
-    identity = {"slice_no": slice_no, "feature_no": feature_no}
-    return identity | dict(n=0, opening=opening, closing=np.nan, rises=0, falls=0, chunk_sums=np.zeros(CHUNKS))
+            walks = walks or [_Walk(slices[0].as_py(), feature_no) for feature_no in range(len(numbers))]
+            for walk, values in zip(walks, map(finite_doubles, numbers)):
+                if len(values):
+                    walk.extend(values, before[walk.slice_no, walk.feature_no], chunk_sizes[walk.feature_no])
+        if results := [vars(walk) for walk in walks if walk.n]:
+            yield pa.RecordBatch.from_pylist(results)
+
+    return rows.mapInArrow(walk_slice, _WALK_SCHEMA)
 
 
 def drift_figures(table: DataFrame, columns: Sequence[str]) -> DataFrame:

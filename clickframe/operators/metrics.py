@@ -29,7 +29,7 @@ def mark_best(grid: DataFrame, keys: Sequence[str], **costs: str) -> DataFrame:
 
     A group is one search grid, of a size that the caller fixed.
     """
-    group = f"(PARTITION BY {', '.join(keys)})" if keys else "()"
+    group = f"(PARTITION BY {', '.join(keys)})"
     ties = [f"{cost} <= min({cost}) OVER {group} + {TIE_TOLERANCE} AS _tied_{name}" for name, cost in costs.items()]
     firsts = [f"grid_no <=> min(IF(_tied_{name}, grid_no, NULL)) OVER {group} AS {name}" for name in costs]
     return grid.selectExpr("*", *ties).selectExpr(*grid.columns, *firsts)

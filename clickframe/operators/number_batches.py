@@ -18,6 +18,13 @@ from clickframe.operators.reshape import aggregate, raw_numbers
 Batches = Iterator[pa.RecordBatch]
 
 
+def map_named_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+    """`mapInArrow` for any column names; Spark's own takes a dot in a name for a nested field."""
+    names = rows.columns
+    plain = rows.toDF(*[f"_{i}" for i in range(len(names))])
+    return plain.mapInArrow(lambda batches: function(batch.rename_columns(names) for batch in batches), schema)
+
+
 def doubles(column: pa.Array) -> np.ndarray:
     """A numeric column as doubles, with null as NaN."""
     return column.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
@@ -85,4 +92,4 @@ def replace_numbers(
             pairs = zip(batch.schema.names, batch.columns)
             yield pa.record_batch([convert(c, doubles(old), batch) if c in chosen else old for c, old in pairs], names)
 
-    return rows.mapInArrow(replace, schema)
+    return map_named_batches(rows, replace, schema)

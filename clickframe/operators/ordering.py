@@ -15,9 +15,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickframe.functions.sql import number_array, quoted
-from clickframe.operators.reshape import aggregate, with_columns
+from clickframe.operators.reshape import aggregate, local_table, with_columns
 from clickframe.runtime import materialize
 
 SLICE = "_slice"
@@ -47,8 +48,8 @@ def numbered(table: DataFrame, order: Order, name: str, first: int = 1) -> Numbe
 
 def top_rows(table: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows, numbered from 1 in `rank_no`. Each task passes on only its own best `k`."""
-    best = table.orderBy(*order).limit(k)
-    return best.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    best = [(*row, rank_no) for rank_no, row in enumerate(table.orderBy(*order).take(k), start=1)]
+    return local_table(table.sparkSession, best, StructType(list(table.schema)).add("rank_no", "integer"))
 
 
 def _across_slices(

@@ -67,45 +67,58 @@ def _cell_starts(table: DataFrame, columns: Sequence[str]) -> list[np.ndarray]:
 
 
 def _select(table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], folds: int) -> list[Quantiles]:
-    fold, views = ("fold", folds) if folds else ("0", 1)
-    results: list[Quantiles] = [{} for _ in range(views)]
+    """The quantiles of each view of the table: all rows outside one fold, or without folds all rows."""
+    results: list[Quantiles] = [{} for _ in range(folds or 1)]
     if not columns:
         return results
-    starts = _cell_starts(table, columns)
-    feature_nos, cells, parts, ns = cell_counts(table, columns, starts, fold, views).where("cell > 0").toArrow().columns
-    counts = np.zeros((views, len(columns), max(map(len, starts)) + 1), np.int64)
-    counts[parts.to_numpy(), feature_nos.to_numpy(), cells.to_numpy()] = ns.to_numpy()
-    so_far = (counts.sum(axis=0) - counts if folds else counts).cumsum(axis=2)
-
-    # For every view and column with values: the ranks on either side of each position, and their cells.
-    view, feature_no = so_far[:, :, -1].nonzero()
-    if not len(view):
+    fold, starts = "fold" if folds else "0", _cell_starts(table, columns)
+    per_fold = _histograms(table, columns, starts, fold, len(results))
+    counts = per_fold.sum(axis=0) - per_fold if folds else per_fold
+    views, feature_nos = counts.any(axis=2).nonzero()
+    if not len(views):
         return results
-    so_far = so_far[view, feature_no]
+
+    # From here on, arrays have one row for each view and column that has values.
+    so_far = counts[views, feature_nos].cumsum(axis=1)
     positions = np.outer(so_far[:, -1] - 1, probabilities)
     ranks = np.hstack([np.floor(positions), np.ceil(positions)]).astype(np.int64)
-    cell = np.array([totals.searchsorted(wanted, side="right") for totals, wanted in zip(so_far, ranks)])
-    targets = {
-        "target_no": np.arange(ranks.size),
-        "view": view.repeat(ranks.shape[1]),
-        "feature_no": feature_no.repeat(ranks.shape[1]),
-        "cell": cell.ravel(),
-        "rank": (ranks - np.take_along_axis(so_far, cell - 1, axis=1)).ravel(),
-    }
     numbers = number_table(table, columns, f"bigint({fold}) AS fold")
-    low, high = np.hsplit(_values_at(numbers, starts, targets, folds).reshape(ranks.shape), 2)
-    weights = positions % 1
-    for v, f, quantiles in zip(view, feature_no, np.clip(low * (1 - weights) + high * weights, low, high)):
-        results[v][columns[f]] = quantiles.tolist()
+    values = _values_at(numbers, starts, _targets(views, feature_nos, so_far, ranks), folds)
+    (low, high), weights = np.hsplit(values.reshape(ranks.shape), 2), positions % 1
+    interpolated = np.clip(low * (1 - weights) + high * weights, low, high)
+    for view, feature_no, quantiles in zip(views, feature_nos, interpolated):
+        results[view][columns[feature_no]] = quantiles.tolist()
     return results
 
 
-def _values_at(
-    numbers: DataFrame, starts: Sequence[np.ndarray], targets: dict[str, np.ndarray], folds: int
+def _histograms(
+    table: DataFrame, columns: Sequence[str], starts: Sequence[np.ndarray], fold: str, folds: int
 ) -> np.ndarray:
+    """The number of finite values by fold, column and cell. Its size doesn't grow with the table."""
+    feature_nos, cells, parts, ns = cell_counts(table, columns, starts, fold, folds).where("cell > 0").toArrow().columns
+    counts = np.zeros((folds, len(columns), max(map(len, starts)) + 1), np.int64)
+    counts[parts.to_numpy(), feature_nos.to_numpy(), cells.to_numpy()] = ns.to_numpy()
+    return counts
+
+
+def _targets(views: np.ndarray, feature_nos: np.ndarray, so_far: np.ndarray, ranks: np.ndarray) -> pa.Table:
+    """Each rank within a column, restated as a `cell` and a `rank` within that cell."""
+    cells = np.array([totals.searchsorted(wanted, side="right") for totals, wanted in zip(so_far, ranks)])
+    return pa.table(
+        {
+            "target_no": np.arange(ranks.size),
+            "view": views.repeat(ranks.shape[1]),
+            "feature_no": feature_nos.repeat(ranks.shape[1]),
+            "cell": cells.ravel(),
+            "rank": (ranks - np.take_along_axis(so_far, cells - 1, axis=1)).ravel(),
+        }
+    )
+
+
+def _values_at(numbers: DataFrame, starts: Sequence[np.ndarray], targets: pa.Table, folds: int) -> np.ndarray:
     """The value at each target's `rank` within its `cell`, among the rows of its `view`."""
     is_wanted = np.zeros((len(starts), max(map(len, starts)) + 1), bool)
-    is_wanted[targets["feature_no"], targets["cell"]] = True
+    is_wanted[targets["feature_no"].to_numpy(), targets["cell"].to_numpy()] = True
 
     def keep_wanted_cells(batches: Batches) -> Batches:
         for batch in batches:
@@ -129,7 +142,7 @@ def _values_at(
         f"{array_of(so_far.format(v) for v in range(len(in_view)))} AS so_far",
     )
     found = (
-        running.join(F.broadcast(numbers.sparkSession.createDataFrame(pa.table(targets))), ["feature_no", "cell"])
+        running.join(F.broadcast(numbers.sparkSession.createDataFrame(targets)), ["feature_no", "cell"])
         .where("rank < so_far[view] AND rank >= so_far[view] - n[view]")
         .select("target_no", "value")
     )

@@ -36,7 +36,8 @@ def token_counts(table: DataFrame) -> DataFrame:
 def top_tokens(counts: DataFrame, k: int = REPORTED_TOKENS) -> DataFrame:
     """The `k` most frequent of the counted tokens, with their share `freq` among these `k`."""
     ranked = top_rows(counts, [F.desc("n"), "token"], k)
-    return ranked.selectExpr("rank_no", "token", "n", "n / sum(n) OVER () AS freq")
+    total = sum(row.n for row in ranked.collect())
+    return ranked.selectExpr("rank_no", "token", "n", f"n / {max(1, total)} AS freq")
 
 
 def vocabulary(counts: DataFrame, size: int = VOCABULARY_SIZE) -> list[int]:

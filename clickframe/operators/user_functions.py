@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from clickframe.functions.numbers import parse_integer
 from clickframe.functions.sql import quoted
+from clickframe.operators.number_batches import Batches, map_named_batches
 
 HABIT_FEATURES = "n_actions int, n_kinds int, n_one_offs int, first_action bigint, concentration double"
 
@@ -31,11 +32,11 @@ def map_batches(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schem
     schema = _struct_type(schema)
     layout = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             yield from function(pa.table(batch)).select(layout.names).cast(layout).to_batches()
 
-    return rows.mapInArrow(run, schema)
+    return map_named_batches(rows, run, schema)
 
 
 def on_pandas(function: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[pa.Table], pa.Table]:

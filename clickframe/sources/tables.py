@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickframe.columns import feature_kinds, require_columns
+from clickframe.columns import feature_kinds, first_present, require_columns
 from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import numbered
 from clickframe.operators.reshape import aggregate
@@ -99,8 +99,13 @@ def read_train_test(spark: SparkSession, train: str, test: str) -> tuple[DataFra
 
 
 def read_template(spark: SparkSession, path: str) -> DataFrame:
-    """The `line_no` and `id` of each line that a submission must have."""
-    template = read_table(spark, path).withColumnRenamed("ID", "id")
+    """The `line_no` and `id` of each line that a submission must have.
+
+    Without ids, lines are numbered like impressions without them. The id column's metadata keeps
+    the `header` as the template spells it.
+    """
+    template = read_table(spark, path)
+    header = first_present(template, ("id", "ID"))
     if "line_no" not in template.columns:
         template = with_file_order(template, "line_no")
-    return template.selectExpr("line_no", "id" if "id" in template.columns else "line_no - 1 AS id")
+    return template.select("line_no", F.expr(header or "line_no - 1").alias("id", metadata={"header": header or "id"}))

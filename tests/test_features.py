@@ -100,6 +100,15 @@ def test_model_ready_tables_are_coded_and_gaussianized(spark, awkward, enriched)
     assert by_length == sorted(by_length) and abs(by_length[len(rows) // 2]) < 0.1
 
 
+def test_model_ready_tables_from_files_without_ids_and_with_odd_column_names(spark, tmp_path, output):
+    train, test = tmp_path / "train.csv", tmp_path / "test.csv"
+    train.write_text('gender,hour,the city.name,rate a.1,seq,clicked\n1,6,x,0.5,"1,2",1\n2,18,y,1.5,3,0\n')
+    test.write_text("ID,gender,hour,the city.name,rate a.1,seq\nTEST_0,1,6,z,9,7\n")
+    ready = features.prepare_model_ready_tables(spark, str(train), str(test), output)
+    found = [(row["id"], row["sin_hour"], row["the city.name"], row["rate a.1"] > 0) for row in rows_of(ready)]
+    assert sorted(found) == [("0", 1.0, 0, False), ("1", -1.0, 0, True), ("TEST_0", 1.0, -1, True)]
+
+
 def test_a_row_is_never_encoded_by_the_labels_of_its_own_fold(spark):
     # Ids that are equal modulo 5 share a fold, so 'one_fold' occurs in no other.
     rows = [(5 * i, "one_fold", 1) for i in range(20)] + [(1000 + i, "rare", 0) for i in range(19)]

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clickframe.jobs import experiments, ingestion, profiling
+from clickframe.jobs import experiments, ingestion, profiling, submitting
 from clickframe.jobs.common import reuse_or_build
 from clickframe.sources.csv_export import EXPORT_FIELDS
 from clickframe.sources.outputs import OutputFolder
@@ -48,6 +48,13 @@ def test_textual_test_ids_and_a_csv_template(spark, tmp_path):
     assert sorted(read_template(spark, str(tmp_path / "test.csv")).collect()) == [(1, "TEST_1"), (2, "TEST_0")]
 
 
+def test_a_submission_keeps_the_header_of_its_template(spark, tmp_path, output):
+    (tmp_path / "template.csv").write_text("ID,clicked\nTEST_1,0\nTEST_0,0\n")
+    (tmp_path / "scores.csv").write_text("id,model_name,fold,p\nTEST_0,m,0,0.25\n")
+    submitting.submit_mean_blend(spark, str(tmp_path / "scores.csv"), str(tmp_path / "template.csv"), output)
+    assert csv_rows(f"{output}/submission") == [{"ID": "TEST_1", "clicked": ""}, {"ID": "TEST_0", "clicked": "0.25"}]
+
+
 def test_a_folder_with_other_files_is_never_written_to(spark, tmp_path):
     (tmp_path / "train").mkdir()
     with pytest.raises(FileExistsError):
