@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 
 from clickframe.functions.numbers import bounded_float
 from clickframe.functions.sql import array_of, quoted
-from clickframe.operators.matrices import float_vector
 from clickframe.runtime import materialize
 
 ROW_COLUMNS = ("id", "label", "fold", "is_held_out")
@@ -27,13 +26,18 @@ _MIN_ROWS_PER_TASK = 15_000
 _VECTORS = {"features": "_numbers", "categories": "_categories"}
 
 
+def _feature_array(columns: Sequence[str], entry: str) -> str:
+    """`entry`, an expression of `x`, for each column. One lambda keeps the plan small for hundreds of them."""
+    return f"transform({array_of((f'double({quoted(column)})' for column in columns), 'DOUBLE')}, x -> {entry})"
+
+
 def tree_features(columns: Sequence[str]) -> str:
-    return float_vector(dict.fromkeys(columns, _BELOW_ALL))
+    return _feature_array(columns, bounded_float("x", _BELOW_ALL))
 
 
 def network_features(columns: Sequence[str]) -> str:
     """Missing values as 0, and long tails compressed so that no outlier dominates a gradient."""
-    return array_of((bounded_float(f"asinh(double({quoted(column)}))") for column in columns), "FLOAT")
+    return _feature_array(columns, bounded_float("asinh(x)"))
 
 
 def as_examples(rows: DataFrame, **arrays: str) -> DataFrame:
@@ -66,7 +70,7 @@ class Model:
     stages: PipelineModel
 
     def save(self, path: str) -> None:
-        self.stages.write().overwrite().save(path)
+        self.stages.save(path)
 
     @classmethod
     def load(cls, path: str) -> Model:

@@ -62,11 +62,6 @@ def narrow_types(table: DataFrame) -> DataFrame:
     return with_columns(table, narrowed)
 
 
-def float_vector(fills: Mapping[str, float]) -> str:
-    """The named numeric or boolean columns as one array of finite floats, missing ones filled."""
-    return array_of((bounded_float(quoted(name), fill) for name, fill in fills.items()), "FLOAT")
-
-
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Turns all features of a raw row into one vector, in name order, with train's category codes."""
@@ -91,7 +86,7 @@ class FeatureEncoder:
         """Add `features`."""
         require_columns(rows, self.fills, "the table to encode")
         coded = {column: f"{column}_code" for column in self.codes.lookups}
-        vector = float_vector({coded.get(column, column): fill for column, fill in self.fills.items()})
+        vector = array_of((bounded_float(quoted(coded.get(c, c)), fill) for c, fill in self.fills.items()), "FLOAT")
         return with_columns(self.codes.encode(rows, {"_code": str}), {"features": vector}).drop(*coded.values())
 
 

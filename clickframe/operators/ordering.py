@@ -74,7 +74,7 @@ def _across_slices(
         F.count("*").over(all_slices).alias("_slices"),
         *[over(c, earlier_slices).alias(f"_earlier_{c}") for c in columns],
         *[over(c, all_slices).alias(f"_whole_{c}") for c in columns],
-    ).where("_slices > 1")
+    ).where("_slices > 1" if rows.rdd.getNumPartitions() > 1 else "FALSE")
 
     this_slice = Window.partitionBy(SLICE, *group)
     so_far = this_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

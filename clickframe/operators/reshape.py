@@ -16,6 +16,8 @@ from clickframe.functions.sql import array_of, literal, quoted
 
 def with_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """`withColumns` for SQL text: existing columns are replaced in place, new ones come last."""
+    if not expressions:
+        return table
     items = {name: quoted(name) for name in table.columns}
     if not items.keys() & expressions.keys():
         items = {"*": "*"}

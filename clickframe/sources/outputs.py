@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Mapping
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +16,20 @@ from clickframe.sources.storage import Location
 log = logging.getLogger(__name__)
 
 OWNERSHIP_MARK = "_clickframe"
+EARLIER_OUTPUTS = "_earlier"
+
+
+def unique_stamp() -> str:
+    """A name that sorts by time and that no other run has."""
+    return f"{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 class OutputFolder:
-    """Named outputs under one path. Writing a name again replaces that output."""
+    """Named outputs under one path.
+
+    Writing a name again replaces that output. No table is ever deleted for it: the one that was
+    there is kept under `_earlier`, for its owner to return to or to clear away.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,6 +57,13 @@ class OutputFolder:
     def has(self, name: str) -> bool:
         return Location(self.spark, self.path(name)).exists()
 
+    def free_path(self, name: str) -> str:
+        """The path for a new output of this name, after setting aside any earlier one."""
+        if self.has(name):
+            kept = Location(self.spark, self.path(f"{EARLIER_OUTPUTS}/{name}-{unique_stamp()}"))
+            Location(self.spark, self.path(name)).move_to(kept)
+        return self.path(name)
+
     def has_tables(self, *names: str) -> bool:
         """True if each of these tables was written to the end."""
         return all(self.has(f"{name}/_SUCCESS") for name in names)
@@ -53,8 +72,8 @@ class OutputFolder:
         self, name: str, rows: DataFrame, compression: str = "zstd", rows_per_file: int = 0
     ) -> DataFrame:
         """Write Parquet part files, of any size if `rows_per_file` is 0, and read them back."""
-        writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self.path(name), compression=compression)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(self.free_path(name), compression=compression)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def read_table(self, name: str) -> DataFrame:
@@ -63,8 +82,7 @@ class OutputFolder:
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write UTF-8 part files with a header each. Sorted rows run through them in name order."""
         rows.write.csv(
-            self.path(name),
-            mode="overwrite",
+            self.free_path(name),
             header=True,
             escape='"',
             ignoreLeadingWhiteSpace=False,

@@ -32,6 +32,11 @@ class Location:
         size = self._files.getContentSummary(self._path).getLength()
         return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
 
+    def move_to(self, target: Location) -> None:
+        self._files.mkdirs(target._path.getParent())
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri()} to {target.uri()}")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

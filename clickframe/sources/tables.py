@@ -9,10 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickframe.columns import feature_kinds, first_present, require_columns
+from clickframe.columns import feature_kinds, first_present, kind_of, require_columns
+from clickframe.functions.sql import quoted
 from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import numbered
-from clickframe.operators.reshape import aggregate
+from clickframe.operators.reshape import aggregate, with_columns
 from clickframe.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -86,16 +87,26 @@ def read_impressions(spark: SparkSession, path: str, *, labelled: bool = False)
 
 
 def read_train_test(spark: SparkSession, train: str, test: str) -> tuple[DataFrame, DataFrame]:
-    """Labelled and unlabelled impressions with the same id type and the same features."""
+    """Labelled and unlabelled impressions with the same features, of the same types."""
     tables = [read_impressions(spark, train, labelled=True), read_impressions(spark, test)]
     train_features, test_features = (feature_kinds(table).keys() for table in tables)
     if lacking := sorted(train_features - test_features):
         log.warning("leaving out train columns that test lacks: %s", ", ".join(lacking))
     if unshared := train_features ^ test_features:
         tables = [table.drop(*unshared) for table in tables]
-    if len({table.schema["id"].dataType for table in tables}) > 1:
-        tables = [table.withColumn("id", F.col("id").cast("string")) for table in tables]
-    return tables[0], tables[1]
+    casts = _casts_to_same_types(*tables)
+    return with_columns(tables[0], casts), with_columns(tables[1], casts)
+
+
+def _casts_to_same_types(train: DataFrame, test: DataFrame) -> dict[str, str]:
+    """Where types differ, ids and histories become text, numbers doubles, and the rest follows train."""
+    casts, test_types = {}, dict(test.dtypes)
+    for field in train.schema:
+        name, own_type = field.name, field.dataType.simpleString()
+        if test_types.get(name, own_type) != own_type:
+            shared = "double" if kind_of(field.dataType) == "numeric" else own_type
+            casts[name] = f"try_cast({quoted(name)} AS {'string' if name in ('id', 'seq') else shared})"
+    return casts
 
 
 def read_template(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from clickframe.operators.reshape import aggregate, local_table
 from clickframe.operators.sequence_stats import all_pieces, vocabulary
 from clickframe.operators.target_encoding import fold_counts
 from clickframe.sources.outputs import OutputFolder
-from clickframe.streaming.files import FILES_PER_BATCH, Sinks, arriving_files, wait_for
+from clickframe.streaming.files import FILES_PER_BATCH, Sinks, arriving_files
 
 _TOTALS = "totals"
 _COUNTS = ("n", "n_clicks")
@@ -35,7 +35,7 @@ def _keep_totals(folder: OutputFolder, totals: DataFrame, every: str | None) ->
     def store(changed: DataFrame, batch_no: int) -> None:
         changed.write.parquet(folder.path(_TOTALS), mode="append")
 
-    wait_for(Sinks(folder, every).start(_TOTALS, totals.writeStream.outputMode("update").foreachBatch(store)))
+    Sinks(folder, every).run({_TOTALS: totals.writeStream.outputMode("update").foreachBatch(store)})
     if not folder.has_tables(_TOTALS):
         return local_table(folder.spark, [], totals.schema)
     return current_totals(folder.spark, folder.root)

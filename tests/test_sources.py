@@ -93,6 +93,8 @@ def test_part_files_are_bounded_lose_nothing_and_replace_earlier_ones(spark, awk
         assert row.n_files == len(files) and row.max_file_rows == max(file.num_rows for file in files) <= 70
         assert files[0].row_group(0).column(0).compression == "SNAPPY"
         assert_same_rows(pq.read_table(Path(output, row.dataset)).to_pylist(), source, 0)
+        (earlier,) = Path(output, "_earlier").glob(f"{row.dataset}-*")
+        assert pq.read_table(earlier).num_rows == len(source)
 
 
 def test_csv_exports_are_read_from_files_with_and_without_a_byte_order_mark(spark, tmp_path, output):

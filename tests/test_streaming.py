@@ -2,8 +2,12 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from clickframe.functions.numbers import LABEL
@@ -44,6 +48,37 @@ def test_running_counts_count_no_file_twice(spark, awkward, tmp_path, output, jo
     assert_matches_sql(counts.toArrow(), sql, awkward)
 
 
+def test_a_watching_job_keeps_its_totals_up_to_date(spark, tmp_path, output):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+
+    def deliver(name, history):
+        pq.write_table(pa.table({"id": [1], "seq": [history]}), tmp_path / name)
+        (tmp_path / name).rename(inbox / name)
+
+    def wait_for(expected):
+        deadline = time.monotonic() + 120
+        while not Path(output, "totals/_SUCCESS").exists() or stored() != expected:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    def stored():
+        return dict(totals.current_totals(spark, output).collect())
+
+    deliver("a.parquet", "7,007,x")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(totals.count_arriving_tokens, spark, str(inbox), output, every="1 second")
+        try:
+            wait_for({7: 2})
+            deliver("b.parquet", "+7,8")
+            wait_for({7: 3, 8: 1})
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert sorted(job.result().collect()) == [(7, 3, True), (8, 1, True)]
+
+
 def test_routing_neither_loses_nor_doubles_rows(spark, awkward, tmp_path, output):
     def route(inbox):
         return rows.split_arrivals(spark, inbox, output, files_per_batch=1)
