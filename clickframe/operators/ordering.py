@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,7 +64,7 @@ def _across_slices(
     rows = materialize(table.repartitionByRange(*group, *order).selectExpr("*", f"spark_partition_id() AS {SLICE}"))
     summaries = aggregate(rows, [SLICE, *group], **{c: f"{function}({quoted(c)})" for c in columns})
 
-    def over(column: str, window) -> Column:
+    def over(column: str, window: WindowSpec) -> Column:
         return F.expr(f"{function}({quoted(column)})").over(window)
 
     all_slices = Window.partitionBy(*group)
@@ -74,7 +74,10 @@ def _across_slices(
         F.count("*").over(all_slices).alias("_slices"),
         *[over(c, earlier_slices).alias(f"_earlier_{c}") for c in columns],
         *[over(c, all_slices).alias(f"_whole_{c}") for c in columns],
-    ).where("_slices > 1" if rows.rdd.getNumPartitions() > 1 else "FALSE")
+    ).where("_slices > 1")
+    if rows.rdd.getNumPartitions() <= 1:
+        # A lone slice shares nothing. Saying so lets the optimiser drop the summaries and their join.
+        shared = shared.limit(0)
 
     this_slice = Window.partitionBy(SLICE, *group)
     so_far = this_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

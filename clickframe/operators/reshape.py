@@ -56,15 +56,16 @@ def raw_numbers(table: DataFrame, columns: Sequence[str]) -> list[str]:
     return [decimal_number(quoted(name)) if types[name] == "string" else quoted(name) for name in columns]
 
 
-def _melt(table: DataFrame, keep: Sequence[str], cells: Sequence[str], generator: str, cell_type: str) -> DataFrame:
-    """Compute `keep` once per row, then run the `generator` template over the array of cells.
+def _melt(table: DataFrame, keep: Sequence[str], cells: Sequence[str], name: str, cell_type: str) -> DataFrame:
+    """The `keep` items, computed once per row, next to each cell's `feature_no` and its value as `name`.
 
     The array is built inside the generator. Of a named array column Spark would infer a filter on
     its size, and compute every cell a second time for it.
     """
-    names = [f"_cell_{i}" for i in range(len(cells))]
-    rows = table.selectExpr(*keep, *[f"{cell} AS {name}" for cell, name in zip(cells, names)])
-    return rows.selectExpr(*map(quoted, rows.columns[: len(keep)]), generator.format(array_of(names, cell_type)))
+    aliases = [f"_cell_{i}" for i in range(len(cells))]
+    rows = table.selectExpr(*keep, *[f"{cell} AS {alias}" for cell, alias in zip(cells, aliases)])
+    kept = map(quoted, rows.columns[: len(keep)])
+    return rows.selectExpr(*kept, f"posexplode({array_of(aliases, cell_type)}) AS (feature_no, {name})")
 
 
 def melt_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -73,8 +74,7 @@ def melt_numbers(table: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     In this form one small plan profiles any number of columns in a single scan.
     """
     cells = [f"double({number})" for number in raw_numbers(table, columns)]
-    melted = _melt(table, keep, cells, "posexplode({}) AS (feature_no, value)", "DOUBLE")
-    return melted.where("abs(value) < double('inf')")
+    return _melt(table, keep, cells, "value", "DOUBLE").where("abs(value) < double('inf')")
 
 
 def category_text(column: str, missing: str | None = None) -> str:
@@ -88,7 +88,7 @@ def melt_categories(
 ) -> DataFrame:
     """One row per cell: `feature`, its text as `category`, and the `keep` items."""
     cells = [category_text(name, missing) for name in columns]
-    melted = _melt(table, keep, cells, "posexplode({}) AS (feature_no, category)", "STRING")
+    melted = _melt(table, keep, cells, "category", "STRING")
     return melted.selectExpr(f"{feature_name(columns)} AS feature", "* EXCEPT (feature_no)")
 
 

@@ -1,4 +1,8 @@
-"""Per-row features of the action history `seq`. Nothing here shuffles, so all of it streams."""
+"""Per-row features of the action history `seq`. Nothing here shuffles, so all of it streams.
+
+A history is read in one of two ways. Its tokens are the pieces that spell 64-bit integers; other
+pieces are skipped. Its values are the decimal numbers before the first piece that is none.
+"""
 
 from __future__ import annotations
 
@@ -36,6 +40,9 @@ PADDING_TOKEN = KNOWN_TOKENS + 1
 
 _INT, _LONG, _FLOAT, _DOUBLE = pa.int32(), pa.int64(), pa.float32(), pa.float64()
 
+# `top1_id` is the most frequent token, the earliest on ties. `rep_run_max` is the longest run of
+# one token. `decayed_unique` counts distinct tokens, each halved in weight for every
+# `RECENCY_HALF_LIFE` tokens that follow its last occurrence.
 TOKEN_FEATURES = {
     "seq_len": _INT,
     "uniq_cnt": _INT,

@@ -25,7 +25,17 @@ TREE_MODEL = "trees_a"
 
 @dataclass(frozen=True)
 class Project:
-    """A folder with one `<table>.parquet`, file or folder, per table."""
+    """A folder with one `<table>.parquet`, file or folder, per table. A query needs only those it reads.
+
+    train_impressions, test_impressions   see `clickframe.columns`
+    submission_template                   line_no, id
+    valid_predictions, test_predictions   see `operators.predictions`
+    csv_export_lines                      file_name, line_no, line_text
+    run_log                               log_name, line_no, line_text
+    cleaning_steps, cleaning_advice,      see `sources.side_files`
+    typed_plan, category_maps,
+    numeric_stats
+    """
 
     spark: SparkSession
     folder: str

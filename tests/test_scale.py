@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,17 @@ def test_checkpoints_go_to_the_shared_folder(spark):
     assert rows._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get().startswith(shared_folder(spark))
 
 
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = Mock(conf={})
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_a_table_that_should_be_small_is_refused_when_it_is_not(spark):
     assert len(collect_bounded(spark.range(3), "steps", limit=3)) == 3
     with pytest.raises(ValueError, match="more than 3 steps"):
