@@ -62,6 +62,7 @@ def _across_slices(
     so at most two summary rows per slice are broadcast, however many groups there are.
     """
     rows = materialize(table.repartitionByRange(*group, *order).selectExpr("*", f"spark_partition_id() AS {SLICE}"))
+    n_slices = max(1, rows.rdd.getNumPartitions())
     summaries = aggregate(rows, [SLICE, *group], **{c: f"{function}({quoted(c)})" for c in columns})
 
     def over(column: str, window: WindowSpec) -> Column:
@@ -75,13 +76,14 @@ def _across_slices(
         *[over(c, earlier_slices).alias(f"_earlier_{c}") for c in columns],
         *[over(c, all_slices).alias(f"_whole_{c}") for c in columns],
     ).where("_slices > 1")
-    if rows.rdd.getNumPartitions() <= 1:
+    if n_slices == 1:
         # A lone slice shares nothing. Saying so lets the optimiser drop the summaries and their join.
         shared = shared.limit(0)
 
     this_slice = Window.partitionBy(SLICE, *group)
     so_far = this_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = rows.select(
+    # Each slice gets a task of its own; hashing would pile several on some tasks.
+    scanned = rows.repartitionById(n_slices, SLICE).select(
         "*",
         F.struct(SLICE, *group).alias("_part"),
         *[over(c, so_far).alias(f"_here_{c}") for c in columns],

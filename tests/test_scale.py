@@ -1,6 +1,7 @@
 """The building blocks that keep large orders, hot keys and growing tables out of single tasks."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 from unittest.mock import Mock
 
@@ -43,6 +44,8 @@ def test_running_totals_continue_across_slices(spark, as_if_large):
     table = local_table(spark, rows, "g string, place int, x int")
     result = running_totals(table, ["g"], ["place"], {"so_far": "x"}, {"total": "x"})
     assert "SinglePartition" not in plan_of(result)
+    task_sizes = Counter(row[0] for row in result.selectExpr("spark_partition_id()", "so_far").collect())
+    assert len(task_sizes) == 3 and max(task_sizes.values()) < 0.45 * len(rows)
     found = sorted(result.collect(), key=lambda row: row.place)
     for group in {row[0] for row in rows}:
         sums = list(accumulate(x for g, _, x in rows if g == group))
