@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +29,17 @@ class Location:
         return not self.exists() or not self._files.listStatusIterator(self._path).hasNext()
 
     def fingerprint(self) -> str:
-        """Text that changes when the file is rewritten or the folder gains or loses files."""
-        status = self._files.getFileStatus(self._path)
-        size = self._files.getContentSummary(self._path).getLength()
-        return f"{status.getPath().toString()} {size} {status.getModificationTime()}"
+        """Text that changes when a file here, at any depth, is added, removed or rewritten."""
+        listing, digest = self._files.listFiles(self._path, True), 0
+        while listing.hasNext():
+            file = listing.next()
+            described = f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+            digest ^= int.from_bytes(hashlib.sha256(described.encode()).digest())
+        return f"{self.uri()} {digest:064x}"
+
+    def names(self) -> list[str]:
+        """What this folder holds."""
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def move_to(self, target: Location) -> None:
         self._files.mkdirs(target._path.getParent())
@@ -45,8 +54,11 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._files.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
