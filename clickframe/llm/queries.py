@@ -1,12 +1,31 @@
-"""The corpus operators with their production settings, on the tables of a project folder."""
+"""The corpus operators with their production settings, on the tables of a project folder.
+
+documents       doc_id, text, lang, source
+benchmark       item_id, text
+conversations   conv_id, turn, role, text
+"""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickframe.llm import credentials, pii
+from clickframe.llm.bpe import Encoder
+from clickframe.llm.chat import rotate_perspectives
+from clickframe.llm.decontamination import find_contamination
 from clickframe.llm.exact_dedup import find_exact_copies
 from clickframe.llm.language import LanguageIdentifier
+from clickframe.llm.licenses import LicenseClassifier
 from clickframe.llm.simhash import find_near_copies
+from clickframe.llm.spans import listing
+
+TOKENIZER_NAME = "word_bpe_49k.json"
+
+# Checksums by which two encodings of a corpus can be compared.
+TOKEN_DIGESTS = ("sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
 # A third of the ids, whose labels are kept from training. A null id is not among them.
 _HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 <=> 1"
@@ -16,6 +35,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labels of those that are not held out."""
     docs = read_table(spark, folder, "documents")
@@ -23,6 +47,41 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", "* EXCEPT (doc_id)")
 
 
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, and checksums of its ids and of the text that they decode to."""
+    docs = read_table(spark, folder, "documents")
+    encoded = Encoder.fit(docs, default_tokenizer()).encode(docs, round_trip=True)
+    return encoded.selectExpr("doc_id", "n_tokens", *TOKEN_DIGESTS)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a checksum of the base kinds."""
+    return _span_report(pii.find_personal_data(read_table(spark, folder, "documents")), pii.BASE_KINDS, pii.KINDS)
+
+
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as each of its roles would be trained on it."""
+    return rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document states."""
+    docs = read_table(spark, folder, "documents")
+    return LicenseClassifier.fit(docs).scan(docs)
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets. A source counts as an owner, and each of its documents as a repository."""
+    found = credentials.find_secrets(read_table(spark, folder, "documents"), repository="doc_id", owner="source")
+    verdicts = (_count("verdict", "live"), _count("verdict", "example"))
+    return _span_report(found, credentials.BASE_KINDS, credentials.KINDS, *verdicts)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of equal texts, and the member that stays."""
     return find_exact_copies(read_table(spark, folder, "documents"))
@@ -31,3 +90,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near copies."""
     return find_near_copies(read_table(spark, folder, "documents"))
+
+
+def _count(field: str, value: str) -> str:
+    return f"bigint(size(filter(findings, finding -> finding.{field} = '{value}'))) AS n_{value}"
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str], kinds: Sequence[str], *more: str) -> DataFrame:
+    return found.selectExpr(
+        "doc_id",
+        *(_count("kind", kind) for kind in base_kinds),
+        f"sha2({listing('filter(findings, finding -> finding.is_base)', base_kinds)}, 256) AS base_sha256",
+        f"{listing('findings', kinds)} AS spans",
+        *more,
+    )
