@@ -52,16 +52,16 @@ class Encoder:
         spark = docs.sparkSession
         vocabulary = spark.sparkContext.broadcast(vars(Vocabulary.load(tokenizer_file)))
 
-        def make_merger() -> Kernel:
+        def compile_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             merge = Vocabulary(**vocabulary.value).merge
-            return lambda words: [merge(word) for word in decoded(words)]
+            entries = ((word, merge(word)) for batch in batches for word in batch["word"].to_pylist())
+            yield pa.record_batch({"lexicon": [compile_lexicon(entries)]})
 
         frequent = _most_frequent(_word_counts(docs, vocabulary).where("n > 1"), lexicon_words)
-        dealt = frequent.repartition(spark.sparkContext.defaultParallelism)
-        entries = dealt.select("word", per_text(make_merger, "array<int>", "binary(word)").alias("ids")).toArrow()
+        lexicons = frequent.select("word").coalesce(1).mapInArrow(compile_words, "lexicon binary").collect()
         name = f"lexicon-{uuid.uuid4().hex}.fst"
         compiled = Location(spark, f"{shared_folder(spark)}/{name}")
-        compiled.write_bytes(compile_lexicon(zip(entries["word"].to_pylist(), entries["ids"].to_pylist())))
+        compiled.write_bytes(lexicons[0].lexicon if lexicons else compile_lexicon([]))
         spark.sparkContext.addFile(compiled.uri())
         return cls(vocabulary, name)
 
