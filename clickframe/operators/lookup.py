@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,16 +18,20 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_SHARE = 0.001
 SALTS = 512
 
-# An upper estimate of a table's size in memory: its key texts, plus room for a few numbers each.
-_BYTES = "coalesce(sum(128L + coalesce(octet_length(CAST(key AS STRING)), 0)), 0)"
+# An upper estimate of a table's size in memory: its keys and values as text, plus room for hashing them.
+_BYTES = "coalesce(sum(112L + octet_length(concat_ws('', CAST(key AS STRING), CAST(value AS STRING)))), 0)"
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table of unique `key` and `value`, of known size. Null is a key like any other."""
+    """A checkpointed table of unique `key` and `value`, of known size. Null is a key like any other.
+
+    `hot_hashes` are the hashes of the keys that were frequent in the table that it was fitted on.
+    """
 
     entries: DataFrame
     size_in_bytes: int
+    hot_hashes: Sequence[int] = ()
 
     @classmethod
     def of(cls, table: DataFrame, key: str, value: str) -> Lookup:
@@ -46,15 +50,15 @@ class Lookup:
 
         A small table is broadcast. A large one is shuffled, and the rows of every frequent key are
         dealt over many tasks by `spread_by`. Frequent keys are sought in `keys_from`, for callers
-        who have the same keys in a table that is cheaper to scan than `rows`. A micro-batch is
-        bounded by its trigger and needs no dealing.
+        who have the same keys in a table that is cheaper to scan than `rows`. A stream cannot be
+        searched ahead, so its frequent keys are taken to be the `hot_hashes`.
         """
         entries = self.entries.selectExpr("key AS _key", f"value AS {quoted(name)}")
         same_key = f"{key} <=> _key"
         if self.is_small:
             return rows.join(F.broadcast(entries), F.expr(same_key), "left").drop("_key")
 
-        hot = [] if rows.isStreaming else _frequent_hashes(keys_from or rows, key)
+        hot = self.hot_hashes if rows.isStreaming else _frequent_hashes(keys_from or rows, key)
         copies = f"IF({one_of('xxhash64(_key)', hot)}, {SALTS}, 1)"
         salted = entries.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS _salt")
         salt = f"IF({one_of(f'xxhash64({key})', hot)}, pmod(xxhash64({spread_by}), {SALTS}), 0)"
@@ -86,6 +90,20 @@ class CategoryMap:
         lookups = {c: Lookup(entries.where(f"feature = {literal(c)}"), sizes.get(c, 0)) for c in columns}
         return cls(table, lookups, missing)
 
+    @property
+    def hot_hashes(self) -> dict[str, list[int]]:
+        return {column: list(lookup.hot_hashes) for column, lookup in self.lookups.items()}
+
+    def expecting(self, hot_hashes: Mapping[str, Sequence[int]]) -> CategoryMap:
+        """The same map, prepared for streams in which these categories are frequent."""
+        lookups = {c: replace(lookup, hot_hashes=hot_hashes.get(c, ())) for c, lookup in self.lookups.items()}
+        return replace(self, lookups=lookups)
+
+    def expecting_rows_like(self, train: DataFrame) -> CategoryMap:
+        """`expecting` train's frequent categories, in the columns whose lookups are too large to broadcast."""
+        large = [column for column, lookup in self.lookups.items() if not lookup.is_small]
+        return self.expecting({c: _frequent_hashes(train, category_text(c, self.missing)) for c in large})
+
     def encode(self, rows: DataFrame, results: Mapping[str, Callable[[str], str]]) -> DataFrame:
         """For each `suffix: result`, set `<column><suffix>` to `result(value)`. Unlisted categories have null."""
         joined, found = rows, {column: f"_found_{i}" for i, column in enumerate(self.lookups)}

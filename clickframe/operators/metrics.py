@@ -35,15 +35,15 @@ def mark_best(grid: DataFrame, keys: Sequence[str], **costs: str) -> DataFrame:
     return grid.selectExpr("*", *ties).selectExpr(*grid.columns, *firsts)
 
 
-def _thresholds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _thresholds(rows: DataFrame, keys: Sequence[str], **overall: str) -> DataFrame:
     """One row per distinct score, with the counts of rows and positives that score at least as high."""
     ties = aggregate(rows, [*keys, "score"], n="count(*)", hits="count_if(positive)").selectExpr("*", "1 AS one")
     running = {"point_no": "one", "n_above": "n", "positives_above": "hits"}
-    return running_totals(ties, keys, [F.desc("score")], running, {"positives": "hits"})
+    return running_totals(ties, keys, [F.desc("score")], running, overall)
 
 
 def precision_recall_curve(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _thresholds(rows, keys).selectExpr(
+    return _thresholds(rows, keys, positives="hits").selectExpr(
         *keys,
         "point_no",
         "score AS threshold",

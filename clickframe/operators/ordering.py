@@ -10,14 +10,18 @@ retried task, must see the same ones.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickframe.functions.sql import number_array, quoted
+from clickframe.operators.lookup import Lookup
 from clickframe.operators.reshape import aggregate, local_table, with_columns
 from clickframe.runtime import materialize
 
@@ -31,12 +35,15 @@ class Numbered(NamedTuple):
     total: int
 
 
+def _in_slices(table: DataFrame, order: Order, *more: str) -> DataFrame:
+    """One sorted slice per partition."""
+    in_order = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order.selectExpr("*", f"spark_partition_id() AS {SLICE}", *more))
+
+
 def numbered(table: DataFrame, order: Order, name: str, first: int = 1) -> Numbered:
     """Number the rows from `first` without gaps, along an `order` that has no ties."""
-    in_order = table.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows = materialize(
-        in_order.selectExpr("*", f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() AS _tick")
-    )
+    rows = _in_slices(table, order, "monotonically_increasing_id() AS _tick")
     slices = aggregate(rows, [SLICE], n="count(*)", first_tick="min(_tick)").collect()
     shifts, total = {}, 0
     for slice_no, n, first_tick in sorted(slices):
@@ -52,45 +59,57 @@ def top_rows(table: DataFrame, order: Order, k: int) -> DataFrame:
     return local_table(table.sparkSession, best, StructType(list(table.schema)).add("rank_no", "integer"))
 
 
-def _across_slices(
-    table: DataFrame, group: Sequence[str], order: Order, function: str, columns: Sequence[str]
+def _with_earlier(
+    scanned: DataFrame, slices: DataFrame, group: Sequence[str], function: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add three aggregates of each column `c` over the row's group.
+    """Add `_earlier_c` for each column `c`: its aggregate over the row's group in all earlier slices.
 
-    They cover the row's slice up to the row (`_here_c`), all earlier slices (`_earlier_c`) and the
-    whole group (`_whole_c`). Only a slice's first and last group can continue in another slice,
-    so at most two summary rows per slice are broadcast, however many groups there are.
+    Only a slice's first group can have begun earlier, so at most one summary row per slice is
+    broadcast, however many groups there are.
     """
-    rows = materialize(table.repartitionByRange(*group, *order).selectExpr("*", f"spark_partition_id() AS {SLICE}"))
-    n_slices = max(1, rows.rdd.getNumPartitions())
-    summaries = aggregate(rows, [SLICE, *group], **{c: f"{function}({quoted(c)})" for c in columns})
+    summaries = aggregate(slices, [SLICE, *group], **{c: f"{function}({quoted(c)})" for c in columns})
+    # The constant key keeps a table without groups from counting as one unpartitioned window.
+    earlier = Window.partitionBy(F.col(SLICE) < 0, *group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    continued = summaries.select(
+        F.struct(SLICE, *group).alias("_part"),
+        F.count("*").over(earlier).alias("_slices"),
+        *[F.expr(f"{function}({quoted(c)})").over(earlier).alias(f"_earlier_{c}") for c in columns],
+    ).where("_slices > 0")
+    if slices.rdd.getNumPartitions() <= 1:
+        # A lone slice continues nothing. Saying so lets the optimiser drop the summaries and their join.
+        continued = continued.limit(0)
+    return scanned.withColumn("_part", F.struct(SLICE, *group)).join(F.broadcast(continued), "_part", "left")
 
-    def over(column: str, window: WindowSpec) -> Column:
-        return F.expr(f"{function}({quoted(column)})").over(window)
 
-    all_slices = Window.partitionBy(*group)
-    earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    shared = summaries.select(
-        F.struct(SLICE, *group).alias("_part"),
-        F.count("*").over(all_slices).alias("_slices"),
-        *[over(c, earlier_slices).alias(f"_earlier_{c}") for c in columns],
-        *[over(c, all_slices).alias(f"_whole_{c}") for c in columns],
-    ).where("_slices > 1")
-    if n_slices == 1:
-        # A lone slice shares nothing. Saying so lets the optimiser drop the summaries and their join.
-        shared = shared.limit(0)
-
-    this_slice = Window.partitionBy(SLICE, *group)
-    so_far = this_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Each slice gets a task of its own; hashing would pile several on some tasks.
-    scanned = rows.repartitionById(n_slices, SLICE).select(
-        "*",
-        F.struct(SLICE, *group).alias("_part"),
-        *[over(c, so_far).alias(f"_here_{c}") for c in columns],
-        *[over(c, this_slice).alias(f"_slice_{c}") for c in columns],
-    )
-    wholes = {f"_whole_{c}": f"coalesce(_whole_{c}, _slice_{c})" for c in columns}
-    return with_columns(scanned.join(F.broadcast(shared), "_part", "left"), wholes)
+def _differs_from_previous(values: pa.Array) -> np.ndarray:
+    """For each value but the first. Null equals only null."""
+    later, earlier = values[1:], values[:-1]
+    differs = pc.coalesce(pc.not_equal(later, earlier), pc.xor(later.is_null(), earlier.is_null()))
+    return differs.to_numpy(zero_copy_only=False)
+
+
+def _summed_in_place(slices: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add `_here_c`, the running sum of `c` in the row's group and slice.
+
+    A window would shuffle and sort the slices again, as Spark cannot know that they are in order.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in filter(len, batches):
+            before = batch[:1] if last is None else last
+            opens_group = np.zeros(len(batch), bool)
+            for key in group:
+                opens_group |= _differs_from_previous(pa.concat_arrays([before[key], batch[key]]))
+            for column in columns:
+                values = batch[column].fill_null(0).to_numpy().astype(np.int64)
+                sums = values.cumsum() + (0 if last is None else last[f"_here_{column}"][0].as_py())
+                bases = np.append(0, (sums - values)[opens_group])
+                batch = batch.append_column(f"_here_{column}", pa.array(sums - bases[opens_group.cumsum()]))
+            last = batch[-1:]
+            yield batch
+
+    return slices.mapInArrow(scan, slices.selectExpr("*", *(f"bigint(NULL) AS _here_{c}" for c in columns)).schema)
 
 
 def running_totals(
@@ -100,21 +119,27 @@ def running_totals(
     running: Mapping[str, str],
     overall: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add sums of columns within each group: `running` up to each row, `overall` of all its rows.
+    """Add sums of integer columns within each group: `running` up to each row, `overall` of all its rows.
 
-    Both map the new column's name to the summed column. `order` must have no ties within a group.
+    Both map the new column's name to the summed column. Rows that tie in `order` are taken in any
+    order. The rows are shuffled once, into their slices.
     """
-    overall = overall or {}
-    summed = list(dict.fromkeys([*running.values(), *overall.values()]))
-    return _across_slices(table, group, order, "sum", summed).selectExpr(
-        *map(quoted, table.columns),
-        *[f"_here_{c} + coalesce(_earlier_{c}, 0) AS {name}" for name, c in running.items()],
-        *[f"_whole_{c} AS {name}" for name, c in overall.items()],
-    )
+    slices, summed = _in_slices(table, [*group, *order]), list(dict.fromkeys(running.values()))
+    rows = _with_earlier(_summed_in_place(slices, group, summed), slices, group, "sum", summed)
+    added = [f"_here_{c} + coalesce(_earlier_{c}, 0) AS {name}" for name, c in running.items()]
+    if overall:
+        key = f"struct({', '.join(map(quoted, group))})"
+        totals = aggregate(slices, group, **{name: f"sum({quoted(c)})" for name, c in overall.items()})
+        wholes = Lookup.of(totals, key, f"struct({', '.join(overall)})")
+        rows, added = wholes.attach(rows, key, "_whole", spread_by=SLICE, keys_from=slices), [*added, "_whole.*"]
+    return rows.selectExpr(*map(quoted, table.columns), *added)
 
 
 def running_maximum(table: DataFrame, group: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
-    """Add the largest non-null value of `column` in each group up to each row."""
-    return _across_slices(table, group, order, "max", [column]).selectExpr(
-        *map(quoted, table.columns), f"greatest(_here_{column}, _earlier_{column}) AS {name}"
-    )
+    """Add the largest non-null value of `column`, of any orderable type, in each group up to each row."""
+    slices = _in_slices(table, [*group, *order])
+    so_far = Window.partitionBy(SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Each slice gets a task of its own; hashing would pile several on some tasks.
+    dealt = slices.repartitionById(max(1, slices.rdd.getNumPartitions()), SLICE)
+    rows = _with_earlier(dealt.withColumn("_here", F.max(column).over(so_far)), slices, group, "max", [column])
+    return rows.selectExpr(*map(quoted, table.columns), f"greatest(_here, _earlier_{column}) AS {name}")

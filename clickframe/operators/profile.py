@@ -10,8 +10,8 @@ from clickframe.functions.numbers import finite
 from clickframe.functions.sql import array_of
 from clickframe.operators.drift import drift_figures
 from clickframe.operators.ordering import running_totals
-from clickframe.operators.quantiles import exact_quantiles, sketched
-from clickframe.operators.reshape import aggregate, local_table, melt_numbers, per_feature
+from clickframe.operators.quantiles import exact_quantiles, sketched_quantiles
+from clickframe.operators.reshape import aggregate, local_table, melt_numbers, per_feature, with_columns
 from clickframe.runtime import materialize, together
 
 DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -70,15 +70,16 @@ def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def approx_column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct counts and deciles from sketches: one scan, and only sketches are shuffled."""
-    figures = aggregate(
-        melt_numbers(table, columns),
-        ["feature_no"],
-        n_values="count(*)",
-        min_value="min(value)",
-        max_value="max(value)",
-        n_distinct=f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {_DISTINCT_SKETCH_BITS}))",
-        quantiles=sketched(list(DECILES.values())),
+    figures = sketched_quantiles(
+        table,
+        columns,
+        list(DECILES.values()),
+        n_values=("count(*)", "sum"),
+        min_value=("min(value)", "min"),
+        max_value=("max(value)", "max"),
+        n_distinct=(f"hll_sketch_agg(xxhash64(value), {_DISTINCT_SKETCH_BITS})", "hll_union_agg"),
     )
+    figures = with_columns(figures, {"n_distinct": "hll_sketch_estimate(n_distinct)"})
     profile = per_feature(columns, figures).fillna(0, ["n_values", "n_distinct"])
     return profile.selectExpr("* EXCEPT (quantiles)", *_DECILE_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickframe.functions.sql import array_of, number_array
 from clickframe.operators.number_batches import Batches, cell_counts, cells_of, doubles, finite_doubles, number_table
-from clickframe.operators.reshape import aggregate
+from clickframe.operators.reshape import aggregate, melt_numbers
 
 # For each column, its quantiles in the order asked for. A column without values is absent.
 Quantiles = dict[str, list[float]]
@@ -22,6 +22,7 @@ _SKETCH_SIZE = 3200
 
 _MAX_CELLS = 4096
 _SAMPLED_ROWS_PER_CELL = 8
+_MAX_SORTED_ROWS = 4_000_000
 
 _SUMMARY_POINTS = 1024
 _BATCHES_PER_SUMMARY = 32
@@ -34,10 +35,20 @@ def even_steps(intervals: int) -> list[float]:
     return [i / intervals for i in range(intervals + 1)]
 
 
-def sketched(probabilities: Sequence[float]) -> str:
-    """The aggregate that estimates quantiles of `value` to about 0.001 in rank, by a randomised sketch."""
-    sketch = f"kll_sketch_agg_double(value, {_SKETCH_SIZE})"
-    return f"kll_sketch_get_quantile_double({sketch}, {number_array(probabilities)})"
+def sketched_quantiles(
+    table: DataFrame, columns: Sequence[str], probabilities: Sequence[float], **more: tuple[str, str]
+) -> DataFrame:
+    """Per `feature_no`, its `quantiles` to about 0.001 in rank, from a randomised sketch.
+
+    Sketches are merged in two levels, so that no task meets one from every input task. Each of
+    `more` is an aggregate of `value`, and the function that merges its results.
+    """
+    figures = more | {"sketch": (f"kll_sketch_agg_double(value, {_SKETCH_SIZE})", "kll_merge_agg_double")}
+    cells = melt_numbers(table, columns, [f"spark_partition_id() DIV {_TASKS_PER_MERGE} AS branch"])
+    branches = aggregate(cells, ["feature_no", "branch"], **{name: first for name, (first, _) in figures.items()})
+    merged = aggregate(branches, ["feature_no"], **{name: f"{merge}({name})" for name, (_, merge) in figures.items()})
+    quantiles = f"kll_sketch_get_quantile_double(sketch, {number_array(probabilities)}) AS quantiles"
+    return merged.selectExpr("* EXCEPT (sketch)", quantiles)
 
 
 def exact_quantiles(table: DataFrame, columns: Sequence[str], probabilities: Sequence[float]) -> Quantiles:
@@ -45,7 +56,8 @@ def exact_quantiles(table: DataFrame, columns: Sequence[str], probabilities: Seq
 
     Spark's `percentile` gathers all distinct values of a column in one task. Here each column's
     range is cut into cells. One scan counts the values per cell, which shows the cell of each
-    wanted rank. A second keeps only those cells, and each of them is sorted on its own.
+    wanted rank. A second keeps only those cells, and each of them is sorted on its own. Cells
+    of millions of rows are first cut finer, at the price of two more scans.
     """
     return _select(table, columns, probabilities, folds=0)[0]
 
@@ -72,18 +84,25 @@ def _select(table: DataFrame, columns: Sequence[str], probabilities: Sequence[fl
     if not columns:
         return results
     fold, starts = "fold" if folds else "0", _cell_starts(table, columns)
-    per_fold = _histograms(table, columns, starts, fold, len(results))
-    counts = per_fold.sum(axis=0) - per_fold if folds else per_fold
-    views, feature_nos = counts.any(axis=2).nonzero()
-    if not len(views):
-        return results
-
-    # From here on, arrays have one row for each view and column that has values.
-    so_far = counts[views, feature_nos].cumsum(axis=1)
-    positions = np.outer(so_far[:, -1] - 1, probabilities)
-    ranks = np.hstack([np.floor(positions), np.ceil(positions)]).astype(np.int64)
     numbers = number_table(table, columns, f"bigint({fold}) AS fold")
-    values = _values_at(numbers, starts, _targets(views, feature_nos, so_far, ranks), folds)
+    for is_refined in (False, True):
+        per_fold = _histograms(table, columns, starts, fold, len(results))
+        counts = per_fold.sum(axis=0) - per_fold if folds else per_fold
+        views, feature_nos = counts.any(axis=2).nonzero()
+        if not len(views):
+            return results
+
+        # From here on, arrays have one row for each view and column that has values.
+        so_far = counts[views, feature_nos].cumsum(axis=1)
+        positions = np.outer(so_far[:, -1] - 1, probabilities)
+        ranks = np.hstack([np.floor(positions), np.ceil(positions)]).astype(np.int64)
+        targets = _targets(views, feature_nos, so_far, ranks)
+        sizes = per_fold.sum(axis=0) * _wanted_cells(starts, targets)
+        if is_refined or sizes.max() <= _MAX_SORTED_ROWS:
+            break
+        starts = _finer_starts(numbers, starts, sizes * (sizes > _MAX_SORTED_ROWS))
+
+    values = _values_at(numbers, starts, targets, folds)
     (low, high), weights = np.hsplit(values.reshape(ranks.shape), 2), positions % 1
     interpolated = np.clip(low * (1 - weights) + high * weights, low, high)
     for view, feature_no, quantiles in zip(views, feature_nos, interpolated):
@@ -115,10 +134,26 @@ def _targets(views: np.ndarray, feature_nos: np.ndarray, so_far: np.ndarray, ran
     )
 
 
-def _values_at(numbers: DataFrame, starts: Sequence[np.ndarray], targets: pa.Table, folds: int) -> np.ndarray:
-    """The value at each target's `rank` within its `cell`, among the rows of its `view`."""
+def _wanted_cells(starts: Sequence[np.ndarray], targets: pa.Table) -> np.ndarray:
     is_wanted = np.zeros((len(starts), max(map(len, starts)) + 1), bool)
     is_wanted[targets["feature_no"].to_numpy(), targets["cell"].to_numpy()] = True
+    return is_wanted
+
+
+def _finer_starts(numbers: DataFrame, starts: Sequence[np.ndarray], sizes: np.ndarray) -> list[np.ndarray]:
+    """Add borders inside the cells that have a size, drawing about `_MAX_CELLS` of their values per column."""
+    borders_per_cell = _MAX_CELLS / np.maximum(1, np.count_nonzero(sizes, axis=1, keepdims=True))
+    feature_nos, cells = sizes.nonzero()
+    shares = (borders_per_cell / np.maximum(1, sizes))[feature_nos, cells]
+    rates = numbers.sparkSession.createDataFrame(pa.table({"feature_no": feature_nos, "cell": cells, "share": shares}))
+    rated = _in_cells(numbers, starts, sizes > 0).join(F.broadcast(rates), ["feature_no", "cell"])
+    drawn = rated.where("rand(0) < share").select("feature_no", "value").distinct().toArrow()
+    owners, values = (column.to_numpy() for column in drawn.columns)
+    return [np.union1d(borders, values[owners == feature_no]) for feature_no, borders in enumerate(starts)]
+
+
+def _in_cells(numbers: DataFrame, starts: Sequence[np.ndarray], is_wanted: np.ndarray) -> DataFrame:
+    """`feature_no`, `cell`, `value` and `fold` of the values in the wanted cells."""
 
     def keep_wanted_cells(batches: Batches) -> Batches:
         for batch in batches:
@@ -128,7 +163,12 @@ def _values_at(numbers: DataFrame, starts: Sequence[np.ndarray], targets: pa.Tab
             found = [feature_nos, cells[kept], values[kept], batch["fold"].take(rows)]
             yield pa.record_batch(found, ["feature_no", "cell", "value", "fold"])
 
-    candidates = numbers.mapInArrow(keep_wanted_cells, "feature_no long, cell long, value double, fold long")
+    return numbers.mapInArrow(keep_wanted_cells, "feature_no long, cell long, value double, fold long")
+
+
+def _values_at(numbers: DataFrame, starts: Sequence[np.ndarray], targets: pa.Table, folds: int) -> np.ndarray:
+    """The value at each target's `rank` within its `cell`, among the rows of its `view`."""
+    candidates = _in_cells(numbers, starts, _wanted_cells(starts, targets))
     in_view = [f"fold != {view}" for view in range(folds)] or ["TRUE"]
     counted = aggregate(
         candidates, ["feature_no", "cell", "value"], **{f"n{v}": f"count_if({rows})" for v, rows in enumerate(in_view)}

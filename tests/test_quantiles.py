@@ -43,7 +43,9 @@ def rank_error(values, estimate, q):
     return max(below / len(values) - q, q - up_to / len(values)) - 1 / len(values)
 
 
-def test_exact_quantiles_equal_numpy(table, as_if_large):
+@pytest.mark.parametrize("max_sorted_rows", [N, 10])
+def test_exact_quantiles_equal_numpy(table, as_if_large, monkeypatch, max_sorted_rows):
+    monkeypatch.setattr("clickframe.operators.quantiles._MAX_SORTED_ROWS", max_sorted_rows)
     shares = [0.99, *even_steps(32), 0.001]
     found = exact_quantiles(table, list(COLUMNS), shares)
     assert found.keys() == FINITE.keys()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import numbered, running_maximum, running_totals
 from clickframe.operators.reshape import local_table
+from clickframe.operators.sampling import balanced_sample
 from clickframe.operators.sequence_features import with_padded_tokens, with_token_features, with_value_stats
 from clickframe.queries.catalog import QUERIES
 from clickframe.runtime import collect_bounded, materialize, over_all_cores, shared_folder
@@ -44,6 +45,8 @@ def test_running_totals_continue_across_slices(spark, as_if_large):
     table = local_table(spark, rows, "g string, place int, x int")
     result = running_totals(table, ["g"], ["place"], {"so_far": "x"}, {"total": "x"})
     assert "SinglePartition" not in plan_of(result)
+    path_of_the_rows = plan_of(running_totals(table, ["g"], ["place"], {"so_far": "x"})).partition("BroadcastExchange")[0]
+    assert "Scan ExistingRDD" in path_of_the_rows and "Exchange" not in path_of_the_rows
     task_sizes = Counter(row[0] for row in result.selectExpr("spark_partition_id()", "so_far").collect())
     assert len(task_sizes) == 3 and max(task_sizes.values()) < 0.45 * len(rows)
     found = sorted(result.collect(), key=lambda row: row.place)
@@ -108,9 +111,11 @@ def test_histories_are_shuffled_only_where_files_leave_cores_idle(spark, operato
     assert ("Exchange" in plan(1)) == (spark.sparkContext.defaultParallelism > 1)
 
 
-@pytest.mark.parametrize(
-    "name", ["hash_encode_categories", "safe_numeric_matrix", "kfold_splits", "balanced_sample_capped"]
-)
+def test_an_exact_sample_shuffles_no_rows(spark, tiny):
+    assert "Exchange" not in plan_of(balanced_sample(spark.read.parquet(f"{tiny}/train_impressions.parquet")))
+
+
+@pytest.mark.parametrize("name", ["hash_encode_categories", "safe_numeric_matrix", "kfold_splits"])
 def test_row_wise_queries_and_draws_shuffle_no_rows(spark, tiny, name):
     assert "Exchange" not in plan_of(QUERIES[name](spark, str(tiny)))
 
