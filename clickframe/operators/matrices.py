@@ -71,16 +71,18 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, train: DataFrame) -> FeatureEncoder:
-        return cls(dict(sorted(fill_values(train).items())), fit_dictionary(train, category_columns(train)))
+        codes = fit_dictionary(train, category_columns(train)).expecting_rows_like(train)
+        return cls(dict(sorted(fill_values(train).items())), codes)
 
     def save(self, folder: OutputFolder) -> None:
         folder.write_table("codes", self.codes.table)
-        folder.write_json("features.json", {"fills": self.fills, "categories": list(self.codes.lookups)})
+        folder.write_json("features.json", {"fills": self.fills, "categories": self.codes.hot_hashes})
 
     @classmethod
     def load(cls, folder: OutputFolder) -> FeatureEncoder:
         saved = folder.read_json("features.json")
-        return cls(saved["fills"], CategoryMap.of(folder.read_table("codes"), saved["categories"]))
+        codes = CategoryMap.of(folder.read_table("codes"), list(saved["categories"]))
+        return cls(saved["fills"], codes.expecting(saved["categories"]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `features`."""

@@ -7,12 +7,13 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickframe.functions.hashing import arithmetic_fold, md5_bucket
 from clickframe.functions.numbers import LABEL
 from clickframe.functions.sql import array_of, literal
 from clickframe.operators.categories import MISSING, RARE, with_rare_members
-from clickframe.operators.lookup import CategoryMap
+from clickframe.operators.lookup import HOT_KEY_SHARE, CategoryMap
 from clickframe.operators.reshape import aggregate, melt_categories, with_columns
 from clickframe.runtime import materialize, together
 from clickframe.sources.outputs import OutputFolder
@@ -111,7 +112,16 @@ class TargetEncoder:
         levels = aggregate(self.totals, ["feature", "category"], value=f"struct(sum(n) AS n, {rates} AS rates)")
         if self.settings.min_count > 1:
             levels = with_rare_members(levels, self.rare_values)
-        return CategoryMap.of(levels, self.columns, self.settings.missing)
+        fitted = CategoryMap.of(levels, self.columns, self.settings.missing)
+        all_small = all(lookup.is_small for lookup in fitted.lookups.values())
+        return fitted if all_small else fitted.expecting(self._hot_hashes())
+
+    def _hot_hashes(self) -> dict[str, list[int]]:
+        """Per column, the at most 1 / HOT_KEY_SHARE levels that hold that share of train."""
+        levels = aggregate(self.totals, ["feature", "category"], n="sum(n)")
+        sizes = aggregate(self.totals, ["feature"], all_rows="sum(n)")
+        hot = levels.join(F.broadcast(sizes), "feature").where(f"n >= {HOT_KEY_SHARE} * all_rows")
+        return dict(aggregate(hot, ["feature"], hashes="collect_list(xxhash64(category))").collect())
 
     def save_full_map(self, folder: OutputFolder) -> None:
         """Save the rate that a row outside train gets for each category, with prior and smoothing."""

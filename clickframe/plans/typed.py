@@ -45,12 +45,12 @@ class TypedCleaner:
         if unlisted := [column for column in categories if column not in listed]:
             entries = entries.unionByName(dictionary_entries(train, unlisted))
         rules = {column: _rule(lines.get(column)) for column in numeric_columns(train)}
-        return cls(rules, flag_columns(train), CategoryMap.of(entries, categories))
+        return cls(rules, flag_columns(train), CategoryMap.of(entries, categories).expecting_rows_like(train))
 
     def save(self, folder: OutputFolder) -> None:
         folder.write_table("codes", self.codes.table)
         folder.write_json(
-            "typed_plan.json", {"rules": self.rules, "flags": self.flags, "categories": list(self.codes.lookups)}
+            "typed_plan.json", {"rules": self.rules, "flags": self.flags, "categories": self.codes.hot_hashes}
         )
 
     @classmethod
@@ -58,7 +58,8 @@ class TypedCleaner:
         """The cleaner saved in the folder, or None if none was saved completely."""
         if not (saved := folder.read_json_if_complete("typed_plan.json")):
             return None
-        return cls(saved["rules"], saved["flags"], CategoryMap.of(folder.read_table("codes"), saved["categories"]))
+        codes = CategoryMap.of(folder.read_table("codes"), list(saved["categories"]))
+        return cls(saved["rules"], saved["flags"], codes.expecting(saved["categories"]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         flags = {column: f"tinyint({quoted(column)} <=> TRUE)" for column in self.flags}

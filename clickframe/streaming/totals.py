@@ -1,7 +1,8 @@
 """Stateful streams: running counts, kept in a stored table while training files arrive.
 
-Each micro-batch appends only the totals that it changed. Totals never fall, so the current value
-of a key is its largest, and a batch that is replayed after a stop changes nothing.
+Every so many micro-batches begin a new folder with a snapshot of all totals. The batches in between
+append to it only the totals that they changed, and readers need only the newest folder. Totals
+never fall, so the current value of a key is its largest, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -18,27 +19,37 @@ from clickframe.operators.reshape import aggregate, local_table
 from clickframe.operators.sequence_stats import all_pieces, vocabulary
 from clickframe.operators.target_encoding import fold_counts
 from clickframe.sources.outputs import OutputFolder
-from clickframe.streaming.files import FILES_PER_BATCH, Sinks, arriving_files
+from clickframe.sources.storage import Location
+from clickframe.streaming.files import FILES_PER_BATCH, Sink, arriving_files
+
+BATCHES_PER_SNAPSHOT = 16
 
 _TOTALS = "totals"
 _COUNTS = ("n", "n_clicks")
 
 
-def current_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The totals that a counting job has stored so far. May be read while the job runs."""
-    changes = OutputFolder(spark, output).read_table(_TOTALS)
-    keys = [column for column in changes.columns if column not in _COUNTS]
-    return aggregate(changes, keys, **{count: f"max({count})" for count in _COUNTS if count in changes.columns})
+def current_totals(spark: SparkSession, output: str) -> DataFrame | None:
+    """The totals that a counting job has stored so far, if any. May be read while the job runs."""
+    folder = OutputFolder(spark, output)
+    names = Location(spark, folder.path(_TOTALS)).names() if folder.has(_TOTALS) else []
+    newest = next((name for name in reversed(names) if folder.child(_TOTALS).has_tables(name)), None)
+    return newest and _largest(folder.child(_TOTALS).read_table(newest))
+
+
+def _largest(versions: DataFrame) -> DataFrame:
+    keys = [column for column in versions.columns if column not in _COUNTS]
+    return aggregate(versions, keys, **{count: f"max({count})" for count in _COUNTS if count in versions.columns})
 
 
 def _keep_totals(folder: OutputFolder, totals: DataFrame, every: str | None) -> DataFrame:
     def store(changed: DataFrame, batch_no: int) -> None:
-        changed.write.parquet(folder.path(_TOTALS), mode="append")
+        name = f"{_TOTALS}/from-batch-{batch_no - batch_no % BATCHES_PER_SNAPSHOT:012d}"
+        if not folder.has_tables(name) and (earlier := current_totals(changed.sparkSession, folder.root)):
+            changed = _largest(changed.unionByName(earlier))
+        changed.write.parquet(folder.path(name), mode="append")
 
-    Sinks(folder, every).run({_TOTALS: totals.writeStream.outputMode("update").foreachBatch(store)})
-    if not folder.has_tables(_TOTALS):
-        return local_table(folder.spark, [], totals.schema)
-    return current_totals(folder.spark, folder.root)
+    Sink(folder, _TOTALS, every).run(totals.writeStream.outputMode("update").foreachBatch(store))
+    return current_totals(folder.spark, folder.root) or local_table(folder.spark, [], totals.schema)
 
 
 def count_arriving_categories(

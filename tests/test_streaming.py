@@ -11,9 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickframe.functions.numbers import LABEL
+from clickframe.operators.matrices import FeatureEncoder
 from clickframe.operators.splits import HASH_BUCKET
+from clickframe.operators.target_encoding import TargetEncoder
 from clickframe.queries import streams_sql
+from clickframe.sources.outputs import OutputFolder
 from clickframe.streaming import rows, totals
+from clickframe.streaming.files import Sink, arriving_files
 from tests.helpers import assert_matches_sql, paths
 
 
@@ -40,12 +44,15 @@ def run_with_a_stop(job, table: Path, inbox: Path, output: str):
     ],
     ids=["categories", "tokens"],
 )
-def test_running_counts_count_no_file_twice(spark, awkward, tmp_path, output, job, sql):
+def test_running_counts_count_no_file_twice(spark, awkward, tmp_path, output, job, sql, monkeypatch):
+    monkeypatch.setattr(totals, "BATCHES_PER_SNAPSHOT", 2)
+
     def count(inbox):
         return job(spark, inbox, output, files_per_batch=1)
 
     counts = run_with_a_stop(count, awkward / "train_impressions.parquet", tmp_path / "in", output)
     assert_matches_sql(counts.toArrow(), sql, awkward)
+    assert {Path(file).parent.name for file in counts.inputFiles()} == {"from-batch-000000000002"}
 
 
 def test_a_watching_job_keeps_its_totals_up_to_date(spark, tmp_path, output):
@@ -58,7 +65,7 @@ def test_a_watching_job_keeps_its_totals_up_to_date(spark, tmp_path, output):
 
     def wait_for(expected):
         deadline = time.monotonic() + 120
-        while not Path(output, "totals/_SUCCESS").exists() or stored() != expected:
+        while not any(Path(output).glob("totals/*/_SUCCESS")) or stored() != expected:
             assert time.monotonic() < deadline and not job.done()
             time.sleep(0.2)
 
@@ -98,3 +105,16 @@ def test_cleaning_keeps_the_plan_and_codes_of_its_first_run(spark, awkward, tmp_
 
     cleaned = run_with_a_stop(clean, Path(test), tmp_path / "in", output)
     assert_matches_sql(cleaned.drop("event_time", "seq").toArrow(), streams_sql.STREAM_CLEAN_BY_TYPED_PLAN, awkward)
+
+
+@pytest.mark.parametrize("fit", [FeatureEncoder.fit, lambda train: TargetEncoder.fit(train, ["l_feat_14"])])
+def test_saved_state_spreads_a_stream_s_hot_key_over_a_large_lookup(spark, tmp_path, output, as_if_large, fit):
+    source, folder = str(tmp_path / "in"), OutputFolder.claim(spark, output)
+    train = spark.range(600).selectExpr("id", "IF(id % 3 = 0, NULL, string(id)) AS l_feat_14", "id % 2 AS clicked")
+    train.write.parquet(source)
+    fitted = fit(train)
+    fitted.save(folder)
+    encoded = fitted.load(folder).transform(arriving_files(folder, source, 100))
+    landed = Sink(folder, "encoded").append(encoded.selectExpr("*", "spark_partition_id() AS task"))
+    assert landed.where("l_feat_14 IS NULL").select("task").distinct().count() == 3
+    assert sorted(landed.drop("task").collect()) == sorted(fitted.transform(train).collect())
