@@ -1,11 +1,14 @@
-"""Drawing samples of the training table."""
+"""Drawing samples and folds of the training table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickframe.functions.sql import quoted
+from clickframe.functions.times import as_time
 from clickframe.operators import sampling
-from clickframe.operators.splits import SEED
+from clickframe.operators.reshape import aggregate, with_columns
+from clickframe.operators.splits import SEED, with_time_blocks
 from clickframe.sources.outputs import OutputFolder
 from clickframe.sources.tables import read_impressions
 
@@ -26,3 +29,29 @@ def draw_sample(
         raise ValueError(f"unknown method {method!r}; choose one of {', '.join(METHODS)}")
     drawn = METHODS[method](read_impressions(spark, train, labelled=True), seed=seed)
     return OutputFolder.claim(spark, output).write_table("sample", drawn)
+
+
+def deal_forward_folds(
+    spark: SparkSession,
+    train: str,
+    output: str,
+    time_column: str = "event_time",
+    time_layout: str | None = None,
+    folds: int = 3,
+) -> DataFrame:
+    """Order impressions by real time, typed or text, and write them with the forward fold that validates each."""
+    rows = read_impressions(spark, train)
+    return write_forward_folds(rows, OutputFolder.claim(spark, output), time_column, time_layout, folds)
+
+
+def write_forward_folds(
+    rows: DataFrame, folder: OutputFolder, time_column: str, time_layout: str | None, folds: int
+) -> DataFrame:
+    """Write the rows with `parsed_time`, `time_no` and `valid_fold`, and report how many times were unreadable."""
+    given = quoted(time_column)
+    timed = with_columns(rows, {"parsed_time": as_time(given, dict(rows.dtypes)[time_column], time_layout)})
+    blocks = with_time_blocks(timed, folds, "parsed_time")
+    dealt = folder.write_table("folds", with_columns(blocks, {"valid_fold": "nullif(block, 0)"}).drop("block"))
+    lost = {"missing": f"count_if({given} IS NULL)", "unreadable": f"count({given}) - count(parsed_time)"}
+    folder.report("event_times", aggregate(dealt, [], rows="count(*)", **lost).first().asDict())
+    return dealt

@@ -52,11 +52,18 @@ def fit_dictionary(train: DataFrame, columns: Sequence[str]) -> CategoryMap:
 
 
 def fit_rare_ordinal(train: DataFrame, columns: Sequence[str], min_count: int = 50) -> CategoryMap:
-    """Codes in which null is a level, and all values with fewer than `min_count` rows share one."""
-    counts = materialize(category_counts(train, columns, MISSING))
-    is_rare = f"n < {min_count} AND category != {literal(MISSING)}"
-    levels = sorted_codes(counts.selectExpr("feature", f"IF({is_rare}, {literal(RARE)}, category) AS category"))
-    return CategoryMap.of(with_rare_members(levels, counts.where(is_rare)), columns, MISSING)
+    """Codes in which null is a level, and all values with fewer than `min_count` rows share one.
+
+    A value that is spelled like the level of null belongs to it, unless it is rare.
+    """
+    counts = materialize(category_counts(train, columns))
+    is_rare, missing = f"n < {min_count} AND category IS NOT NULL", literal(MISSING)
+    level = f"IF({is_rare}, {literal(RARE)}, coalesce(category, {missing}))"
+    codes = materialize(sorted_codes(counts.selectExpr("feature", f"{level} AS category")))
+    of_null = codes.where(f"category = {missing}").selectExpr("feature", "string(NULL) AS category", "value")
+    rare_spellings = counts.where(f"{is_rare} AND category = {missing}")
+    levels = codes.join(F.broadcast(rare_spellings), ["feature", "category"], "left_anti").unionByName(of_null)
+    return CategoryMap.of(with_rare_members(levels, counts.where(is_rare)), columns)
 
 
 def to_codes(rows: DataFrame, codes: CategoryMap) -> DataFrame:

@@ -10,6 +10,7 @@ from clickframe.operators.draws import RandomOrder
 from clickframe.operators.ordering import numbered
 from clickframe.operators.reshape import with_columns
 from clickframe.operators.splits import IS_HASH_HOLDOUT, MD5_FOLD, SEED, with_label, with_tune_pool
+from clickframe.runtime import stored
 
 NEGATIVES_PER_CLICK = 2
 
@@ -61,7 +62,8 @@ def thin_negatives(train: DataFrame, ratio: int = NEGATIVES_PER_CLICK, seed: int
 
 def tune_and_final_sets(train: DataFrame, ratio: int = NEGATIVES_PER_CLICK, seed: int = SEED) -> DataFrame:
     """Two sets, named in `set_name`, that share all clicks and draw non-clicks from separate pools."""
-    rows = with_tune_pool(with_label(train))
+    # The pool takes Python to compute and is read in three passes, so it is stored first.
+    rows = stored(with_tune_pool(with_label(train)))
     final_pool, tune_pool, clicks = range(3)
     order = RandomOrder(rows, seed, "pools", f"IF(label = 1, {clicks}, int(in_tune_pool))", 3)
     wanted = ratio * order.sizes[clicks]

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from clickframe.functions.hashing import arithmetic_fold, blake2b_bucket, md5_bucket
 from clickframe.functions.numbers import LABEL
+from clickframe.functions.sql import quoted
+from clickframe.functions.times import as_time
 from clickframe.operators.draws import RandomOrder
 from clickframe.operators.ordering import numbered
 from clickframe.operators.reshape import aggregate, complete, with_columns
@@ -80,13 +82,17 @@ def kfold(rows: DataFrame, folds: int = FOLDS, *, stratified: bool = True, seed:
     )
 
 
-def with_time_blocks(train: DataFrame, folds: int = FOLDS) -> DataFrame:
+def with_time_blocks(
+    train: DataFrame, folds: int = FOLDS, column: str = "event_time", layout: str | None = None
+) -> DataFrame:
     """Add `time_no`, the place in time order from 0, and `block`.
 
     The last rows form blocks 1 to `folds`, each a (folds + 1)-th of the table, rounded down. All
-    earlier rows are block 0. Fold k validates on block k and trains on the blocks before it.
+    earlier rows are block 0. Fold k validates on block k and trains on the blocks before it. Text
+    is read by `as_time`; missing and unreadable times come last, and ties go by id.
     """
-    rows, n = numbered(train, [F.asc_nulls_last("event_time"), "id"], "time_no", first=0)
+    time = F.expr(as_time(quoted(column), dict(train.dtypes)[column], layout))
+    rows, n = numbered(train, [time.asc_nulls_last(), "id"], "time_no", first=0)
     size = n // (folds + 1)
     block = f"int(greatest({folds} - ({n - 1}L - time_no) DIV {size}, 0))" if size else "0"
     return with_columns(rows, {"block": block})

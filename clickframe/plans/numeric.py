@@ -19,6 +19,7 @@ from clickframe.operators.quantiles import exact_quantiles
 from clickframe.operators.reshape import aggregate, melt_numbers, with_columns
 from clickframe.plans.statistics import SHIFT_MARGIN, Statistics
 from clickframe.plans.steps import Step
+from clickframe.plans.tails import TailBounds
 from clickframe.runtime import together
 
 Edit = Callable[[str], str]
@@ -69,7 +70,8 @@ def _winsorize(step: Step, stats: Figures) -> Edit | Measurement:
 
 
 def _winsorize_by_stats(step: Step, stats: Figures) -> Edit:
-    return _clip(stats.get("p01", stats.get("min_value")), stats.get("p99", stats.get("max_value")))
+    bounds = TailBounds.of(stats)
+    return _clip(bounds.lower_bound, bounds.upper_bound)
 
 
 def _shifted_log(step: Step, stats: Figures) -> Edit:

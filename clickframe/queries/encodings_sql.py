@@ -61,7 +61,7 @@ FROM {CATEGORY_CELLS} GROUP BY ALL"""
 RARE_ORDINAL_ENCODE = f"""
 WITH levels AS (
     SELECT dataset, id, feature,
-        CASE WHEN v IS NULL OR v = '__NA__' THEN '__NA__'
+        CASE WHEN v IS NULL THEN '__NA__'
              WHEN {_TRAIN_ROWS} OVER (PARTITION BY feature, v) BETWEEN 1 AND 49 THEN '__RARE__' ELSE v END AS level
     FROM {CATEGORY_CELLS}
 ), codes AS (

@@ -1,12 +1,13 @@
 """Samples and splits of the training table.
 
-The operators behind these queries keep every input column; the queries show only who was drawn.
+A sample is written with all its input columns; its query shows who was drawn, as read back from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickframe.jobs.sampling import draw_sample
 from clickframe.operators import sampling, splits
 from clickframe.queries.project import TRAIN, Project
 from clickframe.runtime import in_parallel
@@ -16,6 +17,10 @@ def _train(spark: SparkSession, folder: str) -> DataFrame:
     return Project(spark, folder).table(TRAIN)
 
 
+def _delivered(spark: SparkSession, folder: str, method: str) -> DataFrame:
+    return draw_sample(*Project(spark, folder).job_arguments(TRAIN), method)
+
+
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts and weights, for all of train and for each fold's training part."""
     return splits.label_balance(_train(spark, folder))
@@ -23,27 +28,27 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def downsample_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Every click and exactly twice as many non-clicks, in shuffled order."""
-    return sampling.shuffled(sampling.downsample_negatives(_train(spark, folder))).select("id", "label", "shuffle_no")
+    return _delivered(spark, folder, "downsample").select("id", "label", "shuffle_no")
 
 
 def balanced_sample_capped(spark: SparkSession, folder: str) -> DataFrame:
     """A class-balanced sample of bounded size."""
-    return sampling.balanced_sample(_train(spark, folder)).select("id", "label")
+    return _delivered(spark, folder, "balanced").select("id", "label")
 
 
 def thin_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """A whole validation fold, and the other rows thinned to about two non-clicks per click."""
-    return sampling.thin_negatives(_train(spark, folder)).select("id", "label", "side", "keep_probability")
+    return _delivered(spark, folder, "thin").select("id", "label", "side", "keep_probability")
 
 
 def uniform_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly 200,000 rows, or all there are, in the order of drawing."""
-    return sampling.uniform_sample(_train(spark, folder)).select("id", "label", "draw_no")
+    return _delivered(spark, folder, "uniform").select("id", "label", "draw_no")
 
 
 def tune_and_final_sets(spark: SparkSession, folder: str) -> DataFrame:
     """A tuning set and a final set that share all clicks but no non-click."""
-    return sampling.tune_and_final_sets(_train(spark, folder)).select("set_name", "id", "label")
+    return _delivered(spark, folder, "tune_and_final").select("set_name", "id", "label")
 
 
 def quick_validation_samples(spark: SparkSession, folder: str) -> DataFrame:

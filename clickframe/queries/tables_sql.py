@@ -17,7 +17,7 @@ from clickframe.queries.common_sql import (
 )
 
 _HEADER = "gender,age_group,inventory_id,day_of_week,hour_of_day,seq,feat_e_4,clicked"
-_FIELD = '("(?:[^"]|"")*"|[^,"]*)'
+_FIELD = '("(?:[^"]|"")*"|[^,"][^,]*|)'
 _FLOAT_MAX = "3.4028234663852886e38"
 
 INGEST_CSV_EXPORT = f"""

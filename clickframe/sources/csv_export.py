@@ -25,8 +25,9 @@ EXPORT_FIELDS = {
     "clicked": "label",
 }
 
-# A quoted or a plain field. Spark's CSV reader would silently close a quote that was cut off.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+# A quoted field, or a plain one, in which a quote is ordinary text. Spark's CSV reader would silently
+# close a quote that was cut off.
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
 
 def _content(field: str) -> str:

@@ -8,18 +8,23 @@ from pathlib import PurePosixPath
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from clickframe.columns import feature_kinds, first_present, kind_of, require_columns
+from clickframe.columns import CODED_CATEGORIES, feature_kinds, first_present, kind_of, require_columns
 from clickframe.functions.sql import quoted
 from clickframe.operators.lookup import Lookup
-from clickframe.operators.ordering import numbered
+from clickframe.operators.ordering import running_totals
 from clickframe.operators.reshape import aggregate, with_columns
+from clickframe.runtime import materialize
 from clickframe.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
 FORMATS = {".parquet": "parquet", ".pq": "parquet", ".csv": "csv", ".txt": "csv"}
 
+# These are compared as they are spelled, so "07" must not become 7 where a file has only digits.
+_TEXT_COLUMNS = CODED_CATEGORIES | {"seq"}
+
 
 def format_of(spark: SparkSession, path: str) -> str:
     """'parquet' or 'csv' by the path's extension, or 'parts' for any other folder."""
@@ -36,11 +41,13 @@ def format_of(spark: SparkSession, path: str) -> str:
 def read_table(spark: SparkSession, path: str, *, infer_types: bool = True) -> DataFrame:
     """A Parquet file, a UTF-8 CSV file with a header, or a folder of Parquet part files.
 
-    Without `infer_types`, every column of a CSV file stays text.
+    In a CSV file, the category columns and `seq` stay text; without `infer_types`, all columns do.
     """
     file_format = format_of(spark, path)
     if file_format == "csv":
-        return spark.read.csv(path, header=True, escape='"', inferSchema=infer_types)
+        found = spark.read.csv(path, header=True, escape='"', inferSchema=infer_types).schema
+        fields = [StructField(field.name, StringType()) if field.name in _TEXT_COLUMNS else field for field in found]
+        return spark.read.csv(path, StructType(fields), header=True, escape='"')
     options = {"pathGlobFilter": "*.parquet"} if file_format == "parts" else {}
     try:
         return spark.read.options(**options).parquet(path)
@@ -51,9 +58,21 @@ def read_table(spark: SparkSession, path: str, *, infer_types: bool = True) -> D
 
 
 def with_file_order(scan: DataFrame, name: str, first: int = 1) -> DataFrame:
-    """Number the rows of a file scan by file name, then by their place in the file."""
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    return numbered(scan.selectExpr("*", f"{place} AS _place"), ["_place"], name, first).rows.drop("_place")
+    """Number the rows of a file scan by file name, then by their place in the file.
+
+    Rows stay where they are and learn only how many come before their piece of a file. Parquet
+    knows a row's place; text has to be counted as it is read, and is checkpointed for that.
+    """
+    if "row_index" in scan.select("_metadata.*").columns:
+        rows = scan.selectExpr("*", "_metadata.file_path AS _piece", "_metadata.row_index AS _tick")
+    else:
+        piece = "struct(_metadata.file_path, _metadata.file_block_start) AS _piece"
+        rows = materialize(scan.selectExpr("*", piece, "monotonically_increasing_id() AS _tick"))
+    pieces = aggregate(rows, ["_piece"], n="count(*)", first_tick="min(_tick)")
+    placed = running_totals(pieces, [], ["_piece"], {"so_far": "n"})
+    shifts = Lookup.of(placed, "_piece", f"{first} + so_far - n - first_tick")
+    shifted = shifts.attach(rows, "_piece", "_shift", spread_by="_tick")
+    return with_columns(shifted, {name: "_tick + _shift"}).drop("_piece", "_tick", "_shift")
 
 
 def read_line_table(spark: SparkSession, path: str, name_column: str) -> DataFrame:

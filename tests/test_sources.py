@@ -1,12 +1,13 @@
 """Readers, output folders and the jobs that only move or count data."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from clickframe.jobs import experiments, ingestion, profiling, submitting
+from clickframe.jobs import cleaning, experiments, ingestion, profiling, sampling, submitting
 from clickframe.jobs.common import reuse_or_build
 from clickframe.sources.csv_export import EXPORT_FIELDS
 from clickframe.sources.outputs import OutputFolder
@@ -161,3 +162,78 @@ def test_named_columns_of_a_csv_file_are_diagnosed(spark, tmp_path):
     assert (row.looks_like_id, row.looks_like_time, row.looks_like_hash, row.pearson) == (True, True, False, None)
     with pytest.raises(ValueError, match="lacks the column.* absent"):
         profiling.diagnose_columns(spark, str(source), ["absent"])
+
+
+def test_an_edit_of_equal_length_inside_a_folder_forces_a_rebuild(spark, tmp_path, output):
+    (tmp_path / "maps").mkdir()
+    values, builds = tmp_path / "maps" / "gender.json", []
+
+    def build():
+        builds.append(values.read_text())
+        return spark.range(1), spark.range(1)
+
+    for text in ('["a","b"]', None, '["b","a"]'):
+        if text:
+            values.write_text(text)
+        reuse_or_build(OutputFolder.claim(spark, output), [str(tmp_path / "maps")], build)
+    assert builds == ['["a","b"]', '["b","a"]']
+
+
+def test_a_category_has_one_code_whatever_else_its_csv_file_holds(spark, tmp_path, output):
+    (tmp_path / "train.csv").write_text("id,hour_of_day,seq,clicked\n1,07,007,1\n2,n/a,1,0\n")
+    (tmp_path / "test.csv").write_text("id,hour_of_day,seq\n3,07,5\n4,7,6\n")
+    cleaned = cleaning.clean_by_typed_plan(spark, str(tmp_path / "train.csv"), str(tmp_path / "test.csv"), output)
+    assert dict(cleaned.select("id", "hour_of_day").collect()) == {1: 0, 2: 1, 3: 0, 4: -1}
+    assert read_table(spark, str(tmp_path / "train.csv")).first().seq == "007"
+
+
+def test_parquet_rows_are_numbered_where_they_lie(spark, tmp_path):
+    for name, first in (("b", 3000), ("a", 0)):
+        pq.write_table(pa.table({"x": range(first, first + 3000)}), tmp_path / f"{name}.parquet", row_group_size=500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = read_impressions(spark, str(tmp_path))
+        assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+        assert sorted(rows.collect()) == [(n, n) for n in range(6000)]
+
+
+def test_a_quote_inside_a_plain_field_is_text(spark, tmp_path, output):
+    (tmp_path / "a.csv").write_text(f'{HEADER}\na"b"c,1,2,3,4,5,6,1\n"a"b,1,2,3,4,5,6,1\n')
+    rows = ingestion.ingest_csv_export(spark, str(tmp_path / "a.csv"), output).orderBy("id")
+    assert rows.select("gender", "status").collect() == [('a"b"c', "ok"), (None, "malformed")]
+
+
+def test_tails_are_found_under_any_of_their_headers(spark, tmp_path, output):
+    values = [-9.0, 0.0, 4.0, 9.0, float("inf"), None]
+    table, files = str(tmp_path / "t.parquet"), [tmp_path / name for name in ("train.csv", "test.csv", "keyless.csv")]
+    pq.write_table(pa.table({"id": range(6), "clicked": [0] * 6, **dict.fromkeys("xyz", values)}), table)
+    files[0].write_text("column,min,max,Q01,q99.0\nx,-8,8,-1,5\ny,-2,n/a,,\n")
+    files[1].write_text("name,MIN,p1,Q99\nx,-7,-3,4\ny,-4,nan,\n")
+    files[2].write_text("min,max\n0,1\n")
+
+    effect = cleaning.clip_to_tail_bounds(spark, table, table, output, str(files[0]), str(files[1]))
+    assert sorted(effect.where("dataset = 'test'").drop("dataset").collect()) == [
+        ("x", "q01", -1, "q99", 4, 1, 1, 7 / 4),
+        ("y", "min", -4, None, None, 1, 0, 9 / 4),
+        ("z", None, None, None, None, 0, 0, 1),
+    ]
+    assert [row.x for row in spark.read.parquet(f"{output}/train").collect()] == [-1, 0, 4, 4, None, None]
+    unbounded = cleaning.clip_to_tail_bounds(spark, table, table, output, str(files[2]), str(tmp_path / "absent.csv"))
+    assert unbounded.select("lower_bound", "upper_bound").distinct().collect() == [(None, None)]
+
+
+@pytest.mark.parametrize(
+    ("layout", "texts"),
+    [
+        ("M/d/yyyy h:mm a", ["3/9/2024 11:00 PM", "3/10/2024 12:30 AM", "3/10/2024 2:30 AM", "10/1/2024 1:00 AM"]),
+        (None, ["2024-3-9 23:00:00", "2024-03-10T00:30", "2024-03-10 02:30:00", "2024-10-01"]),
+    ],
+)
+def test_text_times_are_ordered_by_what_they_state(spark, tmp_path, output, layout, texts):
+    pq.write_table(pa.table({"id": range(6), "shown": [None, "n/a", *texts[::-1]]}), tmp_path / "t.parquet")
+    # Clocks in this zone skip from 2:00 to 3:00 on 10 March 2024.
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        dealt = sampling.deal_forward_folds(spark, str(tmp_path / "t.parquet"), output, "shown", layout, folds=2)
+        rows = dealt.orderBy("time_no").collect()
+    assert [(row.shown, row.valid_fold) for row in rows] == list(zip([*texts, None, "n/a"], [None, None, 1, 1, 2, 2]))
+    assert rows[2].parsed_time == datetime(2024, 3, 10, 2, 30)
+    assert json_file(output, "event_times.json") == {"rows": 6, "missing": 1, "unreadable": 1}
