@@ -35,20 +35,24 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     cleaning.clean_by_plan,
     cleaning.clean_by_advice,
     cleaning.clean_by_typed_plan,
+    cleaning.clip_to_tail_bounds,
     features.fit_enrichment,
     features.enrich_impressions,
     features.bin_by_fold,
     features.prepare_model_ready_tables,
     features.build_aggregate_features,
     sampling.draw_sample,
+    sampling.deal_forward_folds,
     training.train_raw_model,
     training.score_table,
     training.train_hash_holdout_predict,
+    training.trace_learning_curve,
     training.train_and_reload,
     training.train_cleaned_submit,
     training.train_aggregate_submit,
     training.train_sequence_submit,
     experiments.train_kfold_calibrate_submit,
+    experiments.search_tree_settings,
     experiments.tune_train_submit,
     experiments.repeat_seeded_runs,
     experiments.validate_forward_in_time,
@@ -80,6 +84,7 @@ _OPTION_STYLES = {
     "bool": {"action": "store_true"},
     "Sequence[str]": {"nargs": "+"},
     "TreeSettings": {"type": json.loads, "metavar": "JSON"},
+    "NetworkSettings": {"type": json.loads, "metavar": "JSON"},
 }
 
 

@@ -19,8 +19,9 @@ ROW_COLUMNS = ("id", "label", "fold", "is_held_out")
 # Trees need a number for missing values. One below all others lets a single split isolate them.
 _BELOW_ALL = -1e30
 
-# A fit is hundreds of short jobs. Starting a task for fewer rows than this costs more than it saves.
-_MIN_ROWS_PER_TASK = 15_000
+# A fit is hundreds of short jobs, whose tasks each return statistics of a fixed size.
+EXAMPLES_PER_TASK_SETTING = "spark.clickframe.examplesPerTask"
+DEFAULT_EXAMPLES_PER_TASK = 20_000
 
 # The array columns of an example, and the vector columns that Spark ML reads in their place.
 _VECTORS = {"features": "_numbers", "categories": "_categories"}
@@ -47,10 +48,13 @@ def as_examples(rows: DataFrame, **arrays: str) -> DataFrame:
 
 
 def example_table(rows: DataFrame) -> DataFrame:
-    """Checkpoint examples in evenly sized partitions and a fixed order, ready for many passes."""
-    examples = materialize(rows.hint("rebalance", "id").sortWithinPartitions("id"))
-    worthwhile_tasks = max(1, examples.count() // _MIN_ROWS_PER_TASK)
-    return examples.coalesce(worthwhile_tasks) if worthwhile_tasks < examples.rdd.getNumPartitions() else examples
+    """Checkpoint examples for many passes, in partitions of `spark.clickframe.examplesPerTask` rows.
+
+    Learners draw their row samples per partition. Partitions and their order follow from the ids
+    alone, so a model depends neither on the input's files nor on the cluster.
+    """
+    per_task = int(rows.sparkSession.conf.get(EXAMPLES_PER_TASK_SETTING, str(DEFAULT_EXAMPLES_PER_TASK)))
+    return materialize(rows.repartition(rows.count() // per_task + 1, "id").sortWithinPartitions("id"))
 
 
 def with_vectors(examples: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from clickframe.functions.sql import literal
-from clickframe.models.base import Learner, Model
+from clickframe.models.base import Learner, Model, example_table
 from clickframe.operators.reshape import aggregate, stack, with_columns
-from clickframe.runtime import in_parallel, materialize, stored
+from clickframe.runtime import in_parallel, stored
 
 
 def holding_out(examples: DataFrame, condition: str) -> DataFrame:
@@ -64,7 +64,7 @@ def cross_validate(
     def run(fold: int) -> DataFrame:
         training, scoring = examples, test
         if encode:
-            training, scoring = materialize(encode(examples, fold)), test and encode(test, fold)
+            training, scoring = example_table(encode(examples, fold)), test and encode(test, fold)
         return fit_and_predict(fold_examples(training, fold, in_time_order=in_time_order), scoring, learners, fold)
 
     return reduce(DataFrame.unionByName, in_parallel(examples.sparkSession, run, folds))

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from clickframe.functions.hashing import blake2b_buckets
 from clickframe.functions.sequence_batches import (
     Features,
+    Histories,
     asinh_inputs,
     parse_tokens,
     parse_values,
@@ -37,6 +38,7 @@ RECENT_WINDOWS = (3, 5, 10, 20)
 KNOWN_TOKENS = 100
 OTHER_TOKEN = KNOWN_TOKENS
 PADDING_TOKEN = KNOWN_TOKENS + 1
+MODEL_TOKENS = 1152
 
 _INT, _LONG, _FLOAT, _DOUBLE = pa.int32(), pa.int64(), pa.float32(), pa.float64()
 
@@ -145,13 +147,34 @@ def with_asinh_inputs(rows: DataFrame, length: int = 256, limit: float = 30.0) -
     return _with_features(rows, ASINH_INPUTS, lambda texts: asinh_inputs(parse_values(texts), length, limit))
 
 
-def with_padded_tokens(rows: DataFrame, length: int = 1152) -> DataFrame:
+def _recent_indexes(texts: pa.Array, length: int) -> Histories:
+    history, distinct = parse_tokens(texts)
+    indexes = np.where((distinct >= 0) & (distinct < KNOWN_TOKENS), distinct, OTHER_TOKEN)
+    return history.last(length).looked_up(indexes.astype(np.int32))
+
+
+def with_recency_bags(rows: DataFrame, half_lives: Sequence[float], length: int = MODEL_TOKENS) -> DataFrame:
+    """Add `bags`: for each half-life in turn, the log of each embedding index's decayed count.
+
+    The bags cover the tokens of `with_padded_tokens`. An infinite half-life counts them all alike.
+    """
+
+    def compute(texts: pa.Array) -> Features:
+        history = _recent_indexes(texts, length)
+        cells = history.rows() * PADDING_TOKEN + history.values
+        age = history.spread(history.lengths - 1) - history.positions()
+        bags = [np.bincount(cells, np.exp2(-age / half_life), len(texts) * PADDING_TOKEN) for half_life in half_lives]
+        logs = np.log1p(np.hstack([bag.reshape(-1, PADDING_TOKEN) for bag in bags]), dtype=np.float32)
+        return {"bags": Histories(logs.ravel(), np.full(len(texts), logs.shape[1])).to_arrow()}
+
+    return _with_features(rows, {"bags": pa.list_(_FLOAT)}, compute)
+
+
+def with_padded_tokens(rows: DataFrame, length: int = MODEL_TOKENS) -> DataFrame:
     """Add `tokens`, the most recent ones as exactly `length` embedding indexes, and `true_len`."""
 
     def compute(texts: pa.Array) -> Features:
-        history, distinct = parse_tokens(texts)
-        indexes = np.where((distinct >= 0) & (distinct < KNOWN_TOKENS), distinct, OTHER_TOKEN)
-        return {"tokens": history.last(length).looked_up(indexes.astype(np.int32)).to_arrow()}
+        return {"tokens": _recent_indexes(texts, length).to_arrow()}
 
     padded = f"""IF(array_min(tokens) < 0 OR array_max(tokens) >= {PADDING_TOKEN},
                     raise_error('token index outside the embedding table'),

@@ -17,6 +17,11 @@ def train_hash_holdout_predict(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_hash_holdout_predict(*Project(spark, folder).job_arguments(TRAIN, TEST))
 
 
+def boosting_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and held-out quality tree by tree, until fifty rounds set no record."""
+    return training.trace_learning_curve(*Project(spark, folder).job_arguments(TRAIN, TEST))
+
+
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of a model before it is saved and after it is loaded."""
     return training.train_and_reload(*Project(spark, folder).job_arguments(TRAIN, TEST))
@@ -50,6 +55,11 @@ def tune_train_submit(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.tune_train_submit(*_submitting(spark, folder))
 
 
+def trial_pruning_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty trials of tree settings, with each fold's score and the median that it was held against."""
+    return experiments.search_tree_settings(*Project(spark, folder).job_arguments(TRAIN))
+
+
 def repeat_seeded_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The main job with ten seeds, ranked."""
     return experiments.repeat_seeded_runs(*_submitting(spark, folder))

@@ -1,15 +1,19 @@
 """The learners, by their accuracy on held-out rows, and the search over their settings."""
 
-from dataclasses import dataclass
+import random
+from dataclasses import dataclass, replace
+from statistics import fmean, median
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickframe.jobs.experiments import TRIAL_TREES
 from clickframe.models import tuning
 from clickframe.models.inputs import token_sequence_examples, value_sequence_examples
 from clickframe.models.networks import FactorizationMachine, Perceptron
-from clickframe.models.trees import Trees
+from clickframe.models.stopping import stop_early
+from clickframe.models.trees import Trees, first_trees
 from clickframe.models.validation import cross_validate, one_row_per_id
 from clickframe.operators.reshape import local_table
 from tests.helpers import roc_auc, rows_of
@@ -46,7 +50,7 @@ class Formula:
     [
         Trees(column_share=1.0, max_trees=5),
         Perceptron(),
-        FactorizationMachine(learning_rate=0.1, weight_decay=0.0, budgets=(8, 16)),
+        FactorizationMachine(learning_rate=0.1, weight_decay=0.0, max_steps=16),
     ],
     ids=lambda learner: type(learner).__name__,
 )
@@ -63,10 +67,72 @@ def test_held_out_labels_only_decide_when_boosting_stops(crossed):
     assert roc_auc(rows_of(model.predict(crossed.where("is_held_out")).select("label", "p"))) > 0.9
 
 
-def test_click_weights_and_depth_follow_the_class_counts():
+@pytest.mark.parametrize(
+    ("costs", "min_improvement", "expected"),
+    [
+        ([5, 6, 4, 4, 4, 1], 0, (3, 5, True)),
+        ([5, 4.9, 4.8, 1], 0.1, (1, 3, True)),
+        ([None, None, 3, None], 0, (3, 4, False)),
+    ],
+)
+def test_patience_counts_rounds_without_a_record(costs, min_improvement, expected):
+    assert stop_early(costs, 2, min_improvement) == expected
+
+
+@pytest.mark.training
+def test_boosting_goes_past_bad_rounds_and_keeps_the_best_state(spark, crossed):
+    def dips_every_other_round(model, held_out):
+        return [abs(n - 26) + 10 * (n % 2) for n in range(model.stages.stages[-1].getNumTrees)]
+
+    learner = Trees(max_depth=1, patience=3)
+    model, stop = learner.boost(crossed, dips_every_other_round)
+    assert stop == (27, 30, True)
+    fitted_anew, _ = replace(learner, max_trees=3).boost(crossed)
+    assert first_trees(spark, model, 3).predict(crossed).collect() == fitted_anew.predict(crossed).collect()
+
+
+@pytest.mark.training
+def test_without_a_holdout_an_inner_split_sets_the_number_of_trees(crossed):
+    learner = Trees(max_depth=2, column_share=1.0, max_trees=24, patience=24, min_improvement=0.0, learning_rate=0.01)
+    model = learner(crossed.selectExpr("* EXCEPT (is_held_out)", "false AS is_held_out"))
+    assert model.stages.stages[-1].getNumTrees == 24
+
+
+@pytest.mark.training
+def test_a_trial_trains_with_the_settings_that_it_reports(spark):
+    inputs = "array(float(hash(id, 1)), float(hash(id, 2))) AS features"
+    noise = spark.range(0, 2000, 1, 1).selectExpr("id", "tinyint(id % 2) AS label", "id < 100 AS is_held_out", inputs)
+    trial = next(t for t in tuning.propose(replace(TRIAL_TREES, max_trees=1), 40) if t.settings["max_depth"] == 11)
+    (tree,) = trial.learner(noise).stages.stages[-1].trees
+    (with_heavy_leaves,) = replace(trial.learner, min_leaf_weight=10.0)(noise).stages.stages[-1].trees
+    assert tree.depth == 11
+    assert with_heavy_leaves.numNodes < tree.numNodes
+
+
+@pytest.mark.training
+def test_one_split_divides_a_hundred_levels_into_any_two_sets(spark):
+    examples = spark.range(0, 3000, 1, 1).selectExpr(
+        "id",
+        "tinyint(id % 2) AS label",
+        "id >= 2500 AS is_held_out",
+        "array(float(id % 7)) AS features",
+        "array(float(id % 100)) AS categories",
+    )
+    model = Trees(max_depth=1, max_trees=1, column_share=1.0, max_bins=32)(examples)
+    assert roc_auc(rows_of(model.predict(examples.where("is_held_out")).select("label", "p"))) == 1
+
+
+def test_network_settings_reach_the_learner_that_has_them():
+    settings = {"patience": 7, "factors": 9}
+    assert Perceptron().adjusted(settings) == Perceptron(patience=7)
+    assert FactorizationMachine().adjusted(settings) == FactorizationMachine(patience=7, factors=9)
+    with pytest.raises(TypeError):
+        Perceptron().adjusted({"patients": 7})
+
+
+def test_click_weights_follow_the_class_counts():
     assert [Trees(weighting=rule).click_weight(40, 10) for rule in ("none", "balanced", "upweighted")] == [1, 0.25, 1]
     assert Trees(weighting="upweighted").click_weight(0, 10) == 10
-    assert [Trees().depth(clicks, 10**9) for clicks in (0, 3200, 10**6)] == [3, 5, 8]
 
 
 @pytest.mark.parametrize(("in_time_order", "seen"), [(False, [6, 5, 3]), (True, [0, 1, 3])])
@@ -84,11 +150,12 @@ def test_each_fold_is_predicted_by_a_model_of_the_other_folds(spark, in_time_ord
 @pytest.mark.parametrize(("examples", "window"), [(value_sequence_examples, 256), (token_sequence_examples, 1152)])
 def test_sequence_inputs_depend_on_order_but_not_on_the_distant_past(spark, examples, window):
     recent = [str(i % 37) for i in range(window)]
-    histories = [recent, recent[::-1], ["99"] * 5 + recent, ["x"]]
-    rows = [(i, ",".join(history), "07", float("nan")) for i, history in enumerate(histories)] + [(4, None, None, None)]
+    histories = [recent, recent[::-1], ["99"] * 5 + recent, ["99", *recent[1:]], ["x"]]
+    rows = [(i, ",".join(history), "07", float("nan")) for i, history in enumerate(histories)] + [(5, None, None, None)]
     table = local_table(spark, rows, "id long, seq string, hour string, x double")
     found = [row.features for row in examples(table).collect()]
     assert found[0] != found[1] and found[0] == found[2]
+    assert np.abs(np.subtract(found[0], found[3])).max() > 0.1
     assert np.isfinite(found).all()
 
 
@@ -113,7 +180,7 @@ def test_the_search_prunes_weak_trials_and_survives_failed_ones(spark, dealt):
     assert len({row[1:7] for row in rows}) == 40
     assert all(low <= row[name] <= high for row in rows for name, (low, high, _) in tuning.SEARCH_SPACE.items())
     outcomes = {(row.state, len(row.fold_scores)) for row in rows}
-    assert outcomes == {("failed", 0), ("pruned", 1), ("pruned", 2), ("complete", 3)}
+    assert outcomes == {("failed", 0), ("pruned", 2), ("complete", 3)}
     best = max((row for row in rows if row.max_depth < 12), key=lambda row: row.learning_rate)
     assert [row for row in rows if row.is_best] == [best] and best.state == "complete"
 
@@ -122,3 +189,36 @@ def test_a_search_that_is_out_of_time_still_completes_one_trial(dealt):
     trials = [tuning.Trial(number, Candidate()) for number in (1, 2, 3)]
     assert tuning.search(dealt, trials, time_limit=0) is trials[0]
     assert [(t.state, len(t.fold_scores)) for t in trials] == [("complete", 3), ("pruned", 0), ("pruned", 0)]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_trials_side_by_side_are_pruned_just_as_they_would_be_in_turn(spark, monkeypatch, seed):
+    source = random.Random(seed)
+    scores = {number: [source.choice([None, *range(30)]) for _ in range(3)] for number in range(1, 41)}
+    expected, complete = [], []
+    for number, own in scores.items():
+        rows, running = [], []
+        for fold, score in enumerate(own):
+            if score is None:
+                rows = []
+                break
+            running.append(fmean(own[: fold + 1]))
+            bar = median(earlier[fold] for earlier in complete) if fold and len(complete) >= 5 else None
+            rows.append((number, fold + 1, score, running[-1], bar, bar is not None and max(running) < bar))
+            if rows[-1][-1]:
+                break
+        else:
+            complete.append(running)
+        expected += rows
+
+    def run_next_folds(examples, trials, in_time_order):
+        for trial in trials:
+            if (score := scores[trial.number][len(trial.fold_scores)]) is None:
+                trial.state = "failed"
+            else:
+                trial.fold_scores.append(score)
+
+    monkeypatch.setattr(tuning, "_run_next_folds", run_next_folds)
+    trials = tuning.propose(Trees(), 40)
+    tuning.search(None, trials)
+    assert tuning.pruning_history(spark, trials).collect() == expected
