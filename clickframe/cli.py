@@ -88,11 +88,11 @@ _OPTION_STYLES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clickframe", description="Click-prediction data work on Spark.")
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="clickframe", description="Run one job on Spark.")
     parser.add_argument("--master", help="a Spark master URL; by default the one that spark-submit sets")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -106,9 +106,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickframe").setLevel(logging.INFO)
     job, master = options.pop("job"), options.pop("master")
