@@ -82,11 +82,11 @@ def test_patience_counts_rounds_without_a_record(costs, min_improvement, expecte
 @pytest.mark.training
 def test_boosting_goes_past_bad_rounds_and_keeps_the_best_state(spark, crossed):
     def dips_every_other_round(model, held_out):
-        return [abs(n - 26) + 10 * (n % 2) for n in range(model.stages.stages[-1].getNumTrees)]
+        return [abs(n - 50) + 10 * (n % 2) for n in range(model.stages.stages[-1].getNumTrees)]
 
     learner = Trees(max_depth=1, patience=3)
     model, stop = learner.boost(crossed, dips_every_other_round)
-    assert stop == (27, 30, True)
+    assert stop == (51, 54, True)
     fitted_anew, _ = replace(learner, max_trees=3).boost(crossed)
     assert first_trees(spark, model, 3).predict(crossed).collect() == fitted_anew.predict(crossed).collect()
 
