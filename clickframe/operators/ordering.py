@@ -131,7 +131,8 @@ def running_totals(
         key = f"struct({', '.join(map(quoted, group))})"
         totals = aggregate(slices, group, **{name: f"sum({quoted(c)})" for name, c in overall.items()})
         wholes = Lookup.of(totals, key, f"struct({', '.join(overall)})")
-        rows, added = wholes.attach(rows, key, "_whole", spread_by=SLICE, keys_from=slices), [*added, "_whole.*"]
+        whole_row = ", ".join(map(quoted, table.columns))
+        rows, added = wholes.attach(rows, key, "_whole", spread_by=whole_row, keys_from=slices), [*added, "_whole.*"]
     return rows.selectExpr(*map(quoted, table.columns), *added)
 
 

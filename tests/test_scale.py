@@ -45,7 +45,8 @@ def test_running_totals_continue_across_slices(spark, as_if_large):
     table = local_table(spark, rows, "g string, place int, x int")
     result = running_totals(table, ["g"], ["place"], {"so_far": "x"}, {"total": "x"})
     assert "SinglePartition" not in plan_of(result)
-    path_of_the_rows = plan_of(running_totals(table, ["g"], ["place"], {"so_far": "x"})).partition("BroadcastExchange")[0]
+    only_running = running_totals(table, ["g"], ["place"], {"so_far": "x"})
+    path_of_the_rows = plan_of(only_running).partition("BroadcastExchange")[0]
     assert "Scan ExistingRDD" in path_of_the_rows and "Exchange" not in path_of_the_rows
     task_sizes = Counter(row[0] for row in result.selectExpr("spark_partition_id()", "so_far").collect())
     assert len(task_sizes) == 3 and max(task_sizes.values()) < 0.45 * len(rows)
