@@ -108,7 +108,10 @@ NOTICES = (
     "Content is available under {} unless otherwise noted.",
     "Use of this source code is governed by a {} that can be found in the LICENSE file.",
 )
-VERSIONS = ("", "", "", " 2.0", " 3.0", " 4.0", " 4.0 International License", ", Version 2.0", ", version 3", " or later")
+VERSIONS = (
+    *("", "", "", " 2.0", " 3.0", " 4.0"),
+    *(" 4.0 International License", ", Version 2.0", ", version 3", " or later"),
+)
 
 # Sentences that share words with licences but grant nothing.
 LOOK_ALIKES = (

@@ -23,8 +23,8 @@ from tests.llm.corpora import documents, in_order, odd_rows
 TRICKY = [
     "It's 2024, and THEY'LL say: don't!!! ''s",
     "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|><|endoftext|>",
-    "ΟΔΟΣ İstanbul ǅ ß é ́ ½ ٣ 漢字かな 한국어",
-    "emoji 🙂🙂 ΟΔΟΣ and\x1cseparators\x85of all kinds\0",
+    "ΟΔΟΣ İstanbul ǅ ß e\u0301 \u0301 ½ ٣ 漢字かな 한국어",
+    "emoji 🙂🙂 ΟΔΟΣ and\x1cseparators\x85of\u00a0all\u2028kinds\0",
     "ab" * 3000,
 ]
 
@@ -75,7 +75,7 @@ def test_any_text_is_merged_as_the_library_does(library, vocabulary, text):
 
 def test_every_settled_character_is_read_as_the_library_does(library, vocabulary):
     for characters in batched(_UNSETTLED.sub("", "".join(map(chr, range(sys.maxunicode + 1)))), 2000):
-        text = " ".join(f"a{c}.{c}̣" for c in characters)
+        text = " ".join(f"a{c}.{c}\u0323" for c in characters)
         pieces = library.pre_tokenizer.pre_tokenize_str(normalized := library.normalizer.normalize_str(text))
         assert vocabulary.words(text) == [normalized[start:end] for _, (start, end) in pieces]
 

@@ -31,7 +31,7 @@ COPIES = [
     (1, "a pair"),
     (2, "a\npair"),
     (3, "a pair "),
-    (4, "a pair"),
+    (4, "a\u00a0pair"),
     (5, "A pair"),
 ]
 
@@ -94,7 +94,8 @@ def test_one_row_of_equal_texts_stays(spark, request, large):
     docs = documents(spark, COPIES)
     kept = drop_exact_copies(docs, counters=2)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, 4, 5, 10, 900, 902, 903, 904, 905, 905, None])
+    expected = [1, 3, 4, 5, 10, 900, 902, 903, 904, 905, 905, None]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
 def test_exact_copies_match_their_sql(spark, small):
@@ -105,7 +106,7 @@ def test_exact_copies_match_their_sql(spark, small):
 
 
 @settings(deadline=None)
-@given(st.text("aAbÉé \t\n\x0b\x1c ", max_size=25))
+@given(st.text("aAbÉé \t\n\x0b\x1c\u00a0", max_size=25))
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode()) % (1 << 64) == plain_fingerprint(text)
 
