@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,9 @@ from clickframe.llm.documents import TEXT
 
 CHUNK_BYTES = 1 << 19
 
+# Spark's batches of 10,000 documents have tens of megabytes, and each task holds several copies of one.
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 # Texts travel as bytes, so that one which is not valid UTF-8 cannot fail its task.
 TEXT_BYTES = f"CAST({TEXT} AS BINARY)"
 
@@ -23,6 +26,18 @@ TEXT_BYTES = f"CAST({TEXT} AS BINARY)"
 Kernel = Callable[[pa.Array], Sequence]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches small, unless the session has made its own choice."""
+    if spark.conf.get(_BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*_BATCH_LIMIT)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that hold texts."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def chunks(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive runs of binary values of at most `max_bytes`. A larger value is a run of its own."""
     offsets = np.concatenate([[0], np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)])
@@ -47,6 +62,7 @@ def decoded_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
 
 def per_text(make_kernel: Callable[[], Kernel], result: str, values: str = TEXT_BYTES) -> Column:
     """A column of type `result`, computed from binary `values` by a kernel that each task sets up once."""
+    _limit_batches(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 

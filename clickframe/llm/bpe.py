@@ -22,7 +22,7 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickframe.llm.batches import TEXT_BYTES, Kernel, chunks, decoded, decoded_chunks, per_text
+from clickframe.llm.batches import TEXT_BYTES, Kernel, chunks, decoded, decoded_chunks, map_batches, per_text
 from clickframe.llm.transducer import Lexicon, compile_lexicon
 from clickframe.llm.vocabulary import Vocabulary
 from clickframe.llm.words import offsets_of
@@ -82,7 +82,7 @@ class Encoder:
                     yield pa.record_batch(columns | ({"decoded": codec.decode(ids)} if round_trip else {}))
 
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS text")
-        encoded = texts.mapInArrow(encode_batches, "doc_id long, ids binary" + ", decoded string" * round_trip)
+        encoded = map_batches(texts, encode_batches, "doc_id long, ids binary" + ", decoded string" * round_trip)
         return encoded.selectExpr("doc_id", f"length(ids) DIV {_ID.itemsize} AS n_tokens", "* EXCEPT (doc_id)")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def _word_counts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
                     counts.clear()
         yield as_batch(counts)
 
-    by_task = docs.selectExpr(TEXT_BYTES).mapInArrow(count, "word string, n long")
+    by_task = map_batches(docs.selectExpr(TEXT_BYTES), count, "word string, n long")
     return by_task.where(F.octet_length("word") <= _LONGEST_LISTED_WORD).groupBy("word").agg(F.sum("n").alias("n"))
 
 
