@@ -3,7 +3,7 @@
 Every passage of every document is compared, by cosine in a latent space, with the passages of the
 benchmark. A near pair is only a candidate. It counts once the item and the text around the
 passage have a long common subsequence of words, and a shorter one suffices if the item's answer is
-there too. The benchmark travels to the documents, so no text is shuffled.
+there too. The benchmark travels to the documents, so the search shuffles no text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from clickframe.llm.alignment import common_lengths, common_subsequence, shares_run
 from clickframe.llm.batches import Kernel, decoded, per_text
-from clickframe.llm.documents import TEXT
+from clickframe.llm.documents import ROW_KEY, TEXT
 from clickframe.llm.latent import PASSAGE_WORDS, Passages, fit_term_vectors, inverse_frequencies, sampled_passages
 from clickframe.llm.words import Alphabet, Words
+from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import running_totals
-from clickframe.runtime import materialize
+from clickframe.runtime import materialize, stored
 
 _MATCHES = "array<struct<share double, item_id long, evidence string, has_answer boolean, start int, end int>>"
 
@@ -87,18 +89,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: Settings
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The rows in which `find_contamination` finds nothing."""
-    searched = _searched(docs.selectExpr("struct(*) AS row", "text"), benchmark, settings)
+    searched = _searched(docs.selectExpr("struct(*) AS row", "doc_id", "text"), benchmark, settings)
     return searched.where("size(matches) = 0").select("row.*")
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
+    """Add `matches`. Workers hold one block of items at a time, and only its hits outlast it."""
     idf, sample = inverse_frequencies(docs), sampled_passages(docs, settings.sample_passages)
-    rows = docs.withColumn("matches", F.array().cast(_MATCHES))
+    earlier_hits, matches = [], F.array().cast(_MATCHES)
     for number, items in enumerate(_item_blocks(benchmark, settings.block_bytes)):
-        # Finishing one block before the next keeps a single block in the workers' memory.
-        earlier = materialize(rows) if number else rows
-        rows = earlier.withColumn("matches", F.concat("matches", _block_matches(items, sample, idf, settings)))
-    return rows
+        if number:
+            earlier_hits.append(stored(docs.select(F.expr(ROW_KEY).alias("row_key"), F.explode(matches).alias("hit"))))
+        matches = _block_matches(items, sample, idf, settings)
+    rows = docs.withColumn("matches", matches)
+    return _with_hits(rows, reduce(DataFrame.unionByName, earlier_hits)) if earlier_hits else rows
+
+
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Extend each row's `matches` by its `hits`, of which it has at most one per item."""
+    by_row = Lookup.of(hits.groupBy("row_key").agg(F.collect_set("hit").alias("hits")), "row_key", "hits")
+    keyed = rows.selectExpr("*", f"{ROW_KEY} AS row_key", "spark_partition_id() AS origin")
+    joined = by_row.attach(keyed, "row_key", "hits", spread_by="origin")
+    return joined.withColumn("matches", F.expr("IF(hits IS NULL, matches, concat(hits, matches))"))
 
 
 def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from clickframe.llm.alignment import common_lengths, common_subsequence
 from clickframe.llm.decontamination import Settings, drop_contaminated, find_contamination
 from clickframe.llm.latent import fit_term_vectors, inverse_frequencies
 from clickframe.operators.reshape import local_table
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 ITEMS = "item_id long, text string, answer string"
 
@@ -76,6 +78,16 @@ def test_copies_paraphrases_and_excerpts_are_found(spark, block_bytes):
     assert (whole.share, texts[1][whole.start : whole.end]) == (1, planted[1][0])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_go_whichever_block_holds_their_item(spark):
+    items = [(n, prose(n, 40, "bb"), None) for n in (1, 2)]
+    leaks = [(doc_id, f"{prose(n, 70)} {text}") for n, text, _ in items for doc_id in (n, n, None, 905)]
+    kept = drop_contaminated(
+        documents(spark, [*leaks, *odd_rows()]), local_table(spark, items, ITEMS), Settings(rank=16, block_bytes=1)
+    )
+    assert in_order(kept.collect()) == in_order(documents(spark, odd_rows()).collect())
+
+
 @pytest.mark.parametrize("items", [[], [(1, None, None)]])
 def test_a_benchmark_without_words_removes_nothing(spark, items):
     docs = documents(spark, [(1, None), (2, "")])
@@ -95,3 +107,25 @@ def test_retrieval_misses_nothing_in_the_sample_project(spark, small):
     found = queries.benchmark_leaks(spark, folder).selectExpr("doc_id", "inline(matches)").collect()
     assert verbatim and verbatim <= {(row.doc_id, row.item_id) for row in found}
     assert len(found) <= 1.02 * len(verbatim)
+
+
+def test_recall_holds_for_a_benchmark_far_larger_than_the_rank(spark, small):
+    """The items are made up: stretches of the documents, with none, a fifth or two fifths of their words replaced."""
+    docs, source = queries.read_table(spark, small, "documents"), random.Random(0)
+    texts = {row.doc_id: re.findall(r"[^\W_]+", row.text) for row in sorted(docs.collect())}
+    long_enough = [doc_id for doc_id, words in texts.items() if len(set(words)) > 80]
+    everyday_words = [word for words in texts.values() for word in words]
+    changes, items, origins = [(), (2,), (1, 3)], [], []
+    for item_id in range(3000):
+        origins.append(source.choice(long_enough))
+        words, length = texts[origins[-1]], source.randint(20, 60)
+        start, replaced = source.randrange(len(words) - length - 2), changes[item_id % 3]
+        stretch = enumerate(words[start : start + length])
+        question = " ".join(source.choice(everyday_words) if at % 5 in replaced else word for at, word in stretch)
+        items.append((item_id, question, " ".join(words[start + length : start + length + 2])))
+
+    report = find_contamination(docs, local_table(spark, items, ITEMS))
+    found = set(map(tuple, report.selectExpr("doc_id", "explode(matches.item_id)").collect()))
+    is_found = [(doc_id, item_id) in found for item_id, doc_id in enumerate(origins)]
+    copied, retouched, paraphrased = (fmean(is_found[change::3]) for change in range(3))
+    assert copied > 0.99 and retouched > 0.97 and paraphrased > 0.9
