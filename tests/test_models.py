@@ -84,9 +84,9 @@ def test_boosting_goes_past_bad_rounds_and_keeps_the_best_state(spark, crossed):
     def dips_every_other_round(model, held_out):
         return [abs(n - 50) + 10 * (n % 2) for n in range(model.stages.stages[-1].getNumTrees)]
 
-    learner = Trees(max_depth=1, patience=3)
+    learner = Trees(max_depth=1, patience=3, learning_rate=0.125)
     model, stop = learner.boost(crossed, dips_every_other_round)
-    assert stop == (51, 54, True)
+    assert stop == (51, 54, True) and learner.first_budget < stop.best_round
     fitted_anew, _ = replace(learner, max_trees=3).boost(crossed)
     assert first_trees(spark, model, 3).predict(crossed).collect() == fitted_anew.predict(crossed).collect()
 
