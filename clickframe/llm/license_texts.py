@@ -24,6 +24,9 @@ def _creative_commons(short: str, long: str, clause: str) -> Family:
     return Family((f"CC {short}", f"CC-{short}-4.0", f"Creative Commons {long}"), (clause,))
 
 
+# Copyright lines end in this formula even above an open licence, so it decides only where nothing else does.
+RESERVATION = "All rights reserved."
+
 FAMILIES = {
     "MIT": Family(
         ("MIT License", "MIT Licence", "Expat License", "License: MIT", "License-Identifier: MIT"),
@@ -61,6 +64,48 @@ FAMILIES = {
             "was not distributed with this file, You can obtain one",
         ),
     ),
+    "ISC": Family(
+        ("ISC License", "License: ISC", "License-Identifier: ISC"),
+        (
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted",
+        ),
+    ),
+    "Zlib": Family(
+        ("zlib License", "License: Zlib", "License-Identifier: Zlib"),
+        (
+            "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+            "and to alter it and redistribute it freely, subject to the following restrictions",
+        ),
+    ),
+    "Boost": Family(
+        ("Boost Software License", "BSL-1.0"),
+        ("unless such copies or derivative works are solely in the form of machine-executable object code",),
+    ),
+    "PSF": Family(
+        ("Python Software Foundation License", "PSF-2.0", "PSF License"),
+        ("This LICENSE AGREEMENT is between the Python Software Foundation (PSF), and the Individual or Organization",),
+    ),
+    "Artistic": Family(
+        ("Artistic License", "Artistic-2.0"),
+        ("The intent of this document is to state the conditions under which a Package may be copied",),
+    ),
+    "EPL": Family(
+        ("Eclipse Public License", "EPL-1.0", "EPL-2.0"),
+        ("The accompanying program is provided under the terms of this Eclipse Public License",),
+    ),
+    "CDDL": Family(
+        ("Common Development and Distribution License", "CDDL-1.0", "CDDL license"),
+        ("When distributing Covered Code, include this CDDL HEADER in each file",),
+    ),
+    "GFDL": Family(
+        ("GNU Free Documentation License", "GNU FDL", "GFDL-1.3", "GFDL license"),
+        (
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            "Documentation License",
+            "with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts.",
+        ),
+    ),
     "GPL": _gnu("GNU General Public License", "GPL"),
     "LGPL": _gnu("GNU Lesser General Public License", "LGPL", "GNU Library General Public License"),
     "AGPL": _gnu("GNU Affero General Public License", "AGPL"),
@@ -76,6 +121,12 @@ FAMILIES = {
     "CC-BY-ND": _creative_commons(
         "BY-ND", "Attribution-NoDerivatives", "you may not distribute the modified material."
     ),
+    "CC-BY-NC-SA": _creative_commons(
+        "BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "creativecommons.org/licenses/by-nc-sa/"
+    ),
+    "CC-BY-NC-ND": _creative_commons(
+        "BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "creativecommons.org/licenses/by-nc-nd/"
+    ),
     "public-domain": Family(
         ("CC0 1.0", "CC0 license", "Public Domain Dedication", "The Unlicense"),
         (
@@ -86,7 +137,7 @@ FAMILIES = {
     "proprietary": Family(
         ("proprietary license", "End User License Agreement"),
         (
-            "All rights reserved.",
+            RESERVATION,
             "Proprietary and confidential.",
             "No part of this publication may be reproduced without the prior written permission of the publisher.",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",

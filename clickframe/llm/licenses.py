@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
 
@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from clickframe.llm.batches import Kernel, decoded, per_text
 from clickframe.llm.documents import TEXT, TEXT_DRAW
-from clickframe.llm.license_texts import FAMILIES, LOOK_ALIKES, NOTICES, VERSIONS, Family
+from clickframe.llm.license_texts import FAMILIES, LOOK_ALIKES, NOTICES, RESERVATION, VERSIONS, Family
 from clickframe.llm.linear import SparseRows, fit_logistic, softmax
 from clickframe.llm.words import Alphabet, Words, buckets, mixed, offsets_of, places_in_runs
 
 UNKNOWN = "unknown"
-CLASSES = (UNKNOWN, *FAMILIES)
 SAMPLE_SIZE = 3000
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.7
@@ -35,6 +34,9 @@ _INTERCEPT, _OTHER_GRAM = 0, 1
 _VARIATIONS_PER_FAMILY = 400
 _SAMPLED_CHARACTERS = 400
 
+# Part of a template is judged as if it had this many word pairs, since licences share shorter legal phrases.
+_FRAGMENT_PAIRS = 16
+
 # A long paragraph is read in overlapping windows, so that a short notice inside it is not drowned.
 _WINDOW_WORDS = 48
 _WINDOW_STRIDE = 36
@@ -52,15 +54,16 @@ def _word_pairs(hashes: np.ndarray) -> set[tuple[int, int]]:
 class Templates:
     """The word pairs of every family's names and clauses."""
 
-    def __init__(self, alphabet: Alphabet):
+    def __init__(self, alphabet: Alphabet, texts: Mapping[str, Sequence[str]]):
         self._pairs = {
-            name: [_word_pairs(alphabet.words([text]).hashes) for text in (*family.names, *family.clauses)]
-            for name, family in FAMILIES.items()
+            family: {text: _word_pairs(alphabet.words([text]).hashes) for text in own} for family, own in texts.items()
         }
 
-    def similarity(self, family: str, pairs: set[tuple[int, int]]) -> float:
-        """The best share of a template's pairs in a text, or of the text's, if it has eight, in a template."""
-        return max(len(own & pairs) / min(len(own), max(8, len(pairs))) for own in self._pairs[family])
+    def similarity(self, family: str, pairs: set[tuple[int, int]], without: str | None = None) -> float:
+        """The best share of a template's pairs in a text, or of a long enough text's pairs in a template."""
+        compared = [own for text, own in self._pairs[family].items() if own and text != without]
+        size = max(_FRAGMENT_PAIRS, len(pairs))
+        return max((len(own & pairs) / min(len(own), size) for own in compared), default=0.0)
 
 
 def _grams(hashes: np.ndarray) -> np.ndarray:
@@ -68,10 +71,10 @@ def _grams(hashes: np.ndarray) -> np.ndarray:
     return np.column_stack([hashes, mixed(hashes + mixed(np.roll(hashes, 1)))])
 
 
-def _known_grams(alphabet: Alphabet) -> np.ndarray:
+def _known_grams(alphabet: Alphabet, families: Mapping[str, Family]) -> np.ndarray:
     """A hash table of the words and pairs in licence statements and look-alikes. A slot's number is its feature."""
-    names = [name + version for family in FAMILIES.values() for name in family.names for version in VERSIONS]
-    clauses = [clause for family in FAMILIES.values() for clause in family.clauses]
+    names = [name + version for family in families.values() for name in family.names for version in VERSIONS]
+    clauses = [clause for family in families.values() for clause in family.clauses]
     notices = [notice.format(name) for notice in NOTICES for name in names]
     grams = np.unique(_grams(alphabet.words([*notices, *clauses, *LOOK_ALIKES]).hashes))
     table = np.zeros(1 << _FEATURE_BITS, np.uint64)
@@ -102,7 +105,7 @@ def _corpus_paragraphs(docs: DataFrame, sample_size: int) -> list[str]:
     return [row.line for row in lines.orderBy("draw").take(sample_size)]
 
 
-def _examples(ordinary: Sequence[str]) -> Iterator[tuple[str, int]]:
+def _examples(families: Mapping[str, Family], ordinary: Sequence[str]) -> Iterator[tuple[str, int]]:
     """Texts and their classes: statements amid ordinary words, ordinary texts, and notices of unheard-of licences."""
     source = random.Random(0)
 
@@ -113,7 +116,7 @@ def _examples(ordinary: Sequence[str]) -> Iterator[tuple[str, int]]:
         return source.choice(NOTICES).format(name + source.choice(VERSIONS))
 
     def statement(family: Family) -> str:
-        if source.random() < 0.6:
+        if source.random() < 0.6 or not family.clauses:
             return notice(source.choice(family.names))
         words = source.choice(family.clauses).split()
         return " ".join(words[source.randint(0, max(0, len(words) - 10)) * (source.random() < 0.5) :])
@@ -121,7 +124,7 @@ def _examples(ordinary: Sequence[str]) -> Iterator[tuple[str, int]]:
     def embedded(text: str) -> str:
         return text if source.random() < 0.5 else f"{filler(20)} {text} {filler(20)}"
 
-    for label, family in enumerate(FAMILIES.values(), start=1):
+    for label, family in enumerate(families.values(), start=1):
         yield from ((embedded(statement(family)), label) for _ in range(_VARIATIONS_PER_FAMILY))
     yield from ((text, 0) for text in ordinary)
     for _ in range(_VARIATIONS_PER_FAMILY):
@@ -135,37 +138,52 @@ def _calibration(margins: np.ndarray, targets: np.ndarray) -> tuple[float, float
 
     Targets are smoothed as in Platt scaling, so that flawless held-out predictions don't mean certainty.
     """
-    smoothed = (targets * len(targets) + 1) / (len(targets) + len(CLASSES))
+    examples, classes = targets.shape
+    smoothed = (targets * examples + 1) / (examples + classes)
 
     def loss(choice: tuple[float, float]) -> float:
         factor, addition = choice
-        return -np.sum(smoothed * np.log(softmax(factor * margins + addition * np.eye(1, len(CLASSES))) + 1e-300))
+        return -np.sum(smoothed * np.log(softmax(factor * margins + addition * np.eye(1, classes)) + 1e-300))
 
     return min(product(np.geomspace(0.4, 2.5, 13), np.linspace(-3, 3, 13)), key=loss)
 
 
 @dataclass(frozen=True)
 class LicenseClassifier:
-    """The table of known n-grams, and calibrated weights of classes by its slots."""
+    """Each family's templates, the table of known n-grams, and calibrated weights of classes by its slots.
+
+    Class 0 is 'unknown', and the families follow in order.
+    """
 
+    templates: dict[str, tuple[str, ...]]
     known: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, sample_size: int = SAMPLE_SIZE, steps: int = 300) -> LicenseClassifier:
-        """Learn 'unknown' from lines of at most `sample_size` documents, except those that resemble a template."""
+    def fit(
+        cls,
+        docs: DataFrame,
+        families: Mapping[str, Family] = FAMILIES,
+        sample_size: int = SAMPLE_SIZE,
+        steps: int = 600,
+    ) -> LicenseClassifier:
+        """Learn the `families`, each of which needs a name, from variations of their names and clauses.
+
+        'unknown' is learned from lines of at most `sample_size` documents, except those that resemble a template.
+        """
         alphabet = Alphabet(digits=True)
-        templates, sample = Templates(alphabet), _corpus_paragraphs(docs, sample_size)
+        wordings = {name: (*family.names, *family.clauses) for name, family in families.items()}
+        templates, sample = Templates(alphabet, wordings), _corpus_paragraphs(docs, sample_size)
         sampled = alphabet.words(sample)
         ordinary = list(LOOK_ALIKES)
         for number, line in enumerate(sample):
             pairs = _word_pairs(sampled.of_text(number))
-            if all(templates.similarity(family, pairs) < MIN_SIMILARITY / 2 for family in FAMILIES):
+            if all(templates.similarity(family, pairs) < MIN_SIMILARITY / 2 for family in families):
                 ordinary.append(line)
 
-        texts, labels = zip(*_examples(ordinary))
-        words, targets = alphabet.words(texts), np.eye(len(CLASSES))[list(labels)]
-        known = _known_grams(alphabet)
+        texts, labels = zip(*_examples(families, ordinary))
+        words, targets = alphabet.words(texts), np.eye(1 + len(families))[list(labels)]
+        known = _known_grams(alphabet, families)
         rows = _features(words, words.offsets[:-1], np.diff(words.offsets), known)
         held_out, training = np.split(np.random.default_rng(0).permutation(len(texts)), [len(texts) // 5])
         weights = fit_logistic(
@@ -173,27 +191,30 @@ class LicenseClassifier:
         )
         factor, addition = _calibration(rows.select(held_out).margins(weights), targets[held_out])
         weights *= factor
-        weights[CLASSES.index(UNKNOWN), _INTERCEPT] += addition
-        return cls(known, weights)
+        weights[0, _INTERCEPT] += addition
+        return cls(wordings, known, weights)
 
     def scan(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, the sorted `families` that are confirmed, and all `findings`.
+        """`doc_id`, the sorted `families` that are confirmed, the `main_family`, and all `findings`.
 
         A finding is a paragraph in which one family is more probable than all other classes
         together. It has `start` and `end` in code points, from its first word to its last, the
         `family`, its `probability`, the `similarity` to a template and whether that `confirmed`
-        it. A null text has no findings.
+        it. A bare reservation of rights is not confirmed beside a licence. The main family is the
+        first confirmed one, as a licence names itself before the others that it cites. A null text
+        has no findings, and a text without confirmed ones has a null main family.
         """
         shared = docs.sparkSession.sparkContext.broadcast(vars(self))
 
         def make_kernel() -> Kernel:
             classifier, alphabet = LicenseClassifier(**shared.value), Alphabet(digits=True)
-            templates = Templates(alphabet)
+            templates = Templates(alphabet, classifier.templates)
             return lambda texts: classifier._findings(alphabet, templates, decoded(texts))
 
         found = docs.select("doc_id", per_text(make_kernel, _FINDINGS).alias("findings"))
-        families = "sort_array(array_distinct(filter(findings, finding -> finding.confirmed).family)) AS families"
-        return found.selectExpr("doc_id", families, "findings")
+        confirmed = "filter(findings, finding -> finding.confirmed).family"
+        summary = (f"sort_array(array_distinct({confirmed})) AS families", f"get({confirmed}, 0) AS main_family")
+        return found.selectExpr("doc_id", *summary, "findings")
 
     def _findings(self, alphabet: Alphabet, templates: Templates, texts: Sequence[str]) -> list[list[tuple]]:
         words = alphabet.words(texts)
@@ -206,16 +227,21 @@ class LicenseClassifier:
         sizes = np.minimum(_WINDOW_WORDS, borders[paragraphs + 1] - firsts)
         beliefs = softmax(_features(words, firsts, sizes, self.known).margins(self.weights))
 
+        classes, stated = (UNKNOWN, *self.templates), set()
         best: dict[tuple[int, str], tuple[float, float]] = {}
-        for window, label in zip(*np.nonzero((beliefs > MIN_PROBABILITY) & (np.array(CLASSES) != UNKNOWN))):
+        for window, label in zip(*np.nonzero((beliefs > MIN_PROBABILITY) & (np.array(classes) != UNKNOWN))):
             pairs = _word_pairs(words.hashes[firsts[window] : firsts[window] + sizes[window]])
-            key = (paragraphs[window], CLASSES[label])
+            key = (paragraphs[window], classes[label])
             best[key] = max(best.get(key, (0, 0)), (templates.similarity(key[1], pairs), beliefs[window, label]))
+            if templates.similarity(key[1], pairs, without=RESERVATION) >= MIN_SIMILARITY:
+                stated.add(key)
 
+        text_of = np.searchsorted(words.offsets, borders, "right") - 1
+        licensed = {text_of[paragraph] for paragraph, _ in stated}
         findings: list[list[tuple]] = [[] for _ in texts]
         for (paragraph, family), (similarity, probability) in best.items():
-            text = np.searchsorted(words.offsets, borders[paragraph], "right") - 1
+            text = text_of[paragraph]
             first, stop = borders[paragraph : paragraph + 2] - words.offsets[text]
-            span = words.span(text, first, stop - 1)
-            findings[text].append((*span, family, probability, similarity, similarity >= MIN_SIMILARITY))
+            confirmed = (paragraph, family) in stated if text in licensed else similarity >= MIN_SIMILARITY
+            findings[text].append((*words.span(text, first, stop - 1), family, probability, similarity, confirmed))
         return findings

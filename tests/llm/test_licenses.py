@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from clickframe.llm.license_texts import FAMILIES, Family
 from clickframe.llm.licenses import LicenseClassifier
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -16,6 +17,12 @@ STATEMENTS = {
     "Text is shared under Creative Commons Attribution-ShareAlike 3.0.": ["CC-BY-SA"],
     "Copyright 2019 Acme. All rights reserved.": ["proprietary"],
     "Released under the MIT License.\nSPDX-License-Identifier: MPL-2.0": ["MIT", "MPL"],
+    "Slides: CC BY-NC-SA 4.0.": ["CC-BY-NC-SA"],
+    "You may copy this manual under the GNU Free Documentation License.": ["GFDL"],
+    "// SPDX-License-Identifier: ISC": ["ISC"],
+    "Copyright 2019 Acme. All rights reserved.\nUse is governed by the BSD 3-Clause license.": ["BSD"],
+    "Proprietary and confidential.\nParts are released under the MIT License.": ["MIT", "proprietary"],
+    "IN NO EVENT UNLESS REQUIRED BY APPLICABLE LAW OR AGREED TO IN WRITING": [],
     "Released under the Frobnicator Community License.": [],
     "The public may apply for a fishing license at the general store.": [],
 }
@@ -39,6 +46,20 @@ def test_a_finding_spans_its_paragraph_however_long(spark, classifier):
     assert (text[finding.start : finding.end], finding.family, finding.confirmed) == (paragraph, "Apache", True)
 
 
+def test_the_main_family_is_not_one_that_is_only_cited(spark, classifier):
+    text = "All rights reserved.\nMozilla Public License Version 2.0\nSee also the GNU General Public License."
+    rows = classifier.scan(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()
+    assert [(row.main_family, row.families) for row in rows] == [("MPL", ["GPL", "MPL"]), (None, [])]
+
+
+def test_a_family_of_ones_own_can_be_learned(spark):
+    """The second licence is made up."""
+    families = {"MIT": FAMILIES["MIT"], "Frob": Family(("Frobnicator Community License",), ())}
+    docs = documents(spark, list(enumerate(["Use it under the Frobnicator Community License.", "MIT License", "Hi"])))
+    found = LicenseClassifier.fit(docs, families).scan(docs)
+    assert dict(found.select("doc_id", "main_family").collect()) == {0: "Frob", 1: "MIT", 2: None}
+
+
 def test_ordinary_and_odd_rows_have_no_findings(spark, classifier):
     rows = [*((n, prose(n, 1 + n % 30, "bb")) for n in range(500)), (500, "this " * 90), *odd_rows()]
     assert [row.findings for row in classifier.scan(documents(spark, rows)).collect()] == [[]] * len(rows)
