@@ -16,24 +16,30 @@ from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import running_totals
 
 MAX_TURNS = 512
+MAX_BYTES = 4 << 20
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
 _ORDER = ("lacks_turn", "turn", "is_spoken", "speaker", "text_hash")
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int = MAX_TURNS) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, speaker: str = "role", max_turns: int = MAX_TURNS, max_bytes: int = MAX_BYTES
+) -> DataFrame:
     """`conv_id`, `segment`, `perspective`, the rendered `text`, its `mask`, `n_turns` and `n_masked_chars`.
 
     `turns` has `conv_id`, `turn`, `role`, `text` and the column named by `speaker`. Turns with the
     role 'system' are shown to everyone and belong to no one; every other speaker gets a row. The
     mask is a list of `start` and exclusive `end` in code points.
 
-    A conversation of over `max_turns` is cut into consecutive segments, numbered from 0, each
-    rendered for those who speak in it. Turns go by number, null last; ties go system first, then by
-    speaker, then in a fixed order of their texts. Repeated rows are repeated turns. A null speaker
-    is 'unknown', a null text is empty, and null ids form one conversation. Markers inside a text or
-    name are defused with a space, so that no one can forge a turn.
+    A long conversation is cut between turns into consecutive segments, numbered from 0, each
+    rendered for those who speak in it. A segment has at most `max_turns`, and exceeds `max_bytes` by
+    less than its last turn. A system turn that opens the conversation is repeated ahead of each.
+
+    Turns go by number, null last; ties go system first, then by speaker, then in a fixed order of
+    their texts. Repeated rows are repeated turns. A null speaker is 'unknown', a null text is empty,
+    and null ids form one conversation. Markers inside a text or name are defused with a space, so
+    that no one can forge a turn.
     """
     name = f"regexp_replace(coalesce(string({quoted(speaker)}), 'unknown'), {literal(r'\s')}, ' ')"
     rows = turns.selectExpr(
@@ -45,7 +51,7 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
         f"xxhash64({TEXT}) AS text_hash",
         f"{_defused(TEXT)} AS text",
     )
-    segments = _in_segments(rows, max_turns).groupBy("conv_id", "segment")
+    segments = _in_segments(rows, max_turns, max_bytes).groupBy("conv_id", "segment")
     dialogues = segments.agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "text"))).alias("turns"))
     views = dialogues.selectExpr("*", "explode(array_distinct(filter(turns, t -> t.is_spoken).speaker)) AS perspective")
 
@@ -64,13 +70,30 @@ def _defused(text: str) -> str:
     return f"replace({text}, '<|im_', '< |im_')"
 
 
-def _in_segments(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add `segment`. Only long conversations are numbered, in range slices that spread them over many tasks."""
-    long = Lookup.of(rows.groupBy("conv_id").count().where(F.col("count") > max_turns), "conv_id", "1")
+def _in_segments(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """Add `segment`. Only long conversations are summed up, in range slices that spread them over many tasks.
+
+    A turn's load is its share of a segment's turns or of its bytes, whichever is larger.
+    """
+    capacity = max_turns * max_bytes
+    by_size = f"{max_turns}L * (octet_length(speaker) + octet_length(text))"
+    loaded = rows.selectExpr("*", f"least({capacity}L, greatest({max_bytes}L, {by_size})) AS load")
+    totals = loaded.groupBy("conv_id").agg(F.sum("load").alias("load"))
+    long = Lookup.of(totals.where(F.col("load") > capacity), "conv_id", "true")
     if long.entries.isEmpty():
         return rows.selectExpr("*", "0L AS segment")
-    spread = rows.selectExpr("*", "spark_partition_id() AS origin")
-    marked = long.attach(spread, "conv_id", "step", spread_by="turn, origin", keys_from=rows)
-    numbered = running_totals(marked.where("step = 1"), ["conv_id"], [*_ORDER, "origin"], {"place": "step"})
-    short = marked.where("step IS NULL").selectExpr(*rows.columns, "0L AS segment")
-    return short.unionByName(numbered.selectExpr(*rows.columns, f"(place - 1) DIV {max_turns} AS segment"))
+    spread = loaded.selectExpr("*", "spark_partition_id() AS origin")
+    marked = long.attach(spread, "conv_id", "is_long", spread_by="turn, origin", keys_from=rows)
+    summed = running_totals(marked.where("is_long"), ["conv_id"], [*_ORDER, "origin"], {"load_so_far": "load"})
+    cut = summed.selectExpr(*rows.columns, f"(load_so_far - load) DIV {capacity}L AS segment")
+    openings = summed.where("load_so_far = load AND NOT is_spoken")
+    short = marked.where("is_long IS NULL").selectExpr(*rows.columns, "0L AS segment")
+    return short.unionByName(cut).unionByName(_repeated(openings, cut))
+
+
+def _repeated(openings: DataFrame, cut: DataFrame) -> DataFrame:
+    """A conversation's one opening turn, for each of its later segments."""
+    by_conversation = Lookup.of(openings, "conv_id", f"struct({', '.join(_ORDER)}, text)")
+    later = cut.where("segment > 0").select("conv_id", "segment").distinct()
+    opened = by_conversation.attach(later, "conv_id", "opening", spread_by="segment")
+    return opened.where("opening IS NOT NULL").select("conv_id", "segment", "opening.*")

@@ -68,10 +68,15 @@ def scan_licenses(spark: SparkSession, documents: str, output: str) -> DataFrame
 
 
 def render_chats(
-    spark: SparkSession, turns: str, output: str, speaker: str = "role", max_turns: int = chat.MAX_TURNS
+    spark: SparkSession,
+    turns: str,
+    output: str,
+    speaker: str = "role",
+    max_turns: int = chat.MAX_TURNS,
+    max_bytes: int = chat.MAX_BYTES,
 ) -> DataFrame:
     """Render every conversation once per participant, with the mask of what that participant says."""
-    rendered = chat.rotate_perspectives(read_table(spark, turns), speaker, max_turns)
+    rendered = chat.rotate_perspectives(read_table(spark, turns), speaker, max_turns, max_bytes)
     return OutputFolder.claim(spark, output).write_table("chats", rendered)
 
 

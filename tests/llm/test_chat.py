@@ -65,6 +65,16 @@ def test_a_long_conversation_is_cut_into_segments_without_losing_a_turn(spark):
     assert [said for row in of_a for said in masked(row)] == [str(n) for n in range(0, 95, 2)]
 
 
+def test_long_texts_are_cut_between_turns_and_every_segment_keeps_the_instructions(spark):
+    texts = ["a" * 400, "b" * 400, "c" * 5000, "d" * 400, "e" * 700, "f"]
+    turns = [(None, 0, "system", None, "Be brief."), *((None, n, "user", "a", t) for n, t in enumerate(texts, start=1))]
+    views = rotate_perspectives(documents(spark, turns, TURNS), "name", max_bytes=1000).orderBy("segment").collect()
+    assert [row.segment for row in views] == [0, 1, 2]
+    assert [said for row in views for said in masked(row)] == texts
+    assert all(sum(map(len, masked(row)[:-1])) < 1000 for row in views)
+    assert all(row.text.rindex("<|im_start|>system\nBe brief.") == 0 for row in views)
+
+
 def test_every_spoken_turn_of_the_sample_project_is_masked_once(spark, small):
     spoken = queries.read_table(spark, small, "conversations").where("role <> 'system'").collect()
     views = queries.chat_perspectives(spark, small).collect()
