@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickframe.llm.archive_files import read_records, read_up_to, split_http
 from clickframe.llm.batches import CHUNK_BYTES
 
-# The header line of each version. Old crawlers left spaces in URLs and cut dates short.
-_OPENING = r"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>[0-9A-Fa-f.:-]+) (?P<date>[0-9]{8,14}) (?P<content_type>\S+)"
+# The header line of each version. Old crawlers left spaces in URLs and content types, and cut dates short.
+_CONTENT_TYPE = r"(?P<content_type>\S*(?:(?<=;) [^\s=]+=\S*)*)"
+_OPENING = rf"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>[0-9A-Fa-f.:-]+) (?P<date>[0-9]{{8,14}}) {_CONTENT_TYPE}"
 _LENGTH = r"(?P<length>[0-9]{1,18})\r?\n"
 _HEADERS = {
     1: re.compile(f"{_OPENING} {_LENGTH}"),
@@ -40,35 +41,38 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     Each has its header fields, its content divided into `http_head` and `payload`, base32 SHA-1
     digests of both and of the whole, and a `record_id` that follows from its place and content.
     Damage stops nothing and is named in `problem`: 'truncated' content, 'unparsed' bytes up to the
-    next header line, or the 'unreadable' rest of a file whose compression is broken.
+    next header line, or an 'unreadable' stretch of broken compression up to the next gzip member.
+    An `offset` counts the unpacked bytes that could be read.
     """
     return read_records(spark, path, "arc", _identified_records, _SCHEMA)
 
 
 def parse_arc(stream: BinaryIO) -> Iterator[tuple[int, dict, bytes]]:
-    """The offset, header fields and content of each record."""
-    version, offset, stray = None, 0, bytearray()
-    try:
-        while line := stream.readline(_LONGEST_LINE):
+    """The offset, header fields and content of each record of a stream like those of `open_archive`."""
+    version, offset, stray, last_gap = None, 0, bytearray(), None
+    while True:
+        try:
+            line = stream.readline(_LONGEST_LINE)
             opens_file = line.startswith(b"filedesc:")
             fields = _header_fields(line, None if opens_file else version)
-            if stray and (fields or len(stray) > CHUNK_BYTES):
-                yield offset - len(stray), {"problem": "unparsed"}, bytes(stray)
-                stray.clear()
-            if fields:
-                length = int(fields.pop("length"))
-                content = read_up_to(stream, length)
-                version = _VERSIONS.get(content[:2]) if opens_file else version
-                yield offset, fields | {"problem": "truncated" if len(content) < length else None}, content
-                offset += len(content)
-            elif stray or line.strip():
-                stray += line
-            offset += len(line)
-    except (EOFError, OSError, zlib.error):
-        yield offset - len(stray), {"problem": "unreadable"}, bytes(stray)
-    else:
-        if stray:
+            length = int(fields.pop("length")) if fields else 0
+            content = read_up_to(stream, length)
+        except zlib.error:
+            if offset != last_gap:
+                yield offset - len(stray), {"problem": "unreadable"}, bytes(stray)
+            stray, last_gap = bytearray(), offset
+            continue
+        if stray and (fields or not line or len(stray) > CHUNK_BYTES):
             yield offset - len(stray), {"problem": "unparsed"}, bytes(stray)
+            stray.clear()
+        if not line:
+            return
+        if fields:
+            version = _VERSIONS.get(content[:2]) if opens_file else version
+            yield offset, fields | {"problem": "truncated" if len(content) < length else None}, content
+        elif stray or line.strip():
+            stray += line
+        offset += len(line) + len(content)
 
 
 def _header_fields(line: bytes, version: int | None) -> dict | None:
@@ -89,10 +93,11 @@ def _identified_records(archive: str, stream: BinaryIO) -> Iterator[dict]:
         is_web = fields.get("url", "").lower().startswith(("http:", "https:"))
         head, payload = split_http(content) if is_web else (b"", content)
         block_digest = _digest(content)
+        identity = f"{archive}#{offset}-{block_digest}{fields['problem'] or ''}"
         yield fields | {
             "archive": archive,
             "offset": offset,
-            "record_id": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{offset}-{block_digest}').urn}>",
+            "record_id": f"<{uuid.uuid5(uuid.NAMESPACE_URL, identity).urn}>",
             "http_head": head,
             "payload": payload,
             "head_digest": _digest(head),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
 
@@ -16,10 +17,61 @@ from pyspark.sql.types import StructType
 from clickframe.llm.batches import CHUNK_BYTES, chunks
 from clickframe.sources.storage import Location
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_START = re.compile(b"\x1f\x8b\x08")
+_PADDING = re.compile(b"\0*")
+_INFLATED_AT_ONCE = 1 << 13
 _BLANK_LINE = re.compile(rb"\n\r?\n")
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of consecutive gzip members. One that fits a read is handed out only if its checksum holds."""
+
+    def __init__(self, stored: memoryview):
+        self._stored = stored
+        self._open_member(0)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        filled = 0
+        try:
+            while not filled and self._start < len(self._stored):
+                filled = self._inflate(target)
+        except zlib.error:
+            following = _GZIP_START.search(self._stored, self._start + 1)
+            self._open_member(following.start() if following else len(self._stored))
+            raise
+        return filled
+
+    def _open_member(self, place: int) -> None:
+        self._start = self._place = _PADDING.match(self._stored, place).end()
+        self._member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+
+    def _inflate(self, target: memoryview) -> int:
+        member, filled = self._member, 0
+        while filled < len(target) and not member.eof:
+            packed = self._stored[self._place : self._place + _INFLATED_AT_ONCE]
+            content = member.decompress(packed, len(target) - filled)
+            if not packed and not content:
+                break
+            target[filled : filled + len(content)] = content
+            filled += len(content)
+            self._place += len(packed) - len(member.unused_data if member.eof else member.unconsumed_tail)
+        if member.eof:
+            self._open_member(self._place)
+        elif not filled or filled < len(target) and self._start:
+            # A cut first member may hold a whole archive, so what there is of it is handed out before the error.
+            raise zlib.error("the file ends inside a gzip member")
+        return filled
+
+
+def open_archive(stored: bytes | pa.Buffer) -> BinaryIO:
+    """A plain or gzipped file's content. A damaged member raises `zlib.error`, and reading resumes after it."""
+    view = memoryview(stored)
+    return io.BufferedReader(_GzipMembers(view) if _GZIP_START.match(view) else pa.BufferReader(stored), CHUNK_BYTES)
+
+
 def read_up_to(stream: BinaryIO, size: int) -> bytes:
     """Like `read`, but a false `size` cannot claim more memory than the stream has bytes."""
     pieces = []
@@ -50,10 +102,8 @@ def read_records(
 
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file, content in (row for batch in batches for row in zip(*batch.columns)):
-            stored = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            stream = gzip.GzipFile(fileobj=stored) if stored.peek().startswith(_GZIP_MAGIC) else stored
             records, size = [], 0
-            for record in parse(file.as_py().removeprefix(root), stream):
+            for record in parse(file.as_py().removeprefix(root), open_archive(content.as_buffer())):
                 records.append(record)
                 if (size := size + 500 + len(record["payload"])) > CHUNK_BYTES:
                     yield pa.RecordBatch.from_struct_array(pa.array(records, record_type))
