@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from clickframe.llm.batches import CHUNK_BYTES, chunks
+from clickframe.runtime import in_parallel
 from clickframe.sources.storage import Location
 
 _GZIP_START = re.compile(b"\x1f\x8b\x08")
@@ -115,8 +116,12 @@ def read_records(
     return files.select("path", "content").mapInArrow(parse_files, schema)
 
 
-def write_records(records: DataFrame, folder: str, extension: str, compression_level: int) -> None:
-    """Write the binary `record`s into a new folder, one file per task and one gzip member per record.
+def write_records(
+    records: DataFrame, folder: str, extension: str, compression_level: int, records_per_file: int = 0
+) -> None:
+    """Write the binary `record`s into a new folder, each as one gzip member.
+
+    A task begins a new file after `records_per_file` records, or never if that is 0.
 
     Spark's text writer copies bytes as they are and commits a task's file only once, whatever is
     retried. It ends each row with a separator, so a member's closing zero byte is left to it.
@@ -132,10 +137,12 @@ def write_records(records: DataFrame, folder: str, extension: str, compression_l
             for chunk in chunks(batch["record"]):
                 yield pa.record_batch({"member": list(map(unclosed_member, batch["record"][chunk].to_pylist()))})
 
-    members = records.select("record").mapInArrow(compress, "member binary")
-    members.selectExpr("CAST(member AS STRING)").write.text(folder, compression="none", lineSep="\0")
+    def name_as_archive(name: str) -> None:
+        archive = Location(spark, f"{folder}/{name.removesuffix('.txt')}.{extension}.gz")
+        Location(spark, f"{folder}/{name}").move_to(archive)
+
     spark = records.sparkSession
-    for name in Location(spark, folder).names():
-        if name.endswith(".txt"):
-            renamed = f"{name.removesuffix('.txt')}.{extension}.gz"
-            Location(spark, f"{folder}/{name}").move_to(Location(spark, f"{folder}/{renamed}"))
+    members = records.select("record").mapInArrow(compress, "member binary")
+    writer = members.selectExpr("CAST(member AS STRING)").write.option("maxRecordsPerFile", records_per_file)
+    writer.text(folder, compression="none", lineSep="\0")
+    in_parallel(spark, name_as_archive, [name for name in Location(spark, folder).names() if name.endswith(".txt")])

@@ -15,6 +15,9 @@ from clickframe.runtime import stored
 
 COMPRESSION_LEVEL = 3
 
+# So many web pages stay below the customary gigabyte.
+RECORDS_PER_FILE = 20_000
+
 _RECORD_TYPE = """CASE
     WHEN url IS NULL THEN 'metadata'
     WHEN startswith(url, 'filedesc:') THEN 'warcinfo'
@@ -63,12 +66,14 @@ def convert_arc(
     min_revisit_bytes: int = 0,
     precedence: str = "date",
     compression_level: int = COMPRESSION_LEVEL,
+    records_per_file: int = RECORDS_PER_FILE,
 ) -> DataFrame:
     """Rewrite the ARC files below `source` as WARC files in the new folder `output`, and read those back.
 
     A file's version block becomes a 'warcinfo' record, an HTTP or DNS capture a 'response', and any
     other content a 'resource'. Bytes that belong to no record are kept in 'metadata' records. An
-    impossible date becomes the start of 1970. Converting again gives the same record ids.
+    impossible date becomes the start of 1970. Converting again gives the same record ids. No file
+    has more than `records_per_file` records, however many one task converts.
 
     Of complete HTTP captures with equal payloads of at least `min_revisit_bytes`, only the first by
     the SQL expression `precedence` keeps its payload; nulls come last, and ties go by file and
@@ -90,7 +95,7 @@ def convert_arc(
     header = rf"binary(concat_ws('\r\n', 'WARC/1.1', {lines}, '\r\n'))"
     record = rf"concat({header}, http_head, IF(is_revisit, X'', payload), binary('\r\n\r\n')) AS record"
     typed = marked.selectExpr("*", f"{_RECORD_TYPE} AS record_type")
-    write_records(typed.selectExpr(record), output, "warc", compression_level)
+    write_records(typed.selectExpr(record), output, "warc", compression_level, records_per_file)
     return read_warc(spark, output)
 
 
