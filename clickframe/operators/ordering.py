@@ -88,6 +88,14 @@ def _differs_from_previous(values: pa.Array) -> np.ndarray:
     return differs.to_numpy(zero_copy_only=False)
 
 
+def _opens_group(last: pa.RecordBatch | None, batch: pa.RecordBatch, group: Sequence[str]) -> np.ndarray:
+    """For each row, whether its group differs from that of the row before. `last` precedes the batch."""
+    before, opens = batch[:1] if last is None else last, np.zeros(len(batch), bool)
+    for key in group:
+        opens |= _differs_from_previous(pa.concat_arrays([before[key], batch[key]]))
+    return opens
+
+
 def _summed_in_place(slices: DataFrame, group: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `_here_c`, the running sum of `c` in the row's group and slice.
 
@@ -97,10 +105,7 @@ def _summed_in_place(slices: DataFrame, group: Sequence[str], columns: Sequence[
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in filter(len, batches):
-            before = batch[:1] if last is None else last
-            opens_group = np.zeros(len(batch), bool)
-            for key in group:
-                opens_group |= _differs_from_previous(pa.concat_arrays([before[key], batch[key]]))
+            opens_group = _opens_group(last, batch, group)
             for column in columns:
                 values = batch[column].fill_null(0).to_numpy().astype(np.int64)
                 sums = values.cumsum() + (0 if last is None else last[f"_here_{column}"][0].as_py())
@@ -136,11 +141,27 @@ def running_totals(
     return rows.selectExpr(*map(quoted, table.columns), *added)
 
 
-def running_maximum(table: DataFrame, group: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
-    """Add the largest non-null value of `column`, of any orderable type, in each group up to each row."""
-    slices = _in_slices(table, [*group, *order])
-    so_far = Window.partitionBy(SLICE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Each slice gets a task of its own; hashing would pile several on some tasks.
-    dealt = slices.repartitionById(max(1, slices.rdd.getNumPartitions()), SLICE)
-    rows = _with_earlier(dealt.withColumn("_here", F.max(column).over(so_far)), slices, group, "max", [column])
-    return rows.selectExpr(*map(quoted, table.columns), f"greatest(_here, _earlier_{column}) AS {name}")
+def _filled_in_place(slices: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add `_here`, the latest non-null `_mark` in the row's group and slice."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in filter(len, batches):
+            marks = batch["_mark"]
+            is_source = _opens_group(last, batch, group) | marks.is_valid().to_numpy(zero_copy_only=False)
+            sources = np.maximum.accumulate(is_source * np.arange(1, len(batch) + 1))
+            carried = marks[:1] if last is None else last["_here"]
+            batch = batch.append_column("_here", pa.concat_arrays([carried, marks]).take(sources))
+            last = batch[-1:]
+            yield batch
+
+    return slices.mapInArrow(scan, slices.selectExpr("*", "_mark AS _here").schema)
+
+
+def carried_forward(table: DataFrame, group: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
+    """Add the latest non-null value of `column` in each group up to each row. The rows are shuffled once."""
+    value = quoted(column)
+    mark = f"IF({value} IS NULL, NULL, struct(monotonically_increasing_id() AS tick, {value} AS value)) AS _mark"
+    slices = _in_slices(table, [*group, *order], mark)
+    rows = _with_earlier(_filled_in_place(slices, group), slices, group, "max", ["_mark"])
+    return rows.selectExpr(*map(quoted, table.columns), f"coalesce(_here, _earlier__mark).value AS {name}")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickframe.operators.lookup import Lookup
-from clickframe.operators.ordering import numbered, running_maximum, running_totals
+from clickframe.operators.ordering import carried_forward, numbered, running_totals
 from clickframe.operators.reshape import local_table
 from clickframe.operators.sampling import balanced_sample
 from clickframe.operators.sequence_features import with_padded_tokens, with_token_features, with_value_stats
@@ -56,9 +56,18 @@ def test_running_totals_continue_across_slices(spark, as_if_large):
         assert [(row.so_far, row.total) for row in found if row.g == group] == [(s, sums[-1]) for s in sums]
 
 
-def test_a_running_maximum_is_carried_over_slices_without_values(spark, as_if_large):
+def test_the_latest_value_is_carried_over_batches_but_not_into_the_next_group(spark, as_if_large):
+    table = spark.range(300).selectExpr("id", "nullif(id DIV 100, 0) AS g", "IF(id % 100 IN (5, 62), -id, NULL) AS v")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = dict(carried_forward(table, ["g"], ["id"], "v", "latest").select("id", "latest").collect())
+    sources = {n: [m for m in range(n - n % 100, n + 1) if m % 100 in (5, 62)] for n in range(300)}
+    assert found == {n: -own[-1] if own else None for n, own in sources.items()}
+    assert carried_forward(table.limit(0), ["g"], ["id"], "v", "latest").collect() == []
+
+
+def test_a_value_is_carried_over_slices_without_values(spark, as_if_large):
     table = spark.range(900).selectExpr("0 AS g", "id", "IF(id IN (5, 890), id, NULL) AS mark")
-    found = dict(running_maximum(table, ["g"], ["id"], "mark", "latest").select("id", "latest").collect())
+    found = dict(carried_forward(table, ["g"], ["id"], "mark", "latest").select("id", "latest").collect())
     assert found == {i: None if i < 5 else 5 if i < 890 else 890 for i in range(900)}
 
 
