@@ -1,9 +1,10 @@
 """Finding benchmark items in a corpus, copied or paraphrased, by latent semantic retrieval.
 
 Every passage of every document is compared, by cosine in a latent space, with the passages of the
-benchmark. A near pair is only a candidate. It counts once the item and the text around the
-passage have a long common subsequence of words, and a shorter one suffices if the item's answer is
-there too. The benchmark travels to the documents, so the search shuffles no text.
+benchmark. Since a passage's other words can drown a short copy, runs of the items' words are also
+looked up exactly. A near pair or an exact hit is only a candidate. It counts once the item and the
+text around it have a long common subsequence of words, and a shorter one suffices if the item's
+answer is there too. The benchmark travels to the documents, so the search shuffles no text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from clickframe.llm.alignment import common_lengths, common_subsequence, shares_
 from clickframe.llm.batches import Kernel, decoded, per_text
 from clickframe.llm.documents import ROW_KEY, TEXT
 from clickframe.llm.latent import PASSAGE_WORDS, Passages, fit_term_vectors, inverse_frequencies, sampled_passages
+from clickframe.llm.verbatim import RunIndex
 from clickframe.llm.words import Alphabet, Words
 from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import running_totals
@@ -140,25 +142,31 @@ def _block_matches(items: list[tuple], sample: DataFrame, idf: np.ndarray, setti
 
 
 class BenchmarkIndex:
-    """One block of items, with their passages in the latent space."""
+    """One block of items, with their passages in the latent space and their runs of words by hash."""
 
     def __init__(self, items: Sequence[tuple], term_vectors: np.ndarray, settings: Settings):
         self._alphabet, self._term_vectors, self._settings = Alphabet(digits=True), term_vectors, settings
         self._ids, texts, answers = zip(*items)
         self._words, self._answers = self._alphabet.words(texts), self._alphabet.words(answers)
-        passages = Passages.of(self._words)
-        sought = np.flatnonzero(np.diff(self._words.offsets)[passages.text] >= max(1, settings.min_item_words))
+        passages, sizes = Passages.of(self._words), np.diff(self._words.offsets)
+        is_aligned = sizes >= max(1, settings.min_item_words)
+        self._runs = RunIndex(self._words, np.minimum(sizes, settings.excerpt_words) * is_aligned)
+        sought = np.flatnonzero(is_aligned[passages.text])
         self._items, self._codes = passages.text[sought], passages.codes_of(sought)
         self._vectors = passages.embed(term_vectors)[sought]
         self._seed_words = _SEED_SHARE * np.count_nonzero(self._codes, axis=1)
 
     def search(self, texts: Sequence[str]) -> list[list[Match]]:
         words = self._alphabet.words(texts)
-        passages = Passages.of(words)
         best: list[dict[int, Match]] = [{} for _ in texts]
+        self._align(words, self._seeds(Passages.of(words)), best)
+        self._align(words, self._runs.hits(words), best)
+        return [list(found.values()) for found in best]
+
+    def _align(self, words: Words, candidates: Iterator[tuple[int, int, int]], best: list[dict[int, Match]]) -> None:
+        """Improve each text's `best` matches by the candidates, which are a text, a word and an item, in order."""
         aligned_up_to: dict[tuple[int, int], int] = {}
-        for passage, item in self._seeds(passages):
-            text, first_word = int(passages.text[passage]), int(passages.first_word[passage])
+        for text, first_word, item in candidates:
             share = best[text][item].share if item in best[text] else 0
             if share == 1 or first_word <= aligned_up_to.get((text, item), -1):
                 continue
@@ -167,10 +175,9 @@ class BenchmarkIndex:
             around = slice(max(0, first_word - reach), first_word + reach // 4 + PASSAGE_WORDS + reach)
             if (match := self._verify(words, text, around, item)) and match.share > share:
                 best[text][item] = match
-        return [list(found.values()) for found in best]
 
-    def _seeds(self, passages: Passages) -> Iterator[tuple[int, int]]:
-        """Each passage, in order, with every item that is near it by cosine and shares enough words."""
+    def _seeds(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
+        """Each passage's text and first word, with every item that is near it by cosine and shares enough words."""
         vectors = passages.embed(self._term_vectors)
         step = max(1, _COSINES_PER_STEP // max(1, len(self._vectors)))
         for first in range(0, len(vectors), step):
@@ -178,7 +185,8 @@ class BenchmarkIndex:
             for start in range(0, len(near), _PAIRS_PER_STEP):
                 theirs, ours = np.divmod(near[start : start + _PAIRS_PER_STEP], len(self._vectors))
                 enough = common_lengths(self._codes[ours], passages.codes_of(first + theirs)) >= self._seed_words[ours]
-                yield from zip((first + theirs[enough]).tolist(), self._items[ours[enough]].tolist())
+                seeds, items = first + theirs[enough], self._items[ours[enough]]
+                yield from zip(passages.text[seeds].tolist(), passages.first_word[seeds].tolist(), items.tolist())
 
     def _verify(self, words: Words, text: int, around: slice, item: int) -> Match | None:
         settings, sought = self._settings, self._words.of_text(item).tolist()

@@ -15,10 +15,13 @@ from clickframe.llm import queries
 from clickframe.llm.alignment import common_lengths, common_subsequence
 from clickframe.llm.decontamination import Settings, drop_contaminated, find_contamination
 from clickframe.llm.latent import fit_term_vectors, inverse_frequencies
+from clickframe.llm.verbatim import RunIndex
+from clickframe.llm.words import Alphabet
 from clickframe.operators.reshape import local_table
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 
 ITEMS = "item_id long, text string, answer string"
+ALPHABET = Alphabet(digits=True)
 
 
 def table_length(first, second) -> int:
@@ -129,3 +132,33 @@ def test_recall_holds_for_a_benchmark_far_larger_than_the_rank(spark, small):
     is_found = [(doc_id, item_id) in found for item_id, doc_id in enumerate(origins)]
     copied, retouched, paraphrased = (fmean(is_found[change::3]) for change in range(3))
     assert copied > 0.99 and retouched > 0.97 and paraphrased > 0.9
+
+
+def test_no_verbatim_leak_is_lost_in_a_crowded_latent_space(spark):
+    """The items are made up: whole ones of 5 to 15 words, and long ones of which 13 or only 12 words are quoted."""
+    short = {n: prose(n, 5 + n % 11) for n in range(110)}
+    long = {n: prose(n, 60) for n in range(110, 1500)}
+    excerpts = {n: " ".join(long[n].split()[n % 48 :][:13]) for n in range(110, 206)}
+    too_little = {n: " ".join(long[n].split()[n % 48 :][:12]) for n in range(206, 254)}
+    planted = short | excerpts | too_little
+    texts = [(n, f"{prose(9000 + n, n % 37)} 1 {text} 2 {prose(8000 + n, n % 41)}") for n, text in planted.items()]
+    benchmark = local_table(spark, [(n, text, None) for n, text in (short | long).items()], ITEMS)
+
+    found = find_contamination(documents(spark, texts), benchmark).selectExpr("doc_id", "inline(matches)").collect()
+    expected = {(n, n, "copy") for n in short} | {(n, n, "excerpt") for n in excerpts}
+    assert {(row.doc_id, row.item_id, row.evidence) for row in found} == expected
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.text("ab", max_size=7), min_size=1, max_size=5)] * 2)
+def test_exact_hits_are_those_of_brute_force(items, texts):
+    lengths = [min(3, len(item)) for item in items]
+    index = RunIndex(ALPHABET.words([" ".join(item) for item in items]), np.array(lengths))
+    expected = [
+        (number, at, item)
+        for number, text in enumerate(texts)
+        for at in range(len(text))
+        for item, length in enumerate(lengths)
+        if 0 < length <= len(text) - at and text[at : at + length] in items[item]
+    ]
+    assert sorted(index.hits(ALPHABET.words([" ".join(text) for text in texts]))) == expected
