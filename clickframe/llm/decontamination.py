@@ -9,11 +9,13 @@ answer is there too. The benchmark travels to the documents, so the search shuff
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
+from unicodedata import east_asian_width
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,14 @@ from clickframe.llm.alignment import common_lengths, common_subsequence, shares_
 from clickframe.llm.batches import Kernel, decoded, per_text
 from clickframe.llm.documents import ROW_KEY, TEXT
 from clickframe.llm.latent import PASSAGE_WORDS, Passages, fit_term_vectors, inverse_frequencies, sampled_passages
-from clickframe.llm.verbatim import RunIndex
+from clickframe.llm.verbatim import RunIndex, finest_words
 from clickframe.llm.words import Alphabet, Words
 from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import running_totals
 from clickframe.runtime import materialize, stored
 
+log = logging.getLogger(__name__)
+
 _MATCHES = "array<struct<share double, item_id long, evidence string, has_answer boolean, start int, end int>>"
 
 # A candidate pair is aligned in full if this share of the item's passage is in the other, in order.
@@ -38,6 +42,9 @@ _SEED_SHARE = 0.3
 # How much more the benchmark's passages weigh in the latent space than those sampled from the corpus.
 _BENCHMARK_EMPHASIS = 4
 
+# A Chinese, Japanese or Korean character says about as much as this many letters of an alphabet.
+_WIDE_LETTER_WEIGHT = 4
+
 _COSINES_PER_STEP = 1 << 20
 _PAIRS_PER_STEP = 1 << 11
 
@@ -54,7 +61,12 @@ class Settings:
     a 'paraphrase' if `paraphrase_share` is and its answer stands nearby. Either takes
     `min_common_words`, so a shorter item must occur word for word. It is matched as an 'excerpt' if
     `excerpt_words` of it are found in a row. Without a stated answer, an item's `closing_words` are
-    taken as its answer. Items of fewer than `min_item_words` are everyday phrases and match nothing.
+    taken as its answer.
+
+    An item of fewer than `min_item_words` is matched only word for word. Unless it has
+    `min_item_letters`, of which a Chinese, Japanese or Korean character makes four, it may be an
+    everyday phrase, so its stated answer must stand at most `answer_gap_words` from it. If it has
+    none it is skipped, like an item without words, and the number of such items is logged.
     """
 
     rank: int = 192
@@ -67,6 +79,8 @@ class Settings:
     excerpt_words: int = 13
     closing_words: int = 4
     min_item_words: int = 5
+    min_item_letters: int = 30
+    answer_gap_words: int = 16
 
 
 class Match(NamedTuple):
@@ -98,11 +112,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings
 def _searched(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
     """Add `matches`. Workers hold one block of items at a time, and only its hits outlast it."""
     idf, sample = inverse_frequencies(docs), sampled_passages(docs, settings.sample_passages)
-    earlier_hits, matches = [], F.array().cast(_MATCHES)
+    earlier_hits, matches, skipped = [], F.array().cast(_MATCHES), 0
     for number, items in enumerate(_item_blocks(benchmark, settings.block_bytes)):
         if number:
             earlier_hits.append(stored(docs.select(F.expr(ROW_KEY).alias("row_key"), F.explode(matches).alias("hit"))))
         matches = _block_matches(items, sample, idf, settings)
+        skipped += _count_skipped(items, settings)
+    if skipped:
+        log.warning("skipped %d benchmark items that are empty, or too short and without an answer", skipped)
     rows = docs.withColumn("matches", matches)
     return _with_hits(rows, reduce(DataFrame.unionByName, earlier_hits)) if earlier_hits else rows
 
@@ -126,6 +143,22 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]
         yield [tuple(item) for item in placed.where(F.col("block") == block).drop("block").collect()]
 
 
+def _are_distinctive(alphabet: Alphabet, texts: Sequence[str], settings: Settings) -> np.ndarray:
+    """Which items have enough words or letters to count without their answer."""
+    distinctive = np.diff(alphabet.words(texts).offsets) >= settings.min_item_words
+    for item in np.flatnonzero(~distinctive):
+        widths = map(east_asian_width, filter(str.isalnum, texts[item]))
+        letters = sum(_WIDE_LETTER_WEIGHT if width == "W" else 1 for width in widths)
+        distinctive[item] = letters >= settings.min_item_letters
+    return distinctive
+
+
+def _count_skipped(items: list[tuple], settings: Settings) -> int:
+    alphabet, (_, texts, answers) = Alphabet(digits=True), zip(*items)
+    has_words, has_answer = (np.diff(alphabet.words(part).offsets) > 0 for part in (texts, answers))
+    return len(items) - np.count_nonzero(has_words & (has_answer | _are_distinctive(alphabet, texts, settings)))
+
+
 def _block_matches(items: list[tuple], sample: DataFrame, idf: np.ndarray, settings: Settings) -> Column:
     spark = sample.sparkSession
     terms = Passages.of(Alphabet(digits=True).words([text for _, text, _ in items])).terms_of(slice(None))
@@ -141,6 +174,37 @@ def _block_matches(items: list[tuple], sample: DataFrame, idf: np.ndarray, setti
     return per_text(make_kernel, _MATCHES)
 
 
+class WholeItems:
+    """The items that an alignment of words can miss: those of few words, and those in an unspaced script."""
+
+    def __init__(self, alphabet: Alphabet, items: Sequence[tuple], settings: Settings):
+        self._alphabet, self._gap = alphabet, settings.answer_gap_words
+        self._ids, texts, answers = zip(*items)
+        self._words, self._answers = finest_words(alphabet, texts), finest_words(alphabet, answers)
+        self._distinctive = _are_distinctive(alphabet, texts, settings)
+        sizes, plain_sizes = np.diff(self._words.offsets), np.diff(alphabet.words(texts).offsets)
+        can_match = self._distinctive | (np.diff(self._answers.offsets) > 0)
+        sought = can_match & (sizes > 0) & ((plain_sizes < settings.min_item_words) | (plain_sizes < sizes))
+        # Each length costs a pass, so items are looked up by openings of 1, 2, 4, ... words and then compared in full.
+        openings = 2 ** np.log2(np.maximum(1, sizes)).astype(np.int64)
+        self._runs = RunIndex(self._words, openings * sought, first_only=True) if sought.any() else None
+
+    def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int, Match]]:
+        """Each word-for-word copy that counts, in order, after its text and item."""
+        if self._runs is None:
+            return
+        words = finest_words(self._alphabet, texts)
+        for text, first, item in self._runs.hits(words):
+            own, sought, answer = words.of_text(text), self._words.of_text(item), self._answers.of_text(item).tolist()
+            stop, reach = first + len(sought), self._gap + len(answer)
+            if np.array_equal(own[first:stop], sought):
+                sides = (own[max(0, first - reach) : first], own[stop : stop + reach])
+                has_answer = not answer or any(shares_run(answer, side.tolist(), len(answer)) for side in sides)
+                if has_answer or self._distinctive[item]:
+                    span = words.span(text, first, stop - 1)
+                    yield text, item, Match(1.0, self._ids[item], "copy", has_answer, *span)
+
+
 class BenchmarkIndex:
     """One block of items, with their passages in the latent space and their runs of words by hash."""
 
@@ -151,6 +215,7 @@ class BenchmarkIndex:
         passages, sizes = Passages.of(self._words), np.diff(self._words.offsets)
         is_aligned = sizes >= max(1, settings.min_item_words)
         self._runs = RunIndex(self._words, np.minimum(sizes, settings.excerpt_words) * is_aligned)
+        self._whole_items = WholeItems(self._alphabet, items, settings)
         sought = np.flatnonzero(is_aligned[passages.text])
         self._items, self._codes = passages.text[sought], passages.codes_of(sought)
         self._vectors = passages.embed(term_vectors)[sought]
@@ -161,6 +226,9 @@ class BenchmarkIndex:
         best: list[dict[int, Match]] = [{} for _ in texts]
         self._align(words, self._seeds(Passages.of(words)), best)
         self._align(words, self._runs.hits(words), best)
+        for text, item, match in self._whole_items.search(texts):
+            if item not in best[text] or best[text][item].share < 1:
+                best[text][item] = match
         return [list(found.values()) for found in best]
 
     def _align(self, words: Words, candidates: Iterator[tuple[int, int, int]], best: list[dict[int, Match]]) -> None:

@@ -2,34 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from clickframe.llm.words import Words, buckets, mixed
+from clickframe.llm.words import Alphabet, Words, buckets, mixed, offsets_of
 
 _FILTER_BITS = 22
 
+# Scripts that leave no spaces between words: Thai and Lao, Myanmar, Khmer, and Chinese and Japanese.
+_UNSPACED = re.compile(
+    r"[฀-໿က-႟ក-៿"
+    r"々-ㄯㇰ-鿿豈-﫿ｦ-ﾟ\U00020000-\U0003ffff]+"
+)
+
+
+def finest_words(alphabet: Alphabet, texts: Sequence[str]) -> Words:
+    """The texts' words, with each letter of an unspaced script as one, since a quotation may start at any of them."""
+    spaced = alphabet.words([_UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", text) for text in texts])
+    letters = np.flatnonzero(alphabet.fold(" ".join(["", *texts, ""])))
+    firsts, text_starts = offsets_of(spaced.ends - spaced.starts), offsets_of([len(text) + 1 for text in texts]) + 1
+    return Words(spaced.hashes, spaced.offsets, letters[firsts[:-1]], letters[firsts[1:] - 1] + 1, text_starts)
+
 
 def _run_hashes(words: Words, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
     """Each length, with the hash of the run of so many words from every place. Runs may cross the texts' borders."""
-    hashes = np.ones(len(words.hashes) + 1, np.uint64)
-    for length in range(1, max(lengths, default=0) + 1):
-        hashes = mixed(hashes[:-1] + words.hashes[length - 1 :])
-        if length in lengths:
-            yield length, hashes
+
+    def joined(hashes: np.ndarray, shift: int) -> np.ndarray:
+        return mixed(mixed(hashes[:-shift]) + hashes[shift:] + np.uint64(shift)) if shift else hashes
+
+    # Runs are doubled, and two that overlap make up any length in between.
+    hashes, size = words.hashes, 1
+    for length in sorted(lengths):
+        while 2 * size <= length:
+            hashes, size = joined(hashes, size), 2 * size
+        yield length, joined(hashes, length - size)
 
 
 class RunIndex:
-    """Every run of `lengths[i]` words in item i. An item whose length is 0 is not sought."""
+    """Every run of `lengths[i]` words in item i, or only its first. An item whose length is 0 is not sought."""
 
-    def __init__(self, items: Words, lengths: np.ndarray):
+    def __init__(self, items: Words, lengths: np.ndarray, *, first_only: bool = False):
         self._lengths = set(lengths.tolist()) - {0}
         item = np.repeat(np.arange(len(lengths)), np.diff(items.offsets))
         words_left = items.offsets[item + 1] - np.arange(len(item))
+        starts_run = words_left >= (np.diff(items.offsets) if first_only else lengths)[item]
         runs = [np.empty((0, 2), np.uint64)]
         for length, hashes in _run_hashes(items, self._lengths):
-            places = np.flatnonzero((lengths[item] == length) & (words_left >= length))
+            places = np.flatnonzero((lengths[item] == length) & starts_run)
             runs.append(np.column_stack([hashes[places], item[places].astype(np.uint64)]))
         entries = np.concatenate(runs)
         entries = entries[np.argsort(entries[:, 0], kind="stable")]

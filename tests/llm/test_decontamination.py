@@ -162,3 +162,36 @@ def test_exact_hits_are_those_of_brute_force(items, texts):
         if 0 < length <= len(text) - at and text[at : at + length] in items[item]
     ]
     assert sorted(index.hits(ALPHABET.words([" ".join(text) for text in texts]))) == expected
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 500])
+def test_items_of_few_words_count_if_they_are_long_or_stand_with_their_answer(spark, caplog, block_bytes):
+    """The questions and the documents are made up."""
+    items = [
+        (1, "Thank you very much", None),
+        (2, "小明有五个苹果，吃了两个，还剩几个？", None),
+        (3, "日本で一番高い山は何ですか。", "富士山"),
+        (4, "Capital of Australia?", "Canberra"),
+        (5, "Define electroencephalographic desynchronisation", None),
+        (6, "甲有三本，乙有四本，丙有五本，丁有六本，共有几本？", None),
+        (7, "Cat or dog?", "dog"),
+        (8, None, "seven"),
+    ]
+    planted = {
+        1: ("Thank you very much for reading.", []),
+        2: ("🙂 请问小明有五个苹果,吃了两个,还剩几个呢", [(2, "小明有五个苹果,吃了两个,还剩几个")]),
+        3: ("小明有五个苹果，吃了两个，还剩三个。", []),
+        4: ("問1日本で一番高い山は何ですか", [(3, "日本で一番高い山は何ですか")]),
+        5: ("CAPITAL of Australia? The answer is Canberra.", [(4, "CAPITAL of Australia")]),
+        6: (f"The capital of Australia {prose(1, 50)} Canberra", []),
+        7: (f"{items[4][1]}.", [(5, items[4][1])]),
+        8: (f"已知{items[5][1]}", [(6, items[5][1][:-1])]),
+        9: ("Bring your cat or dog.", []),
+    }
+    texts = {n: f"{prose(n, 40)} {passage} {prose(-n, 40)}" for n, (passage, _) in planted.items()}
+    docs, benchmark = documents(spark, [*texts.items(), *odd_rows()]), local_table(spark, items, ITEMS)
+
+    for row in find_contamination(docs, benchmark, Settings(block_bytes=block_bytes)).collect():
+        found = [(match.item_id, texts[row.doc_id][match.start : match.end]) for match in row.matches]
+        assert found == planted.get(row.doc_id, ("", []))[1]
+    assert "skipped 2 benchmark items" in caplog.text
