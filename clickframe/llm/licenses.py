@@ -12,7 +12,7 @@ import random
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import chain, pairwise, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -58,6 +58,7 @@ class Templates:
         self._pairs = {
             family: {text: _word_pairs(alphabet.words([text]).hashes) for text in own} for family, own in texts.items()
         }
+        self.most_words = int(np.diff(alphabet.words(list(chain(*texts.values()))).offsets).max(initial=0))
 
     def similarity(self, family: str, pairs: set[tuple[int, int]], without: str | None = None) -> float:
         """The best share of a template's pairs in a text, or of a long enough text's pairs in a template."""
@@ -65,6 +66,20 @@ class Templates:
         size = max(_FRAGMENT_PAIRS, len(pairs))
         return max((len(own & pairs) / min(len(own), size) for own in compared), default=0.0)
 
+    def completed(self, family: str, part: set[tuple[int, int]], around: set[tuple[int, int]]) -> dict[str, float]:
+        """Each template that a part of a text has pairs of, with the share of its pairs in the text around that part.
+
+        Sister licences differ in a word or two, so a template is left out if another family's has all
+        of these pairs and more.
+        """
+        shared = {text: own & around for text, own in self._pairs[family].items() if own & part}
+        rivals = [own & around for other, texts in self._pairs.items() if other != family for own in texts.values()]
+        return {
+            text: len(found) / len(self._pairs[family][text])
+            for text, found in shared.items()
+            if not any(found < rival for rival in rivals)
+        }
+
 
 def _grams(hashes: np.ndarray) -> np.ndarray:
     """Each word's hash beside that of the pair which it closes."""
@@ -230,10 +245,16 @@ class LicenseClassifier:
         classes, stated = (UNKNOWN, *self.templates), set()
         best: dict[tuple[int, str], tuple[float, float]] = {}
         for window, label in zip(*np.nonzero((beliefs > MIN_PROBABILITY) & (np.array(classes) != UNKNOWN))):
-            pairs = _word_pairs(words.hashes[firsts[window] : firsts[window] + sizes[window]])
-            key = (paragraphs[window], classes[label])
-            best[key] = max(best.get(key, (0, 0)), (templates.similarity(key[1], pairs), beliefs[window, label]))
-            if templates.similarity(key[1], pairs, without=RESERVATION) >= MIN_SIMILARITY:
+            paragraph, family = key = (paragraphs[window], classes[label])
+            first, stop, reach = firsts[window], firsts[window] + sizes[window], templates.most_words
+            pairs = _word_pairs(words.hashes[first:stop])
+            # A window's edge may cut a clause, which is then followed into the rest of the paragraph.
+            around = words.hashes[max(borders[paragraph], first - reach) : min(borders[paragraph + 1], stop + reach)]
+            shares = templates.completed(family, pairs, _word_pairs(around)) if len(around) > sizes[window] else {}
+            similarity = max([templates.similarity(family, pairs), *shares.values()])
+            best[key] = max(best.get(key, (0, 0)), (similarity, beliefs[window, label]))
+            shares.pop(RESERVATION, None)
+            if max([templates.similarity(family, pairs, without=RESERVATION), *shares.values()]) >= MIN_SIMILARITY:
                 stated.add(key)
 
         text_of = np.searchsorted(words.offsets, borders, "right") - 1

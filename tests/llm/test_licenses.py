@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 
 from clickframe.llm.license_texts import FAMILIES, Family
-from clickframe.llm.licenses import LicenseClassifier
+from clickframe.llm.licenses import LicenseClassifier, Templates
+from clickframe.llm.words import Alphabet
 from tests.llm.corpora import documents, odd_rows, prose
 
 STATEMENTS = {
@@ -46,6 +49,21 @@ def test_a_finding_spans_its_paragraph_however_long(spark, classifier):
     assert (text[finding.start : finding.end], finding.family, finding.confirmed) == (paragraph, "Apache", True)
 
 
+@pytest.mark.parametrize(("family", "clause"), [("MIT", 0), ("Apache", 1), ("MPL", 0)])
+def test_a_long_clause_is_confirmed_wherever_it_stands_in_a_paragraph(spark, classifier, family, clause):
+    rows = [(n, f"{prose(n, 72 + n)} {FAMILIES[family].clauses[clause]} {prose(-n, 100)}") for n in range(36)]
+    found = classifier.scan(documents(spark, rows)).collect()
+    assert [(row.main_family, row.families) for row in found] == [(family, [family])] * len(rows)
+
+
+def test_a_cut_notice_is_not_completed_as_that_of_a_sister_licence():
+    alphabet, notice = Alphabet(digits=True), FAMILIES["LGPL"].clauses[0]
+    templates = Templates(alphabet, {name: family.clauses for name, family in FAMILIES.items()})
+    pairs = list(pairwise(alphabet.words([notice]).hashes.tolist()))
+    assert templates.completed("LGPL", set(pairs[:11]), set(pairs))[notice] == 1
+    assert templates.completed("GPL", set(pairs[:11]), set(pairs)) == {}
+
+
 def test_the_main_family_is_not_one_that_is_only_cited(spark, classifier):
     text = "All rights reserved.\nMozilla Public License Version 2.0\nSee also the GNU General Public License."
     rows = classifier.scan(documents(spark, [(1, text), (2, None)])).orderBy("doc_id").collect()
