@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from clickframe.models.base import EXAMPLES_PER_TASK_SETTING, MAX_EXAMPLES_PER_TASK, example_table, training_tasks
 from clickframe.operators.lookup import Lookup
 from clickframe.operators.ordering import carried_forward, numbered, running_totals
 from clickframe.operators.reshape import local_table
@@ -35,6 +36,16 @@ def test_rows_are_numbered_across_slices(spark, as_if_large):
     assert dict(rows.collect()) == {2997 - 3 * i: 5 + i for i in range(1000)}
 
 
+def test_large_example_tables_get_larger_tasks_and_keep_every_row(spark):
+    rows = spark.range(600_000)
+    examples = example_table(rows)
+    assert (examples.rdd.getNumPartitions(), examples.count()) == (12, 600_000)
+    with settings(spark, {EXAMPLES_PER_TASK_SETTING: "20000"}):
+        assert example_table(rows).rdd.getNumPartitions() == 31
+    assert [training_tasks(n) for n in (0, 6000, 60_000, 6_000_000)] == [1, 1, 4, 35]
+    assert 10**9 / training_tasks(10**9) <= MAX_EXAMPLES_PER_TASK
+
+
 def test_an_empty_table_is_numbered_too(spark):
     rows, total = numbered(spark.range(0), ["id"], "place")
     assert (rows.collect(), total) == ([], 0)
