@@ -8,7 +8,8 @@ import pytest
 
 from clickframe.jobs import features
 from clickframe.operators import user_functions
-from clickframe.operators.gaussianize import Z_LIMIT
+from clickframe.operators.enrichment import Enricher
+from clickframe.operators.gaussianize import Z_LIMIT, Gaussianizer
 from clickframe.operators.reshape import local_table, stack
 from clickframe.operators.schema import restore_integers
 from clickframe.operators.target_encoding import TargetEncoder
@@ -109,6 +110,23 @@ def test_model_ready_tables_from_files_without_ids_and_with_odd_column_names(spa
     assert sorted(found) == [("0", 1.0, 0, False), ("1", -1.0, 0, True), ("TEST_0", 1.0, -1, True)]
 
 
+@pytest.mark.parametrize("history", ["concat_ws(',', id % 7, id % 3, IF(id % 5 = 0, 'x', NULL))", "string(NULL)"])
+def test_packed_token_shares_get_the_scores_of_separate_columns(spark, history):
+    rows = spark.range(0, 60, 1, 2).selectExpr("id", "string(id % 2) AS gender", f"{history} AS seq", "1 AS clicked")
+    enricher = Enricher.fit(rows)
+    layout, wide = enricher.array_columns, enricher.spread_arrays(enricher.transform(rows))
+    expected = Gaussianizer.fit(wide, ["entropy", *layout["vocab_ratios"], *layout["hashed_bag"]]).transform(wide)
+    packed = enricher.transform(rows, packed=True)
+    found = Gaussianizer.fit(packed, ["entropy"], packed=layout).transform(packed, layout)
+    assert found.dtypes == expected.dtypes and rows_of(found) == rows_of(expected)
+
+
+def test_model_ready_tables_are_written_without_dictionaries(spark, tiny, output):
+    features.prepare_model_ready_tables(spark, *paths(tiny, "train_impressions", "test_impressions"), output)
+    group = pq.read_metadata(next(Path(output, "model_ready/train").glob("*.parquet"))).row_group(0)
+    assert not any(group.column(place).has_dictionary_page for place in range(group.num_columns))
+
+
 def test_a_row_is_never_encoded_by_the_labels_of_its_own_fold(spark):
     # Ids that are equal modulo 5 share a fold, so 'one_fold' occurs in no other.
     rows = [(5 * i, "one_fold", 1) for i in range(20)] + [(1000 + i, "rare", 0) for i in range(19)]
