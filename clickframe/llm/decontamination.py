@@ -19,13 +19,13 @@ from unicodedata import east_asian_width
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickframe.llm.alignment import common_lengths, common_subsequence, shares_run
 from clickframe.llm.batches import Kernel, decoded, per_text
 from clickframe.llm.documents import ROW_KEY, TEXT
-from clickframe.llm.latent import PASSAGE_WORDS, Passages, fit_term_vectors, inverse_frequencies, sampled_passages
+from clickframe.llm.latent import PASSAGE_WORDS, Passages, corpus_sketch, fit_term_vectors, inverse_frequencies
 from clickframe.llm.verbatim import RunIndex, finest_words
 from clickframe.llm.words import Alphabet, Words
 from clickframe.operators.lookup import Lookup
@@ -39,7 +39,7 @@ _MATCHES = "array<struct<share double, item_id long, evidence string, has_answer
 # A candidate pair is aligned in full if this share of the item's passage is in the other, in order.
 _SEED_SHARE = 0.3
 
-# How much more the benchmark's passages weigh in the latent space than those sampled from the corpus.
+# How much more the benchmark's passages weigh in the latent space than all those of the corpus.
 _BENCHMARK_EMPHASIS = 4
 
 # A Chinese, Japanese or Korean character says about as much as this many letters of an alphabet.
@@ -53,9 +53,8 @@ _PAIRS_PER_STEP = 1 << 11
 class Settings:
     """How candidates are retrieved, and what makes one a match.
 
-    The latent space has `rank` dimensions. It is fitted on the benchmark and on at most
-    `sample_passages` of the corpus, with term weights from all of the corpus. A benchmark of over
-    `block_bytes` is searched one block after another.
+    The latent space has `rank` dimensions. It is fitted on every passage of the benchmark and of
+    the corpus. A benchmark of over `block_bytes` is searched one block after another.
 
     An item is matched as a 'copy' if the share `copy_share` of its words is found in order, and as
     a 'paraphrase' if `paraphrase_share` is and its answer stands nearby. Either takes
@@ -70,7 +69,6 @@ class Settings:
     """
 
     rank: int = 192
-    sample_passages: int = 12_000
     block_bytes: int = 2 << 20
     min_cosine: float = 0.5
     copy_share: float = 0.7
@@ -111,12 +109,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Settings
 
 def _searched(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
     """Add `matches`. Workers hold one block of items at a time, and only its hits outlast it."""
-    idf, sample = inverse_frequencies(docs), sampled_passages(docs, settings.sample_passages)
+    idf = inverse_frequencies(docs)
+    corpus = corpus_sketch(docs, idf, settings.rank)
     earlier_hits, matches, skipped = [], F.array().cast(_MATCHES), 0
     for number, items in enumerate(_item_blocks(benchmark, settings.block_bytes)):
         if number:
             earlier_hits.append(stored(docs.select(F.expr(ROW_KEY).alias("row_key"), F.explode(matches).alias("hit"))))
-        matches = _block_matches(items, sample, idf, settings)
+        matches = _block_matches(docs.sparkSession, items, corpus, idf, settings)
         skipped += _count_skipped(items, settings)
     if skipped:
         log.warning("skipped %d benchmark items that are empty, or too short and without an answer", skipped)
@@ -159,12 +158,13 @@ def _count_skipped(items: list[tuple], settings: Settings) -> int:
     return len(items) - np.count_nonzero(has_words & (has_answer | _are_distinctive(alphabet, texts, settings)))
 
 
-def _block_matches(items: list[tuple], sample: DataFrame, idf: np.ndarray, settings: Settings) -> Column:
-    spark = sample.sparkSession
+def _block_matches(
+    spark: SparkSession, items: list[tuple], corpus: np.ndarray, idf: np.ndarray, settings: Settings
+) -> Column:
     terms = Passages.of(Alphabet(digits=True).words([text for _, text, _ in items])).terms_of(slice(None))
-    weight = math.sqrt(max(1, _BENCHMARK_EMPHASIS * sample.count() / len(terms)))
+    weight = math.sqrt(_BENCHMARK_EMPHASIS / len(terms))
     own = spark.createDataFrame(pa.table({"terms": list(terms)})).withColumn("weight", F.lit(weight))
-    term_vectors = fit_term_vectors(own.unionByName(sample.withColumn("weight", F.lit(1.0))), idf, settings.rank)
+    term_vectors = fit_term_vectors(own, idf, settings.rank, corpus)
     shared = spark.sparkContext.broadcast((items, term_vectors))
 
     def make_kernel() -> Kernel:

@@ -8,16 +8,14 @@ once per block, which keeps a word that is repeated over and over from drowning
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clickframe.llm.batches import TEXT_BYTES, Kernel, decoded, decoded_chunks, map_batches, per_text
-from clickframe.llm.documents import TEXT_DRAW
+from clickframe.llm.batches import TEXT_BYTES, decoded_chunks, map_batches
 from clickframe.llm.words import Alphabet, Words, buckets, offsets_of, places_in_runs
 from clickframe.runtime import materialize
 
@@ -31,8 +29,15 @@ _OVERSAMPLING = 16
 _POWER_ITERATIONS = 1
 _PASSAGES_PER_TASK = 4096
 _BLOCKS_PER_STEP = 256
+_BLOCKS_PER_SORT = 8192
 _BANDS = 32
 
+# A task's product has megabytes however little it reads, so each task reads several splits of the corpus.
+_SPLITS_PER_TASK = 8
+
+# Adds A'AQ of a task's batches to a product, given that and Q. Returns the number of A's rows.
+_Multiplier = Callable[[Iterator[pa.RecordBatch], np.ndarray, np.ndarray], int]
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -72,14 +77,46 @@ class Passages:
 
     def embed(self, term_vectors: np.ndarray) -> np.ndarray:
         """Each passage as a unit vector, or as zeros if it has no words."""
+        sums = self._block_sums(term_vectors)
+        vectors = (sums[:-1] + sums[1:])[self.block]
+        vectors /= np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
+        return vectors
+
+    def add_images(self, totals: np.ndarray, term_vectors: np.ndarray, idf: np.ndarray) -> None:
+        """Add each passage's sum of term vectors, over its squared TF-IDF length, to the totals of its terms."""
+        sums, energies = self._block_sums(term_vectors), np.square(idf)[self.terms].sum(axis=1)
+        scales = np.zeros(len(sums) - 1, np.float32)
+        scales[self.block] = 1 / np.maximum(energies[self.block] + energies[self.block + 1], 1e-20)
+        images = sums[:-1] + sums[1:]
+        images *= scales[:, None]
+        # A block lies in two passages, whose images reach its terms together.
+        sums[0], sums[-1] = images[0], images[-1]
+        np.add(images[:-1], images[1:], out=sums[1:-1])
+        for first in range(0, len(sums), _BLOCKS_PER_SORT):
+            step = slice(first, first + _BLOCKS_PER_SORT)
+            _add_by_term(totals, self.terms[step], sums[step])
+
+    def _block_sums(self, term_vectors: np.ndarray) -> np.ndarray:
         sums = np.zeros((len(self.terms), term_vectors.shape[1]), np.float32)
         for first in range(0, len(sums), _BLOCKS_PER_STEP):
             step = slice(first, first + _BLOCKS_PER_STEP)
             for column in self.terms[step].T:
                 sums[step] += term_vectors.take(column, axis=0)
-        vectors = (sums[:-1] + sums[1:])[self.block]
-        vectors /= np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), 1e-20))[:, None]
-        return vectors
+        return sums
+
+
+def _add_by_term(totals: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each block's vector to its terms' totals. Equally frequent terms go together, which beats `np.add.at`."""
+    blocks = np.argsort(terms.ravel().astype(np.min_scalar_type(_NO_TERM)), kind="stable") // BLOCK_WORDS
+    counts = np.bincount(terms.ravel())[:_NO_TERM]
+    starts = offsets_of(counts)
+    for count in np.unique(counts[counts > 0]):
+        alike, width = np.flatnonzero(counts == count), max(1, _BLOCKS_PER_STEP // count)
+        holders = blocks[starts[alike] + np.arange(count)[:, None]]
+        for first in range(0, len(alike), width):
+            some = slice(first, first + width)
+            for top in range(0, count, _BLOCKS_PER_STEP):
+                totals[alike[some]] += vectors.take(holders[top : top + _BLOCKS_PER_STEP, some], axis=0).sum(axis=0)
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -97,45 +134,45 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.append(np.log((2 + blocks) / (1 + counts[:_NO_TERM])), 0).astype(np.float32)
 
 
-def sampled_passages(docs: DataFrame, size: int) -> DataFrame:
-    """The `terms` of one passage each of at most `size` distinct documents, all chosen by hash."""
-
-    def make_kernel() -> Kernel:
-        alphabet = Alphabet(digits=True)
+def corpus_sketch(docs: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
+    """A thin matrix S that stands for every passage of every document, from one scan.
 
-        def pick(texts: pa.Array) -> list[list[int]]:
-            passages = Passages.of(alphabet.words(decoded(texts)))
-            counts = np.bincount(passages.text)
-            firsts = offsets_of(counts)[:-1]
-            draws = passages.codes_of(firsts).sum(axis=1, dtype=np.int64) >> 8
-            return passages.terms_of(firsts + draws % counts).tolist()
-
-        return pick
-
-    drawn = docs.selectExpr("text", f"{TEXT_DRAW} AS draw").where(F.col("draw") < 1.5 * size / max(1, docs.count()))
-    picked = drawn.select("draw", per_text(make_kernel, "array<int>").alias("terms")).distinct()
-    return materialize(picked.orderBy("draw").limit(size).select("terms"))
+    SS' is the Nystrom approximation of the mean outer product of the passages' unit TF-IDF vectors.
+    """
+    basis = _first_basis(rank)
+    product = _corpus_gram_product(docs, idf, basis)
+    return product @ _whitening(basis, product)
 
 
-def fit_term_vectors(passages: DataFrame, idf: np.ndarray, rank: int) -> np.ndarray:
+def fit_term_vectors(passages: DataFrame, idf: np.ndarray, rank: int, corpus: np.ndarray | None = None) -> np.ndarray:
     """Each term's IDF times its row of the leading right singular vectors of the passages' TF-IDF matrix.
 
-    `passages` has `terms` and the `weight` of the row. This is the subspace iteration of Halko,
-    Martinsson and Tropp (2011). The matrix stays distributed; only its products with a thin basis,
-    whose size depends on nothing but the rank, are gathered.
+    `passages` has `terms` and the `weight` of the row. A `corpus_sketch` adds its passages, whose
+    squared weights add up to 1. This is the subspace iteration of Halko, Martinsson and Tropp (2011).
+    The matrix stays distributed; only its products with a thin basis, whose size depends on nothing
+    but the rank, are gathered.
     """
     tasks = max(1, math.ceil(passages.count() / _PASSAGES_PER_TASK))
     rows = materialize(passages.select("terms", "weight").repartition(tasks))
-    basis = np.random.default_rng(0).standard_normal((_TERMS, rank + _OVERSAMPLING), np.float32)
+
+    def gram_product(basis: np.ndarray) -> np.ndarray:
+        product = _gram_product(rows, idf, basis)
+        return product if corpus is None else product + corpus @ (corpus.T @ basis)
+
+    basis = _first_basis(rank)
     for _ in range(_POWER_ITERATIONS):
-        basis = _gram_product(rows, idf, basis)
+        basis = gram_product(basis)
         basis = basis @ _whitening(basis, basis)
-    product = _gram_product(rows, idf, basis)
+    product = gram_product(basis)
     # This turns A'(AQ) into A' times an orthonormal basis of AQ, without ever gathering AQ.
     product = product @ _whitening(basis, product)
     return product @ _whitening(product, product)[:, :rank] * idf[:, None]
 
 
+def _first_basis(rank: int) -> np.ndarray:
+    return np.random.default_rng(0).standard_normal((_TERMS, rank + _OVERSAMPLING), np.float32)
+
+
 def _whitening(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """If left'right is X'X, the small matrix that maps X to its left singular vectors, strongest first."""
     energies, directions = np.linalg.eigh(left.T @ right)
@@ -144,28 +181,61 @@ def _whitening(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _gram_product(rows: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'AQ for the TF-IDF matrix A and the basis Q. Executors add up the partitions' parts, band by band."""
-    shared = rows.sparkSession.sparkContext.broadcast(basis)
+    """A'AQ for the TF-IDF matrix A of weighted passages and the basis Q."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
+    def multiply(batches: Iterator[pa.RecordBatch], product: np.ndarray, vectors: np.ndarray) -> int:
+        n = 0
         for batch in batches:
+            n += len(batch)
             for some in pa.table(batch).to_batches(_BLOCKS_PER_STEP):
                 terms = some["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
                 values = idf[terms]
                 values *= (some["weight"].to_numpy() / np.maximum(np.linalg.norm(values, axis=1), 1e-10))[:, None]
-                images = np.einsum("pw,pwk->pk", values, shared.value[terms])
+                images = np.einsum("pw,pwk->pk", values, vectors[terms])
                 np.add.at(product, terms, values[:, :, None] * images[:, None, :])
+        return n
+
+    return _summed_over_tasks(rows, multiply, basis)[0]
+
+
+def _corpus_gram_product(docs: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'AQ over the number of A's rows, which are all passages of the documents. No passage is stored."""
+
+    def multiply(batches: Iterator[pa.RecordBatch], product: np.ndarray, vectors: np.ndarray) -> int:
+        alphabet, n = Alphabet(digits=True), 0
+        for texts in decoded_chunks(batches):
+            passages = Passages.of(alphabet.words(texts))
+            passages.add_images(product, vectors, idf)
+            n += len(passages.block)
+        return n
+
+    texts = docs.selectExpr(TEXT_BYTES)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, texts.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    product, n = _summed_over_tasks(texts.coalesce(tasks), multiply, basis * idf[:, None])
+    return product * (idf / max(1, n))[:, None]
+
+
+def _summed_over_tasks(rows: DataFrame, multiply: _Multiplier, basis: np.ndarray) -> tuple[np.ndarray, int]:
+    """The product and the row count of all partitions. Executors add up their parts, band by band."""
+    shared = rows.sparkSession.sparkContext.broadcast(basis)
+
+    def in_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product = np.zeros_like(shared.value)
+        n = multiply(batches, product, shared.value)
         for band, numbers in enumerate(np.array_split(product, _BANDS)):
-            yield pa.record_batch({"band": [band], "numbers": [numbers.tobytes()]})
+            yield pa.record_batch({"band": [band], "n": [n], "numbers": [numbers.tobytes()]})
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(numbers, np.float32) for numbers in sorted(parts["numbers"].to_pylist()))
-        return pa.table({"band": parts["band"][:1], "numbers": [total.tobytes()]})
+    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, 0
+        for some in parts:
+            n += sum(some["n"].to_pylist())
+            for numbers in some["numbers"]:
+                total += np.frombuffer(numbers.as_py(), np.float32).astype(np.float64)
+        yield pa.record_batch({"band": some["band"][:1], "n": [n], "numbers": [total.astype(np.float32).tobytes()]})
 
-    schema = "band long, numbers binary"
+    schema = "band long, n long, numbers binary"
     try:
-        bands = sorted(rows.mapInArrow(multiply, schema).groupBy("band").applyInArrow(add_up, schema).collect())
+        bands = sorted(map_batches(rows, in_bands, schema).groupBy("band").applyInArrow(add_up, schema).collect())
     finally:
         shared.destroy()
-    return np.frombuffer(b"".join(band.numbers for band in bands), np.float32).reshape(basis.shape)
+    return np.frombuffer(b"".join(band.numbers for band in bands), np.float32).reshape(basis.shape), bands[0].n

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from clickframe.llm import queries
 from clickframe.llm.alignment import common_lengths, common_subsequence
 from clickframe.llm.decontamination import Settings, drop_contaminated, find_contamination
-from clickframe.llm.latent import fit_term_vectors, inverse_frequencies
+from clickframe.llm.latent import Passages, corpus_sketch, fit_term_vectors, inverse_frequencies
 from clickframe.llm.verbatim import RunIndex
 from clickframe.llm.words import Alphabet
 from clickframe.operators.reshape import local_table
@@ -55,6 +55,18 @@ def test_the_randomised_svd_finds_the_leading_subspace(spark):
     assert np.linalg.svd(exact @ found[:200]).S == pytest.approx(1, abs=0.01)
 
 
+def test_every_passage_of_every_document_shapes_the_latent_space(spark):
+    texts = [prose(1, 200, "bb"), prose(1, 200, "bb"), prose(2, 90, "cc"), prose(3, 6, "dd"), ""]
+    docs = local_table(spark, [(text or None,) for text in texts], "text string").repartition(3)
+    idf = inverse_frequencies(docs)
+    no_items = local_table(spark, [([0] * 32, 0.0)], "terms array<int>, weight double")
+    found = fit_term_vectors(no_items, idf, 16, corpus_sketch(docs, idf, 16))
+    terms = Passages.of(ALPHABET.words(texts)).terms_of(slice(None))[:-1]
+    matrix = np.array([np.bincount(t, idf[t], len(idf)) / np.linalg.norm(idf[t]) for t in terms])
+    captured = np.linalg.norm(matrix[:, :-1] @ (found[:-1] / idf[:-1, None]), axis=0)
+    assert captured == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:16], rel=1e-3)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 700])
 def test_copies_paraphrases_and_excerpts_are_found(spark, block_bytes):
     question, story, short = prose(1, 40, "bb"), prose(2, 90, "cc"), prose(3, 6, "dd")
