@@ -5,9 +5,11 @@ from collections import Counter
 
 import pytest
 
+from clickframe.jobs import experiments
 from clickframe.jobs.sampling import draw_sample
 from clickframe.operators import sampling, splits
 from clickframe.queries import samples
+from clickframe.runtime import stored
 from tests.helpers import assert_same_rows, blake2b_number, md5_number, paths, rows_of, table_rows
 
 N = 9001
@@ -91,6 +93,22 @@ def test_tuning_and_final_sets_share_only_the_clicks(spark):
     assert tune & final == CLICKS and len(final) == 3 * len(CLICKS) and len(rows) == len(tune) + len(final)
 
 
+def test_a_search_stores_whole_rows_only_of_its_final_set(spark, monkeypatch):
+    odd = spark.createDataFrame([(None, 1, "no id"), (13, 0, "id of a click")], "id long, clicked int, payload string")
+    train, whole_rows = impressions(spark).union(impressions(spark, 200)).union(odd), []
+    expected = sampling.tune_and_final_sets(train, seed=7).where("set_name = 'final'").drop("set_name").collect()
+
+    def recording_stored(rows, **options):
+        if "payload" in rows.columns:
+            whole_rows.append(rows.count())
+        return stored(rows, **options)
+
+    for module in (sampling, experiments):
+        monkeypatch.setattr(module, "stored", recording_stored)
+    assert Counter(experiments._final_set(train, 7).collect()) == Counter(expected)
+    assert whole_rows == [len(expected)]
+
+
 @pytest.mark.parametrize("n", [N, 15, 1])
 def test_holdouts_and_folds_have_exact_sizes(spark, n):
     table = splits.with_label(impressions(spark, n))
