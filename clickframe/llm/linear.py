@@ -1,4 +1,4 @@
-"""Logistic regression on sparse hashed features, for classifiers that learn from a bounded sample."""
+"""Logistic regression on sparse hashed features."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import numpy as np
 
 from clickframe.llm.words import offsets_of, places_in_runs
 
-_BATCH_ROWS = 256
+BATCH_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,32 @@ def softmax(margins: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+class Descent:
+    """AdaGrad on the log loss: `weights` of outputs by features, and the sums of their gradients' `squares`.
+
+    With `sigmoid` as the link, each column of the targets is a binary problem of its own. With
+    `softmax`, the columns are the classes of one problem.
+    """
+
+    def __init__(self, shape: tuple[int, int], link: Callable[[np.ndarray], np.ndarray], learning_rate: float):
+        self.weights, self.squares = np.zeros(shape, np.float32), np.full(shape, 0.01, np.float32)
+        self.link, self.learning_rate = link, learning_rate
+
+    def step(self, batch: SparseRows, targets: np.ndarray, importance: np.ndarray | float = 1.0) -> np.ndarray:
+        """Learn from rows, each by its `importance`. Returns the margins that they had before."""
+        margins = batch.margins(self.weights)
+        errors = (self.link(margins) - targets).T * importance
+        is_used = np.zeros(self.weights.shape[1], bool)
+        is_used[batch.features] = True
+        used, place = np.flatnonzero(is_used), is_used.cumsum().take(batch.features) - 1
+        sizes, values = np.diff(batch.offsets), batch.values.astype(float)
+        for own, squared, error in zip(self.weights, self.squares, errors):
+            gradient = np.bincount(place, np.repeat(error, sizes) * values, len(used))
+            squared[used] += gradient**2
+            own[used] -= self.learning_rate * gradient / np.sqrt(squared[used])
+        return margins
+
+
 def fit_logistic(
     rows: SparseRows,
     targets: np.ndarray,
@@ -60,22 +86,9 @@ def fit_logistic(
     steps: int,
     learning_rate: float,
 ) -> np.ndarray:
-    """Weights of outputs by features, from AdaGrad steps on the log loss of seeded mini-batches.
-
-    With `sigmoid` as the link, each column of `targets` is a binary problem of its own. With
-    `softmax`, the columns are the classes of one problem.
-    """
-    weights = np.zeros((targets.shape[1], feature_count), np.float32)
-    squares = np.full_like(weights, 0.01)
-    random = np.random.default_rng(0)
+    """Weights of outputs by features, from a `Descent` on seeded mini-batches."""
+    descent, random = Descent((targets.shape[1], feature_count), link, learning_rate), np.random.default_rng(0)
     for _ in range(steps):
-        chosen = random.choice(len(targets), min(_BATCH_ROWS, len(targets)), replace=False)
-        batch = rows.select(chosen)
-        errors = link(batch.margins(weights)) - targets[chosen]
-        used, place = np.unique(batch.features, return_inverse=True)
-        sizes = np.diff(batch.offsets)
-        for own, squared, error in zip(weights, squares, errors.T):
-            gradient = np.bincount(place, np.repeat(error, sizes) * batch.values, len(used))
-            squared[used] += gradient**2
-            own[used] -= learning_rate * gradient / np.sqrt(squared[used])
-    return weights
+        chosen = random.choice(len(targets), min(BATCH_ROWS, len(targets)), replace=False)
+        descent.step(rows.select(chosen), targets[chosen])
+    return descent.weights

@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from clickframe.llm import queries
+from clickframe.llm import language, queries
 from clickframe.llm.language import LanguageIdentifier, codewords, smallest_distance
+from clickframe.llm.words import Alphabet
 from tests.llm.corpora import documents, odd_rows, prose
 
 LANGUAGES = ("aa", "bb", "cc", "dd")
@@ -70,3 +71,23 @@ def test_held_out_accuracy_on_the_sample_project(spark, small):
     predicted = queries.document_languages(spark, small).where("held_out")
     labelled = predicted.join(queries.read_table(spark, small, "documents"), "doc_id")
     assert labelled.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
+
+
+def test_every_document_is_learned_from_to_its_end(spark):
+    # Made-up texts, of which every tenth ends in a letter that no other has.
+    marks = {n: chr(0x4E00 + n) for n in range(0, 10_000, 10)}
+    rows = [(n, f"{prose(n, 80 if n in marks else 3)} {marks.get(n, '')}", "aa") for n in range(10_000)]
+    rows += [(n, prose(n, 80, "bb"), "bb") for n in range(10_000, 10_100)]
+    identifier = LanguageIdentifier.fit(documents(spark, rows, LABELLED), steps=1)
+    grams = language._grams(Alphabet(digits=False), list(marks.values()))
+    assert identifier.classifiers[:, grams.features].all()
+
+
+def test_shards_give_one_identifier_however_the_documents_are_laid_out(spark, monkeypatch):
+    monkeypatch.setattr(language, "_MIN_SHARD_BYTES", 5000)
+    rows = [(n, prose(n, 60, LANGUAGES[n // 50]), LANGUAGES[n // 50]) for n in range(200)]
+    docs = documents(spark, rows + rows[::7], LABELLED)
+    first, second = (LanguageIdentifier.fit(table, steps=20) for table in (docs, docs.orderBy("lang")))
+    assert np.array_equal(first.classifiers, second.classifiers)
+    unseen = documents(spark, [(n, prose(1000 + n, 5, LANGUAGES[n % 4])) for n in range(40)])
+    assert all(row.lang_pred == LANGUAGES[row.doc_id % 4] for row in first.identify(unseen).collect())
